@@ -43,12 +43,14 @@ def normalise_lines(order_lines: DataFrame, hierarchy: DataFrame) -> DataFrame:
     the marketplace sku is replaced by the internal sku of every hierarchy row
     that lists it (a sku on two rows gives two rows).
     """
+    # Copies of a line id are identical rows, so a hash ``distinct`` over the
+    # kept columns removes them (pre-aggregated map-side; no sort of all lines).
     lines = (order_lines
              .where((F.col("quantity") > 0) & (F.col("type") == "Order"))
              .join(named_tables(hierarchy), "sales_table", "left_semi")
              .select("line_id", "clean_datetime", "sku", "quantity", "channel",
                      "region", "total", "promotional_rebates")
-             .dropDuplicates(["line_id"]))
+             .distinct())
     h = hierarchy.select(F.col("marketplace_sku").alias("_msku"),
                          F.col("im_sku"), F.col("marketplace"))
     return (lines.join(h, lines["sku"] == h["_msku"], "inner")
@@ -186,7 +188,8 @@ def top_selling_products(monthly: DataFrame, as_of: dt.date = AS_OF,
 
 def order_line_rejects(order_lines: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Order lines that reach no daily sales row, each with the first rule it fails."""
-    lines = order_lines.dropDuplicates(["line_id"])
+    lines = order_lines.select("line_id", "sku", "sales_table", "type", "quantity",
+                               "clean_datetime").distinct()
     tables = named_tables(hierarchy).withColumn("_known_table", F.lit(True))
     skus = (hierarchy.select(F.col("marketplace_sku").alias("_msku"))
             .where(F.col("_msku").isNotNull()).distinct()

@@ -7,7 +7,29 @@ later steps start from the written data instead of recomputing the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_RUN_DATABASES: dict = {}
+
+
+def run_database(spark: SparkSession) -> str:
+    """A database of this session's run, stored under the shared checkpoint folder.
+
+    Jobs called without a target database write their tables here: a fresh
+    location per run, so no earlier output is ever replaced or removed.
+    """
+    from stockpulse.session import scratch_root
+
+    key = id(spark)
+    if key not in _RUN_DATABASES:
+        run = uuid.uuid4().hex[:12]
+        name = f"stockpulse_run_{run}"
+        location = f"{scratch_root(spark)}/{run}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+        _RUN_DATABASES[key] = name
+    return _RUN_DATABASES[key]
 
 
 def replace_table(df: DataFrame, name: str, database: str | None = None,
