@@ -10,13 +10,15 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "stockpulse",
-                  warehouse_dir: str | None = None) -> SparkSession:
+                  warehouse_dir: str | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the library is tuned for.
 
     AQE re-plans joins and partition counts at run time (skewed sku keys are
     split by the skew-join rule); the session zone is pinned to UTC.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = (SparkSession.builder.master(master).appName(app_name)
+               .config("spark.driver.memory", driver_memory))
     if warehouse_dir:
         builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     return (builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

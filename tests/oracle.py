@@ -25,6 +25,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if v is pd.NaT:
+        return None
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
