@@ -96,23 +96,47 @@ def stockout_scores(lines: DataFrame, as_of: dt.date = AS_OF,
                     cfg: StockoutConfig = StockoutConfig()) -> DataFrame:
     """Score every (sku, warehouse) day; ``out_of_stock`` when the score reaches 2.
 
-    One pass over the key-partitioned days: windows give the run lengths, the
-    zero-day count Z, the span T and the run-length histogram; the fixpoint is
-    evaluated on one row per key and spread over the key's days.
+    Works on sale days only: the zero-day run after a sale day has length
+    ``lead(date) - date - 1``, which is also the ``gaps`` of that sale day and
+    of every day of the run.  Z, T and the run-length histogram are sums over
+    sale days; the fixpoint runs on one aggregated row per key; the dense
+    day rows are generated with ``sequence`` only at the end.  The sales are
+    shuffled by key once and every later step keeps that partitioning.
     """
-    days = gap_runs(dense_days(daily_key_sales(lines, as_of, cfg.history_years), KEYS), KEYS)
+    sales = daily_key_sales(lines, as_of, cfg.history_years).repartition(*KEYS)
+    ordered = Window.partitionBy(*KEYS).orderBy("date")
+    runs = sales.withColumn(
+        "gaps", F.coalesce(F.datediff(F.lead("date").over(ordered), "date") - 1,
+                           F.lit(0)).cast("int"))
+    per_len = (runs.groupBy(*KEYS, "gaps")
+               .agg(F.count(F.lit(1)).alias("_c"), F.min("date").alias("_lo"),
+                    F.max("date").alias("_hi")))
+    # A run of L zero days covers L + 1 days with gaps = L (the sale day too).
+    per_key = (per_len.groupBy(*KEYS)
+               .agg(F.collect_list(F.when(F.col("gaps") > 0, F.struct(
+                        F.col("gaps").alias("L"),
+                        (F.col("_c") * (F.col("gaps") + 1)).alias("n")))).alias("h"),
+                    F.sum(F.col("_c") * F.col("gaps")).alias("Z"),
+                    F.datediff(F.max("_hi"), F.min("_lo")).alias("T")))
+    fixed = per_key.select(*KEYS, F.lit(None).cast("date").alias("date"),
+                           F.lit(None).cast("long").alias("quantity"),
+                           F.lit(None).cast("int").alias("gaps"), "T",
+                           _fixpoint(cfg).alias("_fix"))
+    # One summary row per key joins the key's sale days through a window
+    # (both sides are partitioned by key, so nothing is shuffled again).
     key = Window.partitionBy(*KEYS)
-    zero = F.when(F.col("quantity") > 0, 0).otherwise(1)
-    rows = (days
-            .withColumn("Z", F.sum(zero).over(key))
-            .withColumn("T", F.datediff(F.max("date").over(key), F.min("date").over(key)))
-            .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*KEYS, "gaps")))
-            .withColumn("h", F.collect_set(F.struct(F.col("gaps").alias("L"),
-                                                    F.col("_n").alias("n"))).over(key))
-            .withColumn("_first", F.row_number().over(key.orderBy("date")) == 1))
-    # The fixpoint runs on the first day of each key and is spread by a window.
-    rows = rows.withColumn("_fix", F.first(F.when(F.col("_first"), _fixpoint(cfg)),
-                                           ignorenulls=True).over(key))
+    spread = (runs.select(*KEYS, "date", F.col("quantity").cast("long").alias("quantity"), "gaps",
+                          F.lit(None).cast("int").alias("T"),
+                          F.lit(None).cast(fixed.schema["_fix"].dataType).alias("_fix"))
+              .unionByName(fixed)
+              .withColumn("T", F.max("T").over(key))
+              .withColumn("_fix", F.first("_fix", ignorenulls=True).over(key))
+              .where(F.col("date").isNotNull()))
+    step = F.explode(F.sequence(F.lit(0), F.col("gaps"))).alias("_k")
+    rows = (spread.select("*", step)
+            .withColumn("quantity", F.when(F.col("_k") == 0, F.col("quantity"))
+                        .otherwise(F.lit(0).cast("long")))
+            .withColumn("date", F.date_add("date", F.col("_k"))))
     p = F.col("_fix.p")
     p1 = F.col("_fix.p1")
     e = _expected_years(F.col("gaps"), p1)
@@ -128,12 +152,18 @@ def stockout_scores(lines: DataFrame, as_of: dt.date = AS_OF,
         (log10 >= 2).alias("out_of_stock"))
 
 
+def _bind(value, body):
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element transform)."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _fixpoint(cfg: StockoutConfig):
     """The refinement loop as one ``aggregate`` over ``sequence(1, max_iter)``.
 
     State (p, p1, G, done): each pass sets p to the last p1 (except the
-    first), counts G = days with E(L; p) > limit, recomputes p1, and stops
-    once p1 >= p.
+    first), counts G = days with E(L; p) > limit over the run-length
+    histogram, recomputes p1, and stops once p1 >= p.  Each intermediate is
+    bound once per pass, so the histogram is walked once per pass.
     """
     limit = cfg.expected_wait_years
     z = F.col("Z").cast("double")
@@ -150,15 +180,20 @@ def _fixpoint(cfg: StockoutConfig):
                     (p0.isNull() | ~(F.lit(0.0) < p0)).alias("done"))
 
     def step(s, _):
-        p_new = F.when(s["p1"] != 0, s["p1"]).otherwise(s["p"])
-        g = over(p_new)
-        p1 = F.try_divide(z - g.cast("double") + F.lit(0.0001), t - g.cast("double"))
-        p1 = F.when(p1.isNull(), F.lit(INF)).otherwise(p1)
-        moved = F.struct(p_new.alias("p"), p1.alias("p1"), g.alias("G"),
-                         (~(p1 < p_new)).alias("done"))
+        def with_p(pn):
+            def with_g(g):
+                gd = g.cast("double")
+                p1 = F.coalesce(F.try_divide(z - gd + F.lit(0.0001), t - gd), F.lit(INF))
+                return _bind(p1, lambda q: F.struct(pn.alias("p"), q.alias("p1"), g.alias("G"),
+                                                    (~(q < pn)).alias("done")))
+            return _bind(over(pn), with_g)
+        moved = _bind(F.when(s["p1"] != 0, s["p1"]).otherwise(s["p"]), with_p)
         return F.when(s["done"], s).otherwise(moved)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(cfg.max_iter)), init, step)
+    # G can only grow as p falls and takes at most one value per run length, so
+    # the loop settles within (distinct run lengths + 2) passes.
+    passes = F.least(F.lit(cfg.max_iter), F.size("h") + 2)
+    return F.aggregate(F.sequence(F.lit(1), passes), init, step)
 
 
 def without_stockouts(daily: DataFrame, scores: DataFrame) -> DataFrame:
