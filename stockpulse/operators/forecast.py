@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stockpulse.config import AS_OF, ForecastConfig
 from stockpulse.functions import closing_monday, db_week, month_end, warehouse_of
 from stockpulse.operators.ranking import top_n
+from stockpulse.session import spread_by_key
 
 COMPONENTS = ["trend", "yhat", "yhat_lower", "yhat_upper", "trend_lower", "trend_upper",
               "weekly", "yearly"]
@@ -50,7 +51,7 @@ def fit_forecast(series: DataFrame, keys, target: str = "y", date: str = "date",
     mult = mode == "multiplicative"
     key = Window.partitionBy(*keys)
     y = F.col(target).cast("double")
-    base = (series.select(*keys, F.col(date).alias("ds"), y.alias("_y"))
+    base = (spread_by_key(series.select(*keys, F.col(date).alias("ds"), y.alias("_y")), *keys)
             .withColumn("_t0", F.min("ds").over(key))
             .withColumn("_t", F.datediff("ds", "_t0").cast("double"))
             .withColumn("_b", F.coalesce(F.regr_slope("_y", "_t").over(key), F.lit(0.0)))
@@ -70,23 +71,30 @@ def fit_forecast(series: DataFrame, keys, target: str = "y", date: str = "date",
     base = base.withColumn("_yr", F.coalesce(yr, F.lit(0.0)))
     fit = (F.col("_tr") * (1 + F.col("_wk") + F.col("_yr")) if mult
            else F.col("_tr") + F.col("_wk") + F.col("_yr"))
-    base = base.withColumn("_res", F.col("_y") - fit)
-    params = (base.groupBy(*keys)
-              .agg(F.first("_t0").alias("_t0"), F.max("ds").alias("_last"),
-                   F.first("_a").alias("_a"), F.first("_b").alias("_b"),
-                   F.map_from_entries(F.collect_set(F.struct("_wd", "_wk"))).alias("_wmap"),
-                   F.map_from_entries(F.collect_set(F.struct("_mo", "_yr"))).alias("_ymap"),
-                   F.coalesce(F.stddev_samp("_res"), F.lit(0.0)).alias("_sd")))
-    history = base.select(*keys, "ds")
-    future = params.select(*keys, F.explode(F.sequence(
-        F.date_add("_last", step_days), F.date_add("_last", step_days * periods),
-        F.expr(f"INTERVAL {step_days} DAYS"))).alias("ds"))
-    rows = history.unionByName(future).join(params, keys, "inner")
+    base = (base.withColumn("_res", F.col("_y") - fit)
+            .withColumn("_sd", F.coalesce(F.stddev_samp("_res").over(key), F.lit(0.0)))
+            .withColumn("_last", F.max("ds").over(key)))
+    history = base.select(*keys, "ds", F.col("_tr").alias("trend"),
+                          F.col("_wk").alias("weekly"), F.col("_yr").alias("yearly"), "_sd")
+    # Future days come from each key's last row, which carries the fitted
+    # parameters and the seasonal indices: no join back to a parameter table.
+    last = (base.withColumn("_wmap", F.map_from_entries(
+                F.collect_set(F.struct("_wd", "_wk")).over(key)))
+            .withColumn("_ymap", F.map_from_entries(
+                F.collect_set(F.struct("_mo", "_yr")).over(key)))
+            .where(F.col("ds") == F.col("_last")))
+    days = F.explode(F.sequence(F.date_add("_last", step_days),
+                                F.date_add("_last", step_days * periods),
+                                F.expr(f"INTERVAL {step_days} DAYS"))).alias("ds")
+    future = last.select(*keys, "_t0", "_a", "_b", "_wmap", "_ymap", "_sd", days)
     t = F.datediff("ds", "_t0").cast("double")
-    trend = F.greatest(F.col("_a") + F.col("_b") * t, F.lit(1e-9))
     wk_c = F.coalesce(F.element_at("_wmap", F.weekday("ds")), F.lit(0.0)) if weekly else F.lit(0.0)
-    yr_c = F.coalesce(F.element_at("_ymap", F.month("ds")), F.lit(0.0))
-    out = (rows.withColumn("trend", trend).withColumn("weekly", wk_c).withColumn("yearly", yr_c))
+    future = future.select(*keys, "ds",
+                           F.greatest(F.col("_a") + F.col("_b") * t, F.lit(1e-9)).alias("trend"),
+                           wk_c.alias("weekly"),
+                           F.coalesce(F.element_at("_ymap", F.month("ds")), F.lit(0.0))
+                           .alias("yearly"), "_sd")
+    out = history.unionByName(future)
     raw = (F.col("trend") * (1 + F.col("weekly") + F.col("yearly")) if mult
            else F.col("trend") + F.col("weekly") + F.col("yearly"))
     band = F.lit(cfg.interval_z) * F.col("_sd")

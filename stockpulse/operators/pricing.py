@@ -18,11 +18,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockpulse.config import AS_OF, RecommenderConfig
 from stockpulse.functions import clip, elasticity_band, elasticity_bucket, net_price, sku_label, warehouse_of
 from stockpulse.operators.ranking import global_rank, top_n
 from stockpulse.operators.stock import running_stock
+from stockpulse.session import spread_by_key
 
 KEYS = ["sku", "warehouse_code"]
 
@@ -220,58 +222,83 @@ def recommendation_input(rs: DataFrame, ref: DataFrame, elasticity: DataFrame,
               .select(*KEYS, F.col("ref_price").alias("p0"),
                       clip("price_elasticity", lo, hi).alias("r"))
               .where(F.col("p0").isNotNull() & F.col("r").isNotNull()))
-    return (rs.where(F.col("running_stock_after_forecast").isNotNull())
-            .join(params, KEYS, "inner")
-            .repartition(*KEYS))
+    rows = (rs.where(F.col("running_stock_after_forecast").isNotNull())
+            .join(params, KEYS, "inner"))
+    return spread_by_key(rows, *KEYS)
 
 
-def _adjusted_stock(df: DataFrame, keys, price_col: str, out: str) -> DataFrame:
-    """Stock under the demand q' of ``price_col``, restarted from the first day's stock."""
-    first = Window.partitionBy(*keys).orderBy("ds").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    rows = (df.withColumn("q_prime", F.col("yhat") * F.pow(F.col(price_col) / F.col("p0"), F.col("r")))
-            .withColumn("_a0", F.first("running_stock_after_forecast").over(first)))
-    return running_stock(rows, keys, "_a0", "intransit_quantity", "q_prime", out=out).drop("_a0")
+def _search_key(pdf, cfg: RecommenderConfig):
+    """Evaluate the candidate grid for one key's projected days (numpy).
 
-
-def recommend_price(inp: DataFrame, cfg: RecommenderConfig = RecommenderConfig()) -> DataFrame:
-    """Best candidate price per key over the first ``horizon_days`` days.
-
-    objective(p) = -sum(q'*p | a > min_stock) + penalty * #(a < min_stock)
-                   + sum(yhat | a < min_stock); ties go to the lower price.
+    Rows are the key's days in date order.  For every candidate price p the
+    adjusted stock a_t = max(0, a_{t-1} + in_t - q'_t), a_{-1} = first day's
+    stock, with q' = yhat * (p / p0) ** r, is simulated for all candidates at
+    once (a vector per day); the objective sums the first ``horizon_days``.
+    Among equal objectives the first, i.e. the lowest price, is kept.
     """
-    first_day = F.min("ds").over(Window.partitionBy(*KEYS))
-    horizon = (inp.withColumn("_first", first_day)
-               .where(F.col("ds") < F.date_add(F.col("_first"), cfg.horizon_days))
-               .drop("_first"))
+    import numpy as np
+
+    pdf = pdf.sort_values("ds").reset_index(drop=True)
+    yhat = pdf["yhat"].to_numpy(dtype=float)
+    inq = pdf["intransit_quantity"].to_numpy(dtype=float)
+    p0 = float(pdf["p0"].iloc[0])
+    r = float(pdf["r"].iloc[0])
     n = cfg.candidates
-    step = (cfg.upper_bound - cfg.lower_bound) / (n - 1)
-    cands = (horizon.withColumn("cand", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-             .withColumn("price", F.col("p0") * (F.lit(cfg.lower_bound) + F.col("cand") * F.lit(step))))
-    ck = KEYS + ["cand"]
-    sim = _adjusted_stock(cands, ck, "price", "_a")
-    a = F.col("_a")
-    per_cand = (sim.groupBy(*KEYS, "cand", "price", "p0", "r")
-                .agg((-F.coalesce(F.sum(F.when(a > cfg.min_stock, F.col("q_prime") * F.col("price"))),
-                                  F.lit(0.0))
-                      + F.lit(cfg.stockout_day_penalty) * F.count_if(a < cfg.min_stock)
-                      + F.coalesce(F.sum(F.when(a < cfg.min_stock, F.col("yhat"))), F.lit(0.0)))
-                     .alias("objective")))
-    best = (per_cand.groupBy(*KEYS)
-            .agg(F.min(F.struct("objective", "price", "p0", "r")).alias("_b")))
-    return best.select(*KEYS, F.col("_b.p0").alias("price_old"),
-                       F.col("_b.price").alias("price_new"),
-                       F.col("_b.r").alias("price_elasticity"),
-                       F.col("_b.objective").alias("objective"))
-
-
-def recommendation_detail(inp: DataFrame, rec: DataFrame) -> DataFrame:
+    prices = p0 * (cfg.lower_bound + (cfg.upper_bound - cfg.lower_bound) * np.arange(n) / (n - 1))
+    q = np.outer((prices / p0) ** r, yhat)
+    a = np.empty_like(q)
+    level = np.full(n, float(pdf["running_stock_after_forecast"].iloc[0]))
+    for t in range(len(yhat)):
+        level = np.maximum(level + inq[t] - q[:, t], 0.0)
+        a[:, t] = level
+    first = pdf["ds"].iloc[0]
+    horizon = (pdf["ds"] < first + np.timedelta64(cfg.horizon_days, "D")).to_numpy() \
+        if np.issubdtype(pdf["ds"].dtype, np.datetime64) else \
+        np.array([(d - first).days < cfg.horizon_days for d in pdf["ds"]])
+    above = (a > cfg.min_stock) & horizon
+    below = (a < cfg.min_stock) & horizon
+    objective = (-(q * prices[:, None] * above).sum(axis=1)
+                 + cfg.stockout_day_penalty * below.sum(axis=1)
+                 + (yhat[None, :] * below).sum(axis=1))
+    # Ties go to the lowest price; objectives equal up to floating-point
+    # rounding (e.g. r = -1 makes q' * p the same for every price) are ties.
+    least = objective.min()
+    best = int(np.argmax(objective <= least + 1e-9 * max(1.0, abs(least))))
+    out = pdf.copy()
+    out["price_new"] = prices[best]
+    out["q_prime"] = q[best]
+    out["running_stock_after_forecast_adj"] = a[best]
+    out["objective"] = float(objective[best])
+    return out
+
+
+def evaluate_candidates(inp: DataFrame, cfg: RecommenderConfig = RecommenderConfig()) -> DataFrame:
+    """Every key's projected days under its best candidate price.
+
+    The candidate search is a grouped map per key: one key's days times the
+    candidate prices form a small dense matrix, evaluated with numpy inside
+    the task.  Spark partitions the keys (``inp`` is already partitioned by
+    key, so grouping adds no shuffle); nothing is multiplied into rows.
+    """
+    schema = T.StructType(list(inp.schema.fields))
+    for name in ("price_new", "q_prime", "running_stock_after_forecast_adj", "objective"):
+        schema = schema.add(name, "double")
+    return inp.groupBy(*KEYS).applyInPandas(lambda pdf: _search_key(pdf, cfg), schema)
+
+
+def recommend_price(evaluated: DataFrame) -> DataFrame:
+    """One row per key: reference price, chosen price, elasticity and objective."""
+    return (evaluated.groupBy(*KEYS)
+            .agg(F.first("p0").alias("price_old"), F.first("price_new").alias("price_new"),
+                 F.first("r").alias("price_elasticity"),
+                 F.first("objective").alias("objective")))
+
+
+def recommendation_detail(evaluated: DataFrame) -> DataFrame:
     """Every projected day of each recommended key under old and new price."""
-    rows = inp.join(rec.select(*KEYS, "price_new"), KEYS, "inner")
-    sim = _adjusted_stock(rows, KEYS, "price_new", "running_stock_after_forecast_adj")
     s = F.col("running_stock_after_forecast")
     a = F.col("running_stock_after_forecast_adj")
-    return sim.select(
+    return evaluated.select(
         *KEYS, "ds", "yhat", "running_stock_after_forecast",
         F.col("p0").alias("ref_price"), F.col("r").alias("price_elasticity"), "q_prime",
         "running_stock_after_forecast_adj",

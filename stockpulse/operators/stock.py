@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions import db_week, sku_label, strip_merchant_prefix, utc_date, warehouse_of
 from stockpulse.operators.ranking import top_n
+from stockpulse.session import spread_by_key
 
 DEMAND_FROM = dt.date(2024, 5, 6)
 DEMAND_TO = dt.date(2024, 6, 30)
@@ -42,7 +43,7 @@ def weekday_demand(sales: DataFrame, keys, start: dt.date = DEMAND_FROM,
                         for d in range(7)])
     last = horizon_from + dt.timedelta(days=horizon_days - 1)
     days = F.explode(F.sequence(F.lit(horizon_from), F.lit(last))).alias("ds")
-    return (per_key.select(*keys, profile.alias("_profile"), days)
+    return (spread_by_key(per_key, *keys).select(*keys, profile.alias("_profile"), days)
             .select(*keys, "ds", F.element_at("_profile", F.weekday("ds") + 1).alias("yhat")))
 
 

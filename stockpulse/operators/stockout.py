@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.config import AS_OF, StockoutConfig
 from stockpulse.functions import strip_merchant_prefix, utc_date, warehouse_of
+from stockpulse.session import spread_by_key
 
 INF = float("inf")
 KEYS = ["sku", "warehouse_code"]
@@ -83,7 +84,7 @@ def dense_days(sales: DataFrame, keys) -> DataFrame:
     Filler rows from ``sequence`` are unioned with the sales and summed, so
     NULL keys need no special join and the data is shuffled by key only once.
     """
-    by_key = sales.repartition(*keys)
+    by_key = spread_by_key(sales, *keys)
     span = by_key.groupBy(*keys).agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
     filler = span.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("date"),
                          F.lit(0).cast("long").alias("quantity"))
@@ -103,7 +104,7 @@ def stockout_scores(lines: DataFrame, as_of: dt.date = AS_OF,
     day rows are generated with ``sequence`` only at the end.  The sales are
     shuffled by key once and every later step keeps that partitioning.
     """
-    sales = daily_key_sales(lines, as_of, cfg.history_years).repartition(*KEYS)
+    sales = spread_by_key(daily_key_sales(lines, as_of, cfg.history_years), *KEYS)
     ordered = Window.partitionBy(*KEYS).orderBy("date")
     runs = sales.withColumn(
         "gaps", F.coalesce(F.datediff(F.lead("date").over(ordered), "date") - 1,

@@ -132,7 +132,7 @@ def run_price_recommendation(spark: SparkSession, base: str,
     rs = replace_table(PS.stock_status_of(t), "stat_running_stock_forecast", db)
     elasticity = replace_table(PS.elasticity_of(t), "stat_regression_coeff_avg_price_quantity", db)
     inp = P.recommendation_input(rs, P.reference_price(t.price_reference), elasticity)
-    detail = replace_table(P.recommendation_detail(inp, P.recommend_price(inp)),
+    detail = replace_table(P.recommendation_detail(P.evaluate_candidates(inp)),
                            "stat_price_recommender", db)
     return replace_table(P.recommendation_summary(detail, 120),
                          "stat_price_recommender_summary", db)

@@ -158,8 +158,12 @@ def recommendation_input_of(t: Tables) -> DataFrame:
                                   elasticity_of(t))
 
 
+def evaluated_of(t: Tables) -> DataFrame:
+    return P.evaluate_candidates(recommendation_input_of(t))
+
+
 def price_recommendation(spark: SparkSession, base: str) -> DataFrame:
-    return P.recommend_price(recommendation_input_of(Tables(spark, base)))
+    return P.recommend_price(evaluated_of(Tables(spark, base)))
 
 
 DETAIL_COLUMNS = ["sku", "warehouse_code", "ds", "yhat", "running_stock_after_forecast",
@@ -168,8 +172,7 @@ DETAIL_COLUMNS = ["sku", "warehouse_code", "ds", "yhat", "running_stock_after_fo
 
 
 def detail_of(t: Tables) -> DataFrame:
-    inp = recommendation_input_of(t)
-    return P.recommendation_detail(inp, P.recommend_price(inp))
+    return P.recommendation_detail(evaluated_of(t))
 
 
 def price_recommendation_detail(spark: SparkSession, base: str) -> DataFrame:

@@ -25,6 +25,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
             .config("spark.sql.adaptive.enabled", "true")
             .config("spark.sql.adaptive.skewJoin.enabled", "true")
             .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+            # Small shuffles feed generators that multiply rows (candidate
+            # prices, horizon days); keep at least this much parallelism.
+            .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
             .config("spark.sql.session.timeZone", "UTC")
             .config("spark.sql.execution.arrow.pyspark.enabled", "true")
             .config("spark.ui.enabled", "false")
@@ -66,3 +69,15 @@ def scratch_root(spark: SparkSession) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "tables")
+
+
+def spread_by_key(df, *keys):
+    """Hash-partition ``df`` by ``keys`` into the session's shuffle partition count.
+
+    Used right before a generator multiplies the rows (candidate prices, the
+    days of a horizon, the days of a run): adaptive execution sizes a plain
+    ``repartition(keys)`` by the data *before* the generator and may fold it
+    into a single task, while a repartition with an explicit count is kept.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
