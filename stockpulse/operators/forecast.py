@@ -163,12 +163,15 @@ def holiday_enriched_days(daily: DataFrame, holidays: DataFrame,
 
 
 def forecast_quantity_revenue(both: DataFrame) -> DataFrame:
-    """Quantity and revenue forecasts side by side per (sku, region, day)."""
+    """Quantity and revenue forecasts side by side per (sku, region, day).
+
+    Regions renamed to the same code ('USA' and 'US') add up.
+    """
     q = F.col("measure") == "quantity"
     r = F.col("measure") == "revenue"
 
     def pick(cond, c):
-        return F.max(F.when(cond, F.col(c)))
+        return F.sum(F.when(cond, F.col(c)))
 
     return (both.groupBy("sku", "region", "warehouse_code", "ds")
             .agg(pick(q, "yhat").alias("quantity"), pick(q, "yhat_upper").alias("q_upper"),

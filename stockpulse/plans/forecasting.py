@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.config import AS_OF, ForecastConfig
 from stockpulse.operators import forecast as FC
-from stockpulse.plans.sales import daily_of
+from stockpulse.plans.sales import DAILY_SALES_CTE, daily_of
 from stockpulse.plans.stock import without_stockouts_of
 from stockpulse.sources import Tables
 
@@ -60,3 +60,14 @@ def sales_and_forecast(spark: SparkSession, base: str) -> DataFrame:
 def holiday_enriched_forecast(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return FC.holiday_enriched_days(daily_of(t), t.holidays)
+
+
+# ------------------------------------------------------------------ SQL
+
+HOLIDAY_ENRICHED_FORECAST_SQL = """
+WITH """ + DAILY_SALES_CTE + """,
+keys AS (SELECT DISTINCT sku, region FROM daily WHERE region IS NOT NULL),
+days AS (SELECT k.sku, k.region, CAST(g.generate_series AS DATE) AS ds
+         FROM keys k, generate_series(TIMESTAMP '2024-07-01', TIMESTAMP '2024-12-27', INTERVAL 1 DAY) g)
+SELECT d.sku, d.region, d.ds, h.holiday
+FROM days d LEFT JOIN holidays h ON h.ds = d.ds AND h.region = d.region"""
