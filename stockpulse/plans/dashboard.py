@@ -229,3 +229,9 @@ v AS (SELECT *, CASE WHEN revenue + rb = 0 THEN
 SELECT date, sku, region, channel,
        CASE WHEN pc IS NULL OR isnan(pc) OR pc = 'inf'::DOUBLE THEN 0 ELSE pc END AS percent_change
 FROM v"""
+
+
+def correlation_embedding(spark: SparkSession, base: str) -> DataFrame:
+    from stockpulse.operators.similarity import correlation_embedding as embed
+
+    return embed(daily_of(Tables(spark, base)), 20)
