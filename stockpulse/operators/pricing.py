@@ -169,11 +169,17 @@ def price_curve(psi: DataFrame, points: int = 100, x_span: float = 2.0,
     y_lo = F.col("mq") - y_span * F.col("sq")
     y_hi = F.greatest(F.col("mq") + y_span * F.col("sq"), F.lit(0.0))
     j = F.col("idx")
+    y_eps = F.lit(1e-9) * F.greatest(F.abs("mq"), F.abs("sq"))
     grid = (stats.select(*KEYS, x_hi.alias("_xh"), x_lo.alias("_xl"), y_lo.alias("_yl"),
-                         y_hi.alias("_yh"), F.explode(F.sequence(F.lit(0), F.lit(m))).alias("idx"))
+                         y_hi.alias("_yh"), y_eps.alias("_yeps"),
+                         F.explode(F.sequence(F.lit(0), F.lit(m))).alias("idx"))
             .withColumn("_x", F.col("_xh") + (F.col("_xl") - F.col("_xh")) * j / F.lit(m))
             .withColumn("_y0", F.col("_yl") + (F.col("_yh") - F.col("_yl")) * j / F.lit(m))
-            .withColumn("_y", F.log(F.when(F.col("_y0") > 0, F.col("_y0")).otherwise(F.lit(floor)))))
+            # Grid values that are zero up to rounding of the statistics (e.g.
+            # mean - std of [1, 1, 1, 5]) count as zero, whatever the
+            # summation order of the partial aggregates was.
+            .withColumn("_y", F.log(F.when(F.col("_y0") > F.col("_yeps"), F.col("_y0"))
+                                    .otherwise(F.lit(floor)))))
     key = Window.partitionBy(*KEYS)
     fitted = (grid
               .withColumn("_b", F.coalesce(F.regr_slope("_y", "_x").over(key), F.lit(0.0)))

@@ -47,3 +47,8 @@ def global_rank(df: DataFrame, order, rank_col: str = "rank") -> DataFrame:
     return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(rank_col, (F.col("_offset") + local + 1).cast("int"))
             .drop("_part", "_mono", "_offset"))
+
+
+def preview(df: DataFrame, order, n: int = 100) -> DataFrame:
+    """The first ``n`` rows under a sort order, as a table view shows them."""
+    return df.orderBy(*order).limit(n)

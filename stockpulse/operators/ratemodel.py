@@ -233,3 +233,10 @@ def rate_model_scores(frame: DataFrame, run_dt: dt.date,
     train = model.transform(_with_categories(window, cols))
     ws = train_dense_network(train, feature_count(train))
     return score(feats, ws)
+
+
+def same_encoding(a: DataFrame, b: DataFrame) -> bool:
+    """True when two one-hot registries assign the same positions to the same values."""
+    cols = ["column", "value", "index"]
+    left, right = a.select(*cols), b.select(*cols)
+    return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()

@@ -16,11 +16,11 @@ from stockpulse.sources import Tables
 
 
 def lines_of(t: Tables) -> DataFrame:
-    return S.normalise_lines(t.order_lines, t.product_hierarchy)
+    return t.shared("_lines", lambda: S.normalise_lines(t.order_lines, t.product_hierarchy))
 
 
 def daily_of(t: Tables) -> DataFrame:
-    return S.daily_sales(lines_of(t))
+    return t.shared("_daily", lambda: S.daily_sales(lines_of(t)))
 
 
 def normalised_sales_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -29,7 +29,8 @@ CHART_WAREHOUSE = "US"
 
 
 def stock_status_of(t: Tables) -> DataFrame:
-    return ST.stock_status(ST.warehouse_demand(lines_of(t)), t.stock_levels, t.arrivals)
+    return t.shared("_stock_status", lambda: ST.stock_status(
+        ST.warehouse_demand(lines_of(t)), t.stock_levels, t.arrivals))
 
 
 def running_stock(spark: SparkSession, base: str) -> DataFrame:
@@ -78,7 +79,7 @@ def product_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stockout_scores_of(t: Tables) -> DataFrame:
-    return SO.stockout_scores(lines_of(t), AS_OF)
+    return t.shared("_stockouts", lambda: SO.stockout_scores(lines_of(t), AS_OF))
 
 
 def stockout_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -111,7 +112,8 @@ def sku_master(spark: SparkSession, base: str) -> DataFrame:
 
 
 def psi_of(t: Tables) -> DataFrame:
-    return P.price_sensing_input(daily_of(t), t.price_reference, AS_OF, 1000)
+    return t.shared("_psi", lambda: P.price_sensing_input(daily_of(t), t.price_reference,
+                                                         AS_OF, 1000))
 
 
 def price_sensing_input(spark: SparkSession, base: str) -> DataFrame:
@@ -124,7 +126,7 @@ def seasonal_adjustment(spark: SparkSession, base: str) -> DataFrame:
 
 def elasticity_of(t: Tables) -> DataFrame:
     psi = psi_of(t)
-    return P.price_elasticity(psi, P.seasonal_adjustment(psi))
+    return t.shared("_elasticity", lambda: P.price_elasticity(psi, P.seasonal_adjustment(psi)))
 
 
 def price_elasticity_values(spark: SparkSession, base: str) -> DataFrame:

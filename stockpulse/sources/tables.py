@@ -45,13 +45,35 @@ def load(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, base).order_lines`` is a DataFrame."""
+    """Lazy accessor: ``Tables(spark, base).order_lines`` is a DataFrame.
+
+    Each table is loaded once per instance, and ``shared(name, build)`` keeps
+    one DataFrame for an intermediate several branches of a query use, so the
+    plan refers to a single relation and identical shuffles can be reused.
+    """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        self._frames: dict = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return load(self.spark, self.base, name)
+        return self.shared(name, lambda: load(self.spark, self.base, name))
+
+    def shared(self, name: str, build) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = build()
+        return self._frames[name]
+
+
+WEATHER_SCHEMA = ("datetime DATE, temp_max DOUBLE, temp_min DOUBLE, precip_mm DOUBLE, "
+                  "humidity DOUBLE, wind_kmh DOUBLE")
+
+
+def read_weather(spark: SparkSession, path: str, columns=("temp_max", "temp_min", "precip_mm"),
+                 schema: str = WEATHER_SCHEMA) -> DataFrame:
+    """Daily weather from CSV files with a header line, keeping the chosen measures."""
+    df = spark.read.option("header", True).schema(schema).csv(path)
+    return df.select("datetime", *columns)
