@@ -30,6 +30,33 @@ REQUIRED_COLUMNS = {
 }
 
 
+# Declared schemas of the input tables.  Reading with a declared schema skips
+# Spark's schema-inference pass over the Parquet footers.
+TABLE_SCHEMAS = {
+    "order_lines": "line_id BIGINT, clean_datetime TIMESTAMP, sku STRING, quantity INT, "
+                   "channel STRING, region STRING, total DOUBLE, promotional_rebates DOUBLE, "
+                   "type STRING, sales_table STRING, order_ref STRING, description STRING, "
+                   "ingested_at TIMESTAMP",
+    "product_hierarchy": "marketplace_sku STRING, im_sku STRING, marketplace STRING, "
+                         "marketplace_sales_table STRING, level_1 STRING, level_2 STRING, "
+                         "level_3 STRING, level_4 STRING, level_5 STRING, channel STRING, "
+                         "region STRING",
+    "stock_levels": "im_sku STRING, warehouse_code STRING, available DOUBLE, "
+                    "upload_date_max TIMESTAMP",
+    "arrivals": "container_ref STRING, im_sku STRING, warehouse_code STRING, "
+                "expected_arrival_date DATE, intransit_quantity DOUBLE",
+    "price_reference": "sku STRING, region STRING, date DATE, price DOUBLE",
+    "lead_times": "sku STRING, product_lead_time_days INT",
+    "holidays": "ds DATE, region STRING, holiday STRING",
+    "weather": "datetime DATE, temp_max DOUBLE, temp_min DOUBLE, precip_mm DOUBLE, "
+               "humidity DOUBLE, wind_kmh DOUBLE",
+    "rate_frame": "date TIMESTAMP, campaign STRING, content_unit STRING, "
+                  "previous_week_rate DOUBLE, external_lt_1 STRING, external_lt_2 STRING, "
+                  "internal_lt_1 STRING, internal_lt_2 STRING, click_rate DOUBLE",
+    "report_files": "path STRING, modification_time TIMESTAMP, length BIGINT, content BINARY",
+}
+
+
 def require_columns(df: DataFrame, columns, what: str = "input") -> DataFrame:
     """Raise a ValueError naming the missing columns, else return ``df``."""
     missing = [c for c in columns if c not in df.columns]
@@ -40,7 +67,10 @@ def require_columns(df: DataFrame, columns, what: str = "input") -> DataFrame:
 
 def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan table ``name`` under folder ``base`` and check its columns."""
-    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    df = reader.parquet(f"{base.rstrip('/')}/{name}.parquet")
     return require_columns(df, REQUIRED_COLUMNS.get(name, ()), name)
 
 
