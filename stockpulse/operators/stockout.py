@@ -93,16 +93,14 @@ def dense_days(sales: DataFrame, keys) -> DataFrame:
             .groupBy(*keys, "date").agg(F.sum("quantity").alias("quantity")))
 
 
-def stockout_scores(lines: DataFrame, as_of: dt.date = AS_OF,
-                    cfg: StockoutConfig = StockoutConfig()) -> DataFrame:
-    """Score every (sku, warehouse) day; ``out_of_stock`` when the score reaches 2.
-
-    Works on sale days only: the zero-day run after a sale day has length
-    ``lead(date) - date - 1``, which is also the ``gaps`` of that sale day and
-    of every day of the run.  Z, T and the run-length histogram are sums over
-    sale days; the fixpoint runs on one aggregated row per key; the dense
-    day rows are generated with ``sequence`` only at the end.  The sales are
-    shuffled by key once and every later step keeps that partitioning.
+def _scored_sale_days(lines: DataFrame, as_of: dt.date, cfg: StockoutConfig) -> DataFrame:
+    """Sale days per key with their run length ``gaps``, span T and the fixpoint state.
+
+    The zero-day run after a sale day has length ``lead(date) - date - 1``,
+    which is also the ``gaps`` of that sale day and of every day of the run.
+    Z, T and the run-length histogram are sums over sale days; the fixpoint
+    runs on one aggregated row per key.  The sales are shuffled by key once
+    and every later step keeps that partitioning.
     """
     sales = spread_by_key(daily_key_sales(lines, as_of, cfg.history_years), *KEYS)
     ordered = Window.partitionBy(*KEYS).orderBy("date")
@@ -126,18 +124,16 @@ def stockout_scores(lines: DataFrame, as_of: dt.date = AS_OF,
     # One summary row per key joins the key's sale days through a window
     # (both sides are partitioned by key, so nothing is shuffled again).
     key = Window.partitionBy(*KEYS)
-    spread = (runs.select(*KEYS, "date", F.col("quantity").cast("long").alias("quantity"), "gaps",
-                          F.lit(None).cast("int").alias("T"),
-                          F.lit(None).cast(fixed.schema["_fix"].dataType).alias("_fix"))
-              .unionByName(fixed)
-              .withColumn("T", F.max("T").over(key))
-              .withColumn("_fix", F.first("_fix", ignorenulls=True).over(key))
-              .where(F.col("date").isNotNull()))
-    step = F.explode(F.sequence(F.lit(0), F.col("gaps"))).alias("_k")
-    rows = (spread.select("*", step)
-            .withColumn("quantity", F.when(F.col("_k") == 0, F.col("quantity"))
-                        .otherwise(F.lit(0).cast("long")))
-            .withColumn("date", F.date_add("date", F.col("_k"))))
+    return (runs.select(*KEYS, "date", F.col("quantity").cast("long").alias("quantity"), "gaps",
+                        F.lit(None).cast("int").alias("T"),
+                        F.lit(None).cast(fixed.schema["_fix"].dataType).alias("_fix"))
+            .unionByName(fixed)
+            .withColumn("T", F.max("T").over(key))
+            .withColumn("_fix", F.first("_fix", ignorenulls=True).over(key))
+            .where(F.col("date").isNotNull()))
+
+
+def _score_columns(rows: DataFrame) -> DataFrame:
     p = F.col("_fix.p")
     p1 = F.col("_fix.p1")
     e = _expected_years(F.col("gaps"), p1)
@@ -153,6 +149,34 @@ def stockout_scores(lines: DataFrame, as_of: dt.date = AS_OF,
         (log10 >= 2).alias("out_of_stock"))
 
 
+def stockout_scores(lines: DataFrame, as_of: dt.date = AS_OF,
+                    cfg: StockoutConfig = StockoutConfig()) -> DataFrame:
+    """Score every (sku, warehouse) day; ``out_of_stock`` when the score reaches 2.
+
+    Works on sale days (see ``_scored_sale_days``); the dense day rows are
+    generated with ``sequence`` only at the end, each sale day expanding into
+    itself and the zero days of the run after it.
+    """
+    spread = _scored_sale_days(lines, as_of, cfg)
+    step = F.explode(F.sequence(F.lit(0), F.col("gaps"))).alias("_k")
+    rows = (spread.select("*", step)
+            .withColumn("quantity", F.when(F.col("_k") == 0, F.col("quantity"))
+                        .otherwise(F.lit(0).cast("long")))
+            .withColumn("date", F.date_add("date", F.col("_k"))))
+    return _score_columns(rows)
+
+
+def out_of_stock_sale_days(lines: DataFrame, as_of: dt.date = AS_OF,
+                           cfg: StockoutConfig = StockoutConfig()) -> DataFrame:
+    """The sale days flagged out of stock (the day before a long zero-sale run).
+
+    Daily sales rows are sale days, so removing out-of-stock days from them
+    needs only these rows; zero days are never expanded.
+    """
+    return (_score_columns(_scored_sale_days(lines, as_of, cfg))
+            .where(F.col("out_of_stock")).select(*KEYS, "date"))
+
+
 def _bind(value, body):
     """Evaluate ``value`` once and pass it to ``body`` (a one-element transform)."""
     return F.transform(F.array(value), body)[0]
@@ -197,10 +221,13 @@ def _fixpoint(cfg: StockoutConfig):
     return F.aggregate(F.sequence(F.lit(1), passes), init, step)
 
 
-def without_stockouts(daily: DataFrame, scores: DataFrame) -> DataFrame:
-    """Daily sales minus the (sku, warehouse, day) cells flagged out of stock."""
-    out = (scores.where(F.col("out_of_stock"))
-           .select("sku", "warehouse_code", "date").distinct())
+def without_stockouts(daily: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Daily sales minus the (sku, warehouse, day) cells flagged out of stock.
+
+    ``flagged`` holds flagged cells: scores filtered on ``out_of_stock`` or
+    the output of ``out_of_stock_sale_days``.
+    """
+    out = flagged.select("sku", "warehouse_code", "date").distinct()
     rows = daily.withColumn("warehouse_code", warehouse_of("region", "replace"))
     return (rows.join(out, ["sku", "warehouse_code", "date"], "left_anti")
             .select("date", "sku", "region", "channel", "warehouse_code",

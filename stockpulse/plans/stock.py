@@ -87,7 +87,8 @@ def stockout_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def without_stockouts_of(t: Tables) -> DataFrame:
-    return SO.without_stockouts(daily_of(t), stockout_scores_of(t))
+    return t.shared("_dws", lambda: SO.without_stockouts(
+        daily_of(t), SO.out_of_stock_sale_days(lines_of(t), AS_OF)))
 
 
 def daily_sales_without_stockouts(spark: SparkSession, base: str) -> DataFrame:

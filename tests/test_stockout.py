@@ -12,6 +12,7 @@ from stockpulse.operators.stock import running_stock
 from stockpulse.plans import stock as st
 from tests.oracle import duckdb_frame
 from stockpulse.plans.sales import DAILY_SALES_CTE
+from stockpulse.functions import warehouse_of
 
 
 def run_lengths(q):
@@ -143,3 +144,8 @@ def test_without_stockouts_removes_flagged_cells(spark, sf001):
     kept_flagged = dws.join(flagged.select("sku", "warehouse_code", "date"),
                             ["sku", "warehouse_code", "date"])
     assert kept_flagged.count() == 0
+    in_daily = (st.daily_of(st.Tables(spark, sf001))
+                .withColumn("warehouse_code", warehouse_of("region", "replace"))
+                .join(flagged.select("sku", "warehouse_code", "date"),
+                      ["sku", "warehouse_code", "date"], "left_semi").count())
+    assert removed == in_daily
