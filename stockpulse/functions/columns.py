@@ -170,3 +170,14 @@ def elasticity_bucket(e) -> Column:
 def readable_name(name: str) -> str:
     """'sum_sales_3_months' -> 'Sum Sales 3 Months'."""
     return " ".join(w.capitalize() for w in name.split("_"))
+
+
+def money_sum(c) -> Column:
+    """Exact sum of amounts with two decimals.
+
+    Amounts are summed as whole cents in 64-bit integers, so totals do not
+    depend on the order in which partitions are combined (equal revenues rank
+    as ties, reruns give identical figures).  NULL when all inputs are NULL.
+    """
+    cents = F.round(_col(c) * F.lit(100)).cast("long")
+    return F.sum(cents) / F.lit(100.0)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.config import AS_OF
-from stockpulse.functions import closing_monday, month_end, warehouse_of
+from stockpulse.functions import closing_monday, money_sum, month_end, warehouse_of
 from stockpulse.operators.ranking import top_n
 
 
@@ -62,7 +62,7 @@ def regional_trend(daily: DataFrame) -> DataFrame:
     rows, _ = dashboard_window(daily)
     return (rows.groupBy("region", month_end("date").alias("date"))
             .agg(F.sum("quantity").cast("long").alias("quantity"),
-                 F.sum("revenue").alias("revenue")))
+                 money_sum("revenue").alias("revenue")))
 
 
 def with_category(rows: DataFrame, hierarchy: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def category_trend(daily: DataFrame, hierarchy: DataFrame) -> DataFrame:
     return (with_category(rows, hierarchy)
             .groupBy("level_1", month_end("date").alias("date"))
             .agg(F.sum("quantity").cast("long").alias("quantity"),
-                 F.sum("revenue").alias("revenue")))
+                 money_sum("revenue").alias("revenue")))
 
 
 def hierarchy_treemap(daily: DataFrame, hierarchy: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def hierarchy_treemap(daily: DataFrame, hierarchy: DataFrame) -> DataFrame:
     rows, _ = dashboard_window(daily)
     joined = with_category(rows, hierarchy)
     out = (joined.rollup("channel", "region", "level_1", "sku")
-           .agg(F.sum("revenue").alias("revenue"),
+           .agg(money_sum("revenue").alias("revenue"),
                 F.sum("quantity").cast("long").alias("quantity"),
                 F.grouping_id().alias("_gid")))
     level = (F.lit(4) - F.bit_count(F.col("_gid"))).cast("int")
@@ -100,12 +100,12 @@ def hierarchy_treemap(daily: DataFrame, hierarchy: DataFrame) -> DataFrame:
 def top_earner_series(daily: DataFrame, n: int = 10) -> DataFrame:
     """Monthly revenue of the ``n`` (sku, warehouse) pairs earning most in the window."""
     rows, _ = dashboard_window(daily)
-    per_key = rows.groupBy("sku", "warehouse_code").agg(F.sum("revenue").alias("revenue"))
+    per_key = rows.groupBy("sku", "warehouse_code").agg(money_sum("revenue").alias("revenue"))
     top = top_n(per_key, (F.desc_nulls_last("revenue"), F.asc("sku"),
                           F.asc("warehouse_code")), n).select("sku", "warehouse_code", "rank")
     return (rows.join(F.broadcast(top), ["sku", "warehouse_code"], "inner")
             .groupBy("sku", "warehouse_code", month_end("date").alias("date"), "rank")
-            .agg(F.sum("revenue").alias("revenue"))
+            .agg(money_sum("revenue").alias("revenue"))
             .select("sku", "warehouse_code", "date", "revenue", "rank"))
 
 
@@ -131,7 +131,7 @@ def resample_weekly_dense(daily: DataFrame, sku: str) -> DataFrame:
     """One sku's weekly series, weeks labelled by their closing Monday, empty weeks 0."""
     rows = daily.where(F.col("sku") == sku).withColumn("date", closing_monday("date"))
     weekly = rows.groupBy("date").agg(F.sum("quantity").cast("long").alias("quantity"),
-                                      F.sum("revenue").alias("revenue"),
+                                      money_sum("revenue").alias("revenue"),
                                       F.avg("price").alias("price"))
     span = weekly.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     weeks = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS")))
@@ -149,7 +149,7 @@ def price_volume_timeline(daily: DataFrame, as_of: dt.date = AS_OF,
     rows = with_warehouse(daily.where(F.col("date") >= F.add_months(F.lit(as_of), -months)))
     weekly = (rows.groupBy("sku", "warehouse_code", closing_monday("date").alias("date"))
               .agg(F.sum("quantity").cast("long").alias("quantity"),
-                   F.sum("revenue").alias("revenue"),
+                   money_sum("revenue").alias("revenue"),
                    F.avg("price").alias("price"),
                    F.avg("promotional_rebates").alias("promotional_rebates")))
     w = Window.partitionBy("sku", "warehouse_code").orderBy("date").rowsBetween(-3, 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpulse.functions import closing_sunday, rebate_share, season
+from stockpulse.functions import closing_sunday, money_sum, rebate_share, season
 
 
 def holiday_dates(holidays: DataFrame, region: str = "UK") -> DataFrame:
@@ -82,7 +82,7 @@ def weather_sales(daily: DataFrame, weather: DataFrame) -> DataFrame:
     """Per (sku, day) sales joined to that day's weather rows (inner)."""
     per_day = (daily.groupBy("sku", "date")
                .agg(F.sum("quantity").cast("long").alias("quantity"),
-                    F.sum("revenue").alias("revenue")))
+                    money_sum("revenue").alias("revenue")))
     # The weather table has one row per day of a fixed location: a few
     # thousand rows, bounded by the calendar, so it is broadcast.
     w = weather.select(F.col("datetime").alias("date"), "temp_max", "temp_min", "precip_mm")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.config import AS_OF, ForecastConfig
-from stockpulse.functions import closing_monday, db_week, month_end, warehouse_of
+from stockpulse.functions import closing_monday, db_week, money_sum, month_end, warehouse_of
 from stockpulse.operators.ranking import top_n
 from stockpulse.session import spread_by_key
 
@@ -26,13 +26,13 @@ COMPONENTS = ["trend", "yhat", "yhat_lower", "yhat_upper", "trend_lower", "trend
 
 def forecastable_series(dws: DataFrame, top: int = 1000, min_rows: int = 100) -> DataFrame:
     """Daily quantity per (region, sku) of the top skus with enough history."""
-    per_sku = dws.groupBy("sku").agg(F.sum("revenue").alias("revenue"))
+    per_sku = dws.groupBy("sku").agg(money_sum("revenue").alias("revenue"))
     best = top_n(per_sku, (F.desc_nulls_last("revenue"), F.asc("sku")), top).select("sku")
     series = (dws.join(best, "sku", "left_semi")
               .where(F.col("region").isNotNull())
               .groupBy("region", "sku", "date")
               .agg(F.sum("quantity").cast("long").alias("y"),
-                   F.sum("revenue").alias("revenue")))
+                   money_sum("revenue").alias("revenue")))
     n = F.count(F.lit(1)).over(Window.partitionBy("region", "sku"))
     return series.withColumn("_n", n).where(F.col("_n") > min_rows).drop("_n")
 

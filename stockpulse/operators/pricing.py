@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockpulse.config import AS_OF, RecommenderConfig
-from stockpulse.functions import clip, elasticity_band, elasticity_bucket, net_price, sku_label, warehouse_of
+from stockpulse.functions import (
+    clip,
+    elasticity_band,
+    elasticity_bucket,
+    money_sum,
+    net_price,
+    sku_label,
+    warehouse_of,
+)
 from stockpulse.operators.ranking import global_rank, top_n
 from stockpulse.operators.stock import running_stock
 from stockpulse.session import spread_by_key
@@ -68,7 +76,7 @@ def price_sensing_input(daily: DataFrame, prices: DataFrame, as_of: dt.date = AS
                         top: int = 1000, years: int = 1) -> DataFrame:
     """Last year's daily sales of the top skus, with net price and reference price."""
     recent = daily.where(F.col("date") > F.add_months(F.lit(as_of), -12 * years))
-    per_sku = recent.groupBy("sku").agg(F.sum("revenue").alias("revenue"))
+    per_sku = recent.groupBy("sku").agg(money_sum("revenue").alias("revenue"))
     best = top_n(per_sku, (F.desc_nulls_last("revenue"), F.asc("sku")), top).select("sku")
     ref = reference_price(prices, "us_only")
     return (recent.join(best, "sku", "left_semi")

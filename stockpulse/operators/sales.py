@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stockpulse.config import AS_OF
 from stockpulse.functions import (
     db_week,
+    money_sum,
     month_end,
     month_start,
     unit_price,
@@ -64,9 +65,9 @@ def normalise_lines(order_lines: DataFrame, hierarchy: DataFrame) -> DataFrame:
 
 def _sum_sales(df: DataFrame, date_expr, keys=("sku", "region", "channel")) -> DataFrame:
     return (df.groupBy(date_expr.alias("date"), *keys)
-            .agg(F.sum("promotional_rebates").alias("promotional_rebates"),
+            .agg(money_sum("promotional_rebates").alias("promotional_rebates"),
                  F.sum("quantity").cast("long").alias("quantity"),
-                 F.sum("revenue").alias("revenue"))
+                 money_sum("revenue").alias("revenue"))
             .withColumn("price", unit_price("revenue", "quantity")))
 
 
@@ -98,8 +99,8 @@ def hierarchy_sales(hierarchy: DataFrame, daily: DataFrame,
     m3 = F.add_months(F.lit(as_of), -3)
     m12 = F.add_months(F.lit(as_of), -12)
     per_sku = (daily.groupBy(F.col("sku").alias("_sku"))
-               .agg(F.sum(F.when(F.col("date") >= m3, F.col("revenue"))).alias("_r3"),
-                    F.sum(F.when(F.col("date") >= m12, F.col("revenue"))).alias("_r12"),
+               .agg(money_sum(F.when(F.col("date") >= m3, F.col("revenue"))).alias("_r3"),
+                    money_sum(F.when(F.col("date") >= m12, F.col("revenue"))).alias("_r12"),
                     F.sum(F.when(F.col("date") >= m3, F.col("quantity"))).alias("_q3"),
                     F.sum(F.when(F.col("date") >= m12, F.col("quantity"))).alias("_q12")))
     keys = ["im_sku", "level_1", "level_2", "level_3", "level_4", "level_5",
@@ -132,7 +133,7 @@ def sales_slice(daily: DataFrame, region: str | None = None, channel: str | None
 def sku_totals(daily: DataFrame) -> DataFrame:
     return (daily.groupBy("sku")
             .agg(F.sum("quantity").cast("long").alias("quantity"),
-                 F.sum("revenue").alias("revenue")))
+                 money_sum("revenue").alias("revenue")))
 
 
 def monthly_by_warehouse(daily: DataFrame, as_of: dt.date = AS_OF, years: int = 3) -> DataFrame:
@@ -143,7 +144,7 @@ def monthly_by_warehouse(daily: DataFrame, as_of: dt.date = AS_OF, years: int =
             .where(F.col("warehouse_code").isNotNull())
             .groupBy("sku", "warehouse_code", month_end("date").alias("date"))
             .agg(F.sum("quantity").cast("long").alias("quantity"),
-                 F.sum("revenue").alias("revenue")))
+                 money_sum("revenue").alias("revenue")))
 
 
 def revenue_order():
@@ -153,7 +154,7 @@ def revenue_order():
 
 def top_skus_by_revenue(daily: DataFrame, n: int = 1000) -> DataFrame:
     """The ``n`` skus with the highest total revenue, ranked, ties by sku."""
-    per_sku = daily.groupBy("sku").agg(F.sum("revenue").alias("revenue"))
+    per_sku = daily.groupBy("sku").agg(money_sum("revenue").alias("revenue"))
     return top_n(per_sku, revenue_order(), n).select("sku", "revenue", "rank")
 
 
@@ -168,7 +169,7 @@ def sku_revenue_rank(daily: DataFrame, hierarchy: DataFrame, months: int = 3) ->
                        "sku", "left_semi")
     latest = known.select(F.max("date")).scalar()
     recent = known.where(F.col("date") >= F.add_months(latest, -months))
-    per_sku = recent.groupBy("sku").agg(F.sum("revenue").alias("revenue"))
+    per_sku = recent.groupBy("sku").agg(money_sum("revenue").alias("revenue"))
     return global_rank(per_sku, revenue_order()).select("sku", "revenue", "rank")
 
 
@@ -177,7 +178,7 @@ def top_selling_products(monthly: DataFrame, as_of: dt.date = AS_OF,
     """Top ``n`` skus of the last ``months`` months by quantity and by revenue."""
     recent = monthly.where(F.col("date") >= F.add_months(F.lit(as_of), -months))
     per_sku = recent.groupBy("sku").agg(F.sum("quantity").alias("quantity"),
-                                        F.sum("revenue").alias("revenue"))
+                                        money_sum("revenue").alias("revenue"))
     parts = []
     for measure in ("quantity", "revenue"):
         ranked = top_n(per_sku.select("sku", F.col(measure).cast("double").alias("value")),

@@ -102,7 +102,7 @@ SELECT * FROM (
 
 REGIONAL_TREND_SQL = "WITH " + WINDOW_CTE + """
 SELECT region, last_day(date) AS date, CAST(SUM(quantity) AS BIGINT) AS quantity,
-       SUM(revenue) AS revenue
+       (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) AS revenue
 FROM win GROUP BY region, last_day(date)"""
 
 CATEGORY_JOIN_CTE = WINDOW_CTE + """,
@@ -112,33 +112,33 @@ joined AS (SELECT w.*, c.level_1 FROM win w
 
 CATEGORY_TREND_SQL = "WITH " + CATEGORY_JOIN_CTE + """
 SELECT level_1, last_day(date) AS date, CAST(SUM(quantity) AS BIGINT) AS quantity,
-       SUM(revenue) AS revenue
+       (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) AS revenue
 FROM joined GROUP BY level_1, last_day(date)"""
 
 HIERARCHY_TREEMAP_SQL = "WITH " + CATEGORY_JOIN_CTE + """
 SELECT 0 AS node_level, NULL AS channel, NULL AS region, NULL AS level_1, NULL AS sku,
-       SUM(revenue) AS revenue, CAST(SUM(quantity) AS BIGINT) AS quantity FROM joined
+       (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) AS revenue, CAST(SUM(quantity) AS BIGINT) AS quantity FROM joined
 UNION ALL
-SELECT 1, channel, NULL, NULL, NULL, SUM(revenue), CAST(SUM(quantity) AS BIGINT)
+SELECT 1, channel, NULL, NULL, NULL, (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0), CAST(SUM(quantity) AS BIGINT)
 FROM joined GROUP BY channel
 UNION ALL
-SELECT 2, channel, region, NULL, NULL, SUM(revenue), CAST(SUM(quantity) AS BIGINT)
+SELECT 2, channel, region, NULL, NULL, (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0), CAST(SUM(quantity) AS BIGINT)
 FROM joined GROUP BY channel, region
 UNION ALL
-SELECT 3, channel, region, level_1, NULL, SUM(revenue), CAST(SUM(quantity) AS BIGINT)
+SELECT 3, channel, region, level_1, NULL, (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0), CAST(SUM(quantity) AS BIGINT)
 FROM joined GROUP BY channel, region, level_1
 UNION ALL
-SELECT 4, channel, region, level_1, sku, SUM(revenue), CAST(SUM(quantity) AS BIGINT)
+SELECT 4, channel, region, level_1, sku, (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0), CAST(SUM(quantity) AS BIGINT)
 FROM joined GROUP BY channel, region, level_1, sku"""
 
 TOP_EARNER_SERIES_SQL = "WITH " + WINDOW_CTE + """,
-per_key AS (SELECT sku, warehouse_code, SUM(revenue) AS revenue FROM win
+per_key AS (SELECT sku, warehouse_code, (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) AS revenue FROM win
             GROUP BY sku, warehouse_code),
 top AS (SELECT * FROM (
           SELECT sku, warehouse_code,
                  CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, sku, warehouse_code) AS INTEGER) AS rank
           FROM per_key) WHERE rank <= 10)
-SELECT w.sku, w.warehouse_code, last_day(w.date) AS date, SUM(w.revenue) AS revenue, t.rank
+SELECT w.sku, w.warehouse_code, last_day(w.date) AS date, (SUM(CAST(round(w.revenue * 100) AS BIGINT)) / 100.0) AS revenue, t.rank
 FROM win w JOIN top t USING (sku, warehouse_code)
 GROUP BY w.sku, w.warehouse_code, last_day(w.date), t.rank"""
 
@@ -160,7 +160,7 @@ SELECT DISTINCT facet, value FROM (
 RESAMPLE_SALES_SQL = "WITH " + DAILY_SALES_CTE + """,
 rows AS (SELECT CAST(date + CAST((7 - isodow(date) + 1) % 7 AS INTEGER) AS DATE) AS wk, *
          FROM daily WHERE sku = 'KT-00100000-BLK'),
-weekly AS (SELECT wk, CAST(SUM(quantity) AS BIGINT) AS quantity, SUM(revenue) AS revenue,
+weekly AS (SELECT wk, CAST(SUM(quantity) AS BIGINT) AS quantity, (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) AS revenue,
                   AVG(price) AS price FROM rows GROUP BY wk),
 weeks AS (SELECT CAST(unnest(generate_series(min(wk), max(wk), INTERVAL 7 DAY)) AS DATE) AS date
           FROM weekly)
@@ -172,7 +172,7 @@ rows AS (SELECT *, """ + WAREHOUSE_MAP_SQL + """ AS warehouse_code,
                 CAST(date + CAST((7 - isodow(date) + 1) % 7 AS INTEGER) AS DATE) AS wk
          FROM daily WHERE date >= DATE '2023-05-01'),
 weekly AS (SELECT sku, warehouse_code, wk AS date, CAST(SUM(quantity) AS BIGINT) AS quantity,
-                  SUM(revenue) AS revenue, AVG(price) AS price,
+                  (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) AS revenue, AVG(price) AS price,
                   AVG(promotional_rebates) AS promotional_rebates
            FROM rows WHERE warehouse_code IS NOT NULL GROUP BY 1, 2, 3)
 SELECT *, CASE WHEN COUNT(*) OVER w = 4 THEN AVG(quantity) OVER w END AS trend_4w
@@ -216,7 +216,7 @@ SELECT sku, date, quantity,
 FROM dense WINDOW w AS (PARTITION BY sku ORDER BY date)"""
 
 WEATHER_SALES_SQL = "WITH " + DAILY_SALES_CTE + """,
-per_day AS (SELECT sku, date, CAST(SUM(quantity) AS BIGINT) AS quantity, SUM(revenue) AS revenue
+per_day AS (SELECT sku, date, CAST(SUM(quantity) AS BIGINT) AS quantity, (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) AS revenue
             FROM daily GROUP BY sku, date)
 SELECT p.sku, p.date, p.quantity, p.revenue, w.temp_max, w.temp_min, w.precip_mm
 FROM per_day p JOIN weather w ON w.datetime = p.date"""

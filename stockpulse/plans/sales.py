@@ -99,10 +99,10 @@ norm AS (
 DAILY_SALES_CTE = NORMALISED_LINES_SQL + """,
 daily AS (
   SELECT CAST(timezone('UTC', date) AS DATE) AS date, sku, region, channel,
-         SUM(promotional_rebates) AS promotional_rebates,
+         (SUM(CAST(round(promotional_rebates * 100) AS BIGINT)) / 100.0) AS promotional_rebates,
          CAST(SUM(quantity) AS BIGINT) AS quantity,
-         SUM(revenue) AS revenue,
-         CASE WHEN SUM(quantity) = 0 THEN NULL ELSE SUM(revenue) / SUM(quantity) END AS price
+         (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) AS revenue,
+         CASE WHEN SUM(quantity) = 0 THEN NULL ELSE (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) / SUM(quantity) END AS price
   FROM norm WHERE date IS NOT NULL
   GROUP BY 1, 2, 3, 4
 )"""
@@ -115,17 +115,17 @@ DAILY_SALES_SQL = "WITH " + DAILY_SALES_CTE + "\nSELECT * FROM daily"
 
 WEEKLY_SALES_SQL = "WITH " + DAILY_SALES_CTE + """
 SELECT CAST(date_trunc('week', date + 1) AS DATE) AS date, sku, region, channel,
-       SUM(promotional_rebates) AS promotional_rebates,
-       CAST(SUM(quantity) AS BIGINT) AS quantity, SUM(revenue) AS revenue,
-       CASE WHEN SUM(quantity) = 0 THEN NULL ELSE SUM(revenue) / SUM(quantity) END AS price
+       (SUM(CAST(round(promotional_rebates * 100) AS BIGINT)) / 100.0) AS promotional_rebates,
+       CAST(SUM(quantity) AS BIGINT) AS quantity, (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) AS revenue,
+       CASE WHEN SUM(quantity) = 0 THEN NULL ELSE (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) / SUM(quantity) END AS price
 FROM daily WHERE date >= DATE '2021-07-05'
 GROUP BY 1, 2, 3, 4"""
 
 MONTHLY_SALES_SQL = "WITH " + DAILY_SALES_CTE + """
 SELECT CAST(date_trunc('month', date) AS DATE) AS date, sku, region, channel,
-       SUM(promotional_rebates) AS promotional_rebates,
-       CAST(SUM(quantity) AS BIGINT) AS quantity, SUM(revenue) AS revenue,
-       CASE WHEN SUM(quantity) = 0 THEN NULL ELSE SUM(revenue) / SUM(quantity) END AS price
+       (SUM(CAST(round(promotional_rebates * 100) AS BIGINT)) / 100.0) AS promotional_rebates,
+       CAST(SUM(quantity) AS BIGINT) AS quantity, (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) AS revenue,
+       CASE WHEN SUM(quantity) = 0 THEN NULL ELSE (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) / SUM(quantity) END AS price
 FROM daily WHERE date >= DATE '2021-07-01'
 GROUP BY 1, 2, 3, 4"""
 
@@ -145,12 +145,12 @@ WHERE region = 'UK' AND channel = 'mkt_a'
   AND date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'"""
 
 SKU_TOTALS_SQL = "WITH " + DAILY_SALES_CTE + """
-SELECT sku, CAST(SUM(quantity) AS BIGINT) AS quantity, SUM(revenue) AS revenue
+SELECT sku, CAST(SUM(quantity) AS BIGINT) AS quantity, (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) AS revenue
 FROM daily GROUP BY sku"""
 
 MONTHLY_SALES_BY_WAREHOUSE_SQL = "WITH " + DAILY_SALES_CTE + """
 SELECT sku, wh AS warehouse_code, m AS date, CAST(SUM(quantity) AS BIGINT) AS quantity,
-       SUM(revenue) AS revenue
+       (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) AS revenue
 FROM (SELECT *, """ + WAREHOUSE_MAP_SQL + """ AS wh, last_day(date) AS m FROM daily
       WHERE date > DATE '2021-07-01') x
 WHERE wh IS NOT NULL
@@ -160,7 +160,7 @@ TOP_SKUS_BY_REVENUE_SQL = "WITH " + DAILY_SALES_CTE + """
 SELECT sku, revenue, CAST(rank AS INTEGER) AS rank FROM (
   SELECT sku, revenue,
          row_number() OVER (ORDER BY revenue DESC NULLS LAST, sku) AS rank
-  FROM (SELECT sku, SUM(revenue) AS revenue FROM daily GROUP BY sku) s
+  FROM (SELECT sku, (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) AS revenue FROM daily GROUP BY sku) s
 ) r WHERE rank <= 1000"""
 
 SKU_REVENUE_RANK_3M_SQL = "WITH " + DAILY_SALES_CTE + """,
@@ -168,11 +168,11 @@ known AS (SELECT * FROM daily WHERE sku IN (SELECT im_sku FROM product_hierarchy
 win AS (SELECT * FROM known WHERE date >= (SELECT max(date) FROM known) - INTERVAL 3 MONTH)
 SELECT sku, revenue,
        CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, sku) AS INTEGER) AS rank
-FROM (SELECT sku, SUM(revenue) AS revenue FROM win GROUP BY sku) s"""
+FROM (SELECT sku, (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) AS revenue FROM win GROUP BY sku) s"""
 
 TOP_SELLING_PRODUCTS_SQL = "WITH " + DAILY_SALES_CTE + """,
 per_sku AS (
-  SELECT sku, SUM(quantity) AS quantity, SUM(revenue) AS revenue
+  SELECT sku, SUM(quantity) AS quantity, (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) AS revenue
   FROM daily WHERE date >= DATE '2023-07-01' GROUP BY sku
 ),
 ranked AS (

@@ -341,14 +341,14 @@ FROM reg GROUP BY 1, 2, 3"""
 PRODUCT_REPORT_SQL = "WITH RECURSIVE " + STOCK_STATUS_CTE + """,
 daily AS (
   SELECT CAST(timezone('UTC', date) AS DATE) AS date, sku, region, channel,
-         SUM(quantity) AS quantity, SUM(revenue) AS revenue
+         SUM(quantity) AS quantity, (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) AS revenue
   FROM norm WHERE date IS NOT NULL GROUP BY 1, 2, 3, 4
 ),
 monthly AS (SELECT CAST(date_trunc('month', date) AS DATE) AS m, sku, region,
-                   SUM(quantity) AS quantity, SUM(revenue) AS revenue
+                   SUM(quantity) AS quantity, (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) AS revenue
             FROM daily WHERE date >= DATE '2021-07-01' GROUP BY 1, 2, 3),
 past AS (SELECT regexp_replace(sku, '^M-', '') AS sku, """ + WAREHOUSE_MAP_SQL + """ AS warehouse_code,
-                SUM(quantity) AS quantity_12m, SUM(revenue) AS revenue_12m
+                SUM(quantity) AS quantity_12m, (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) AS revenue_12m
          FROM monthly WHERE m >= DATE '2023-07-01' AND """ + WAREHOUSE_MAP_SQL + """ IS NOT NULL
          GROUP BY 1, 2),
 fut AS (SELECT sku, warehouse_code, COUNT(*) FILTER (WHERE is_understock) AS understock_days,
@@ -375,7 +375,7 @@ FROM refp r LEFT JOIN lv ON lv.im_sku = r.sku LEFT JOIN lt ON lt.sku = r.sku"""
 
 PRICE_SENSING_INPUT_CTE = DAILY_SALES_CTE + """,
 recent AS (SELECT * FROM daily WHERE date > DATE '2023-07-01'),
-top AS (SELECT sku FROM (SELECT sku, row_number() OVER (ORDER BY SUM(revenue) DESC NULLS LAST, sku) AS rn
+top AS (SELECT sku FROM (SELECT sku, row_number() OVER (ORDER BY (SUM(CAST(round(revenue * 100) AS BIGINT)) / 100.0) DESC NULLS LAST, sku) AS rn
                          FROM recent GROUP BY sku) WHERE rn <= 1000),
 refus AS (
   SELECT sku, wh, AVG(p) AS ref_price FROM (
