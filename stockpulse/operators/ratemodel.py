@@ -240,3 +240,24 @@ def same_encoding(a: DataFrame, b: DataFrame) -> bool:
     cols = ["column", "value", "index"]
     left, right = a.select(*cols), b.select(*cols)
     return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+
+
+def random_split_exact(rows: DataFrame, fractions=(0.70, 0.15, 0.15), seed: int = 42,
+                       labels=("train", "validation", "test")) -> DataFrame:
+    """Shuffle rows by a seeded hash and cut the order at exact fractions.
+
+    Unlike Bernoulli sampling, the parts get exactly floor(fraction * n) rows
+    (the last part takes the rest).  The order is numbered with the
+    distributed ranking, so no single task sees all rows.
+    """
+    n = rows.select(F.count(F.lit(1))).scalar()
+    keyed = rows.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns]))
+    ranked = global_rank(keyed, (F.asc("_h"), *[F.asc(c) for c in rows.columns]), "_pos")
+    split = None
+    bound = F.lit(0.0)
+    for frac, label in zip(fractions[:-1], labels[:-1]):
+        bound = bound + F.lit(frac)
+        cond = F.col("_pos") <= F.floor(n * bound)
+        split = F.when(cond, F.lit(label)) if split is None else split.when(cond, F.lit(label))
+    split = split.otherwise(F.lit(labels[-1]))
+    return ranked.withColumn("split", split).drop("_h", "_pos")

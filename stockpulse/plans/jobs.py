@@ -202,7 +202,8 @@ def run_rate_model_training(spark: SparkSession, base: str,
     """Train the click-rate model on the trailing window and report its test error.
 
     Steps: filter the training window, register the one-hot encoding, split
-    70/15/15 at random, train on train (validation picks the epoch count),
+    70/15/15 at random with exact part sizes, train on train (validation
+    picks the epoch count),
     keep the model, and report test error next to the naive previous-week rate.
     """
     cfg = RateModelConfig()
@@ -210,7 +211,10 @@ def run_rate_model_training(spark: SparkSession, base: str,
     cols = list(cfg.category_columns)
     window = replace_table(PR.window_of(Tables(spark, base)), "rate_training_window", db)
     replace_table(RM.one_hot_registry(window, cols), "rate_one_hot_registry", db)
-    train, val, test = window.randomSplit([0.70, 0.15, 0.15], seed=42)
+    parts = RM.random_split_exact(window, (0.70, 0.15, 0.15), seed=42)
+    train = parts.where(F.col("split") == "train").drop("split")
+    val = parts.where(F.col("split") == "validation").drop("split")
+    test = parts.where(F.col("split") == "test").drop("split")
     model, feats = RM.network_features(window, cols, fit_on=window)
     n_in = RM.feature_count(feats)
     prep = RM._with_categories

@@ -67,10 +67,21 @@ def test_training_job_reports_test_error(spark, sf001):
     out = jobs.run_rate_model_training(spark, sf001).first()
     n = rm.training_window(spark, sf001).count()
     assert out.rows_window == n
-    assert abs(out.rows_test - 0.15 * n) <= 0.05 * n
+    assert abs(out.rows_test - 0.15 * n) <= 0.02 * 0.15 * n
     assert out.mse_test <= 1.05 * out.mse_naive
 
 
+def test_exact_random_split_sizes(spark, sf001):
+    from stockpulse.operators.ratemodel import random_split_exact
+
+    rows = rm.training_window(spark, sf001)
+    n = rows.count()
+    parts = random_split_exact(rows).groupBy("split").count().toPandas().set_index("split")
+    assert parts.loc["train", "count"] == int(0.70 * n)
+    assert parts.loc["validation", "count"] == int(0.85 * n) - int(0.70 * n)
+    assert parts["count"].sum() == n
+
+
 def test_scoring_outputs_are_rates(spark, sf001):
     scored = rm.rate_model_scoring(spark, sf001)
     stats = scored.agg(F.min("prediction"), F.max("prediction"), F.count("*")).first()
