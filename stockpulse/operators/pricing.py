@@ -241,49 +241,57 @@ def recommendation_input(rs: DataFrame, ref: DataFrame, elasticity: DataFrame,
     return spread_by_key(rows, *KEYS)
 
 
-def _search_key(pdf, cfg: RecommenderConfig):
-    """Evaluate the candidate grid for one key's projected days (numpy).
+def candidate_search(cfg: RecommenderConfig):
+    """The per-key candidate evaluation, as a self-contained function for the workers.
 
-    Rows are the key's days in date order.  For every candidate price p the
+    Rows are one key's days in date order.  For every candidate price p the
     adjusted stock a_t = max(0, a_{t-1} + in_t - q'_t), a_{-1} = first day's
     stock, with q' = yhat * (p / p0) ** r, is simulated for all candidates at
     once (a vector per day); the objective sums the first ``horizon_days``.
-    Among equal objectives the first, i.e. the lowest price, is kept.
+    Among equal objectives the first, i.e. the lowest price, is kept.  Only
+    plain numbers are captured, so executors need nothing but numpy and pandas.
     """
-    import numpy as np
-
-    pdf = pdf.sort_values("ds").reset_index(drop=True)
-    yhat = pdf["yhat"].to_numpy(dtype=float)
-    inq = pdf["intransit_quantity"].to_numpy(dtype=float)
-    p0 = float(pdf["p0"].iloc[0])
-    r = float(pdf["r"].iloc[0])
     n = cfg.candidates
-    prices = p0 * (cfg.lower_bound + (cfg.upper_bound - cfg.lower_bound) * np.arange(n) / (n - 1))
-    q = np.outer((prices / p0) ** r, yhat)
-    a = np.empty_like(q)
-    level = np.full(n, float(pdf["running_stock_after_forecast"].iloc[0]))
-    for t in range(len(yhat)):
-        level = np.maximum(level + inq[t] - q[:, t], 0.0)
-        a[:, t] = level
-    first = pdf["ds"].iloc[0]
-    horizon = (pdf["ds"] < first + np.timedelta64(cfg.horizon_days, "D")).to_numpy() \
-        if np.issubdtype(pdf["ds"].dtype, np.datetime64) else \
-        np.array([(d - first).days < cfg.horizon_days for d in pdf["ds"]])
-    above = (a > cfg.min_stock) & horizon
-    below = (a < cfg.min_stock) & horizon
-    objective = (-(q * prices[:, None] * above).sum(axis=1)
-                 + cfg.stockout_day_penalty * below.sum(axis=1)
-                 + (yhat[None, :] * below).sum(axis=1))
-    # Ties go to the lowest price; objectives equal up to floating-point
-    # rounding (e.g. r = -1 makes q' * p the same for every price) are ties.
-    least = objective.min()
-    best = int(np.argmax(objective <= least + 1e-9 * max(1.0, abs(least))))
-    out = pdf.copy()
-    out["price_new"] = prices[best]
-    out["q_prime"] = q[best]
-    out["running_stock_after_forecast_adj"] = a[best]
-    out["objective"] = float(objective[best])
-    return out
+    lower, upper = cfg.lower_bound, cfg.upper_bound
+    horizon_days = cfg.horizon_days
+    min_stock = cfg.min_stock
+    penalty = cfg.stockout_day_penalty
+
+    def search(pdf):
+        import numpy as np
+        import pandas as pd
+
+        pdf = pdf.sort_values("ds").reset_index(drop=True)
+        yhat = pdf["yhat"].to_numpy(dtype=float)
+        inq = pdf["intransit_quantity"].to_numpy(dtype=float)
+        p0 = float(pdf["p0"].iloc[0])
+        r = float(pdf["r"].iloc[0])
+        prices = p0 * (lower + (upper - lower) * np.arange(n) / (n - 1))
+        q = np.outer((prices / p0) ** r, yhat)
+        a = np.empty_like(q)
+        level = np.full(n, float(pdf["running_stock_after_forecast"].iloc[0]))
+        for t in range(len(yhat)):
+            level = np.maximum(level + inq[t] - q[:, t], 0.0)
+            a[:, t] = level
+        ds = pd.to_datetime(pdf["ds"])
+        horizon = ((ds - ds.iloc[0]).dt.days < horizon_days).to_numpy()
+        above = (a > min_stock) & horizon
+        below = (a < min_stock) & horizon
+        objective = (-(q * prices[:, None] * above).sum(axis=1)
+                     + penalty * below.sum(axis=1)
+                     + (yhat[None, :] * below).sum(axis=1))
+        # Objectives equal up to floating-point rounding (e.g. r = -1 makes
+        # q' * p the same for every price) are ties.
+        least = objective.min()
+        best = int(np.argmax(objective <= least + 1e-9 * max(1.0, abs(least))))
+        out = pdf.copy()
+        out["price_new"] = prices[best]
+        out["q_prime"] = q[best]
+        out["running_stock_after_forecast_adj"] = a[best]
+        out["objective"] = float(objective[best])
+        return out
+
+    return search
 
 
 def evaluate_candidates(inp: DataFrame, cfg: RecommenderConfig = RecommenderConfig()) -> DataFrame:
@@ -297,7 +305,7 @@ def evaluate_candidates(inp: DataFrame, cfg: RecommenderConfig = RecommenderConf
     schema = T.StructType(list(inp.schema.fields))
     for name in ("price_new", "q_prime", "running_stock_after_forecast_adj", "objective"):
         schema = schema.add(name, "double")
-    return inp.groupBy(*KEYS).applyInPandas(lambda pdf: _search_key(pdf, cfg), schema)
+    return inp.groupBy(*KEYS).applyInPandas(candidate_search(cfg), schema)
 
 
 def recommend_price(evaluated: DataFrame) -> DataFrame:

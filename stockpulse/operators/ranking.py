@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,13 @@ def top_n_per_group(df: DataFrame, keys, order, n: int,
 
 def global_rank(df: DataFrame, order, rank_col: str = "rank") -> DataFrame:
     """Number every row 1..N in the total order ``order`` (must be total)."""
-    ordered = reliable_checkpoint(df.orderBy(*order))
+    # The range partitioner samples its input before sorting; keep the input
+    # cached so sampling, sorting and the checkpoint share one computation.
+    base = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ordered = reliable_checkpoint(base.orderBy(*order))
+    finally:
+        base.unpersist()
     tagged = (ordered.withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id()))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

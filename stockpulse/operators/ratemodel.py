@@ -146,38 +146,47 @@ def forward(x: np.ndarray, ws) -> np.ndarray:
 
 def train_dense_network(feats: DataFrame, n_in: int, hidden: int = 16, epochs: int = 40,
                         lr: float = 0.01, seed: int = 7) -> list:
-    """Full-batch Adam on mean squared error; one distributed gradient pass per epoch."""
+    """Full-batch Adam on mean squared error; one distributed gradient pass per epoch.
+
+    The gradient function shipped to the executors is self-contained (numpy
+    only); each partition returns one gradient sum, the size of the weights.
+    """
     spark = feats.sparkSession
     data = feats.select(vector_to_array("features").alias("x"),
                         F.col("click_rate").alias("y")).persist()
-    ws = _init_weights(n_in, hidden, seed)
-    v = _flat(ws)
+    v = _flat(_init_weights(n_in, hidden, seed))
     m1 = np.zeros_like(v)
     m2 = np.zeros_like(v)
     for epoch in range(1, epochs + 1):
         bc = spark.sparkContext.broadcast(v)
 
-        def grads(batches, bc=bc):
-            w = _unflat(bc.value, n_in, hidden)
-            total = np.zeros(bc.value.shape[0])
+        def grads(batches, bc=bc, n_in=n_in, hidden=hidden):
+            import json as _json
+
+            import numpy as _np
+            import pandas as _pd
+
+            flat = bc.value
+            a = n_in * hidden
+            w0 = flat[:a].reshape(n_in, hidden)
+            w1 = flat[a:a + hidden]
+            w2 = flat[a + hidden:a + 2 * hidden].reshape(hidden, 1)
+            w3 = flat[a + 2 * hidden:]
+            total = _np.zeros(flat.shape[0])
             count = 0
             for pdf in batches:
                 if pdf.empty:
                     continue
-                x = np.stack(pdf["x"].to_numpy())
+                x = _np.stack(pdf["x"].to_numpy())
                 y = pdf["y"].to_numpy()
-                z = x @ w[0] + w[1]
-                h = np.maximum(z, 0.0)
-                out = (h @ w[2] + w[3]).ravel()
-                d = 2.0 * (out - y)
-                g3 = d.sum(keepdims=True)
-                g2 = h.T @ d[:, None]
-                dh = (d[:, None] @ w[2].T) * (z > 0)
-                g1 = dh.sum(axis=0)
-                g0 = x.T @ dh
-                total += _flat([g0, g1, g2, g3])
+                z = x @ w0 + w1
+                h = _np.maximum(z, 0.0)
+                d = 2.0 * ((h @ w2 + w3).ravel() - y)
+                dh = (d[:, None] @ w2.T) * (z > 0)
+                total += _np.concatenate([(x.T @ dh).ravel(), dh.sum(axis=0),
+                                          (h.T @ d[:, None]).ravel(), d.sum(keepdims=True)])
                 count += len(y)
-            yield pd.DataFrame({"g": [json.dumps(total.tolist())], "n": [count]})
+            yield _pd.DataFrame({"g": [_json.dumps(total.tolist())], "n": [count]})
 
         parts = data.mapInPandas(grads, "g string, n long").collect()
         n = sum(r["n"] for r in parts)
@@ -197,14 +206,17 @@ def score(feats: DataFrame, ws, keep=("date", "content_unit", "click_rate")) ->
     rows = feats.select(*keep, vector_to_array("features").alias("x"))
     schema = rows.drop("x").schema.add("prediction", "double")
 
-    def run(batches):
-        w = [np.array(a) for a in bc.value]
+    def run(batches, bc=bc):
+        import numpy as _np
+
+        w = [_np.array(a) for a in bc.value]
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.stack(pdf["x"].to_numpy())
+            x = _np.stack(pdf["x"].to_numpy())
+            h = _np.maximum(x @ w[0] + w[1], 0.0)
             out = pdf.drop(columns=["x"])
-            out["prediction"] = forward(x, w)
+            out["prediction"] = _np.clip((h @ w[2] + w[3]).ravel(), 0.0, 1.0)
             yield out
 
     return rows.mapInPandas(run, schema)

@@ -4,16 +4,15 @@ The correlation embedding represents each sku by the top singular vectors of
 the sku-by-sku correlation matrix of daily quantity series, without ever
 forming that matrix or any sku pair: with Z the standardised series (one row
 per sku, one column per day), the correlation matrix is Z Z^T / (D - 1), so
-its leading eigenvectors are the left singular vectors of Z.  Spark's
-distributed SVD builds only the days-by-days Gramian (bounded by the calendar,
-not by the catalogue), decomposes it, and forms each sku's row of U on the
-executors.
+its leading eigenvectors are the left singular vectors of Z.  Only the
+days-by-days Gramian Z^T Z is assembled (bounded by the calendar, not by the
+catalogue); each sku's row of U is formed on the executors.
 """
 
 from __future__ import annotations
 
 from pyspark.mllib.linalg import Vectors
-from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
+from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,23 +49,45 @@ def standardised_series(daily: DataFrame) -> DataFrame:
 
 
 def correlation_embedding(daily: DataFrame, k: int = 20) -> DataFrame:
-    """(sku, component, value): the sku's entries of the top-``k`` singular vectors."""
+    """(sku, component, value, singular_value): each sku's entries of the top-``k``
+    left singular vectors of the standardised series matrix Z.
+
+    One distributed pass builds the days-by-days Gramian Z^T Z; its
+    eigenvectors V and singular values s are found on the driver (the matrix
+    is bounded by the number of days), and every sku's row u = z V / s is
+    computed per Arrow batch with V broadcast.  No sku pair is ever formed.
+    """
+    import numpy as np
+
     z = standardised_series(daily)
     spark = daily.sparkSession
-    n_rows = z.count()
-    n_cols = z.select(F.size("z")).first()[0] if n_rows else 0
-    k = max(0, min(k, n_rows, n_cols))
     schema = "sku string, component int, value double, singular_value double"
-    if k == 0:
+    first = z.select(F.size("z")).first()
+    if first is None:
         return spark.createDataFrame([], schema)
-    matrix = IndexedRowMatrix(z.select("index", "z").rdd.map(
-        lambda r: IndexedRow(r["index"], Vectors.dense(r["z"]))))
-    svd = matrix.computeSVD(k, computeU=True)
-    sv = [float(v) for v in svd.s.toArray()]
-    u = svd.U.rows.map(lambda r: (int(r.index), [float(v) for v in r.vector.toArray()])) \
-        .toDF("index long, u array<double>")
-    return (u.join(z.select("sku", "index"), "index")
-            .select("sku", F.posexplode("u").alias("component", "value"))
-            .withColumn("singular_value", F.element_at(F.array(*[F.lit(v) for v in sv]),
+    gram = RowMatrix(z.select("z").rdd.map(lambda r: Vectors.dense(r[0]))) \
+        .computeGramianMatrix().toArray()
+    evals, evecs = np.linalg.eigh(gram)
+    order = np.argsort(evals)[::-1]
+    keep = [i for i in order[:k] if evals[i] > 1e-9 * max(evals.max(), 1.0)]
+    sv = np.sqrt(evals[keep])
+    basis = spark.sparkContext.broadcast((evecs[:, keep] / sv).tolist())
+    singular = [float(v) for v in sv]
+
+    def project(batches, basis=basis):
+        import numpy as _np
+        import pandas as _pd
+
+        b = _np.array(basis.value)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            u = _np.stack(pdf["z"].to_numpy()) @ b
+            yield _pd.DataFrame({"sku": pdf["sku"].to_numpy(),
+                                 "u": [row.tolist() for row in u]})
+
+    u = z.select("sku", "z").mapInPandas(project, "sku string, u array<double>")
+    return (u.select("sku", F.posexplode("u").alias("component", "value"))
+            .withColumn("singular_value", F.element_at(F.array(*[F.lit(v) for v in singular]),
                                                        F.col("component") + 1))
             .withColumn("component", F.col("component").cast("int")))
