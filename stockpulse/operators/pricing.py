@@ -31,7 +31,6 @@ from stockpulse.functions import (
     warehouse_of,
 )
 from stockpulse.operators.ranking import global_rank, top_n
-from stockpulse.operators.stock import running_stock
 from stockpulse.session import spread_by_key
 
 KEYS = ["sku", "warehouse_code"]

@@ -8,7 +8,6 @@ import re
 import tempfile
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from stockpulse.plans import jobs

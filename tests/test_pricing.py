@@ -5,7 +5,6 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from stockpulse.plans import stock as st
 from stockpulse.sources import Tables
