@@ -420,3 +420,10 @@ SELECT CAST(g.j AS INTEGER) AS idx, g.sku, g.warehouse_code,
        'quantity' AS measure_sense, 'avg_price' AS type_sense,
        (SELECT MAX(date) FROM rows) AS last_data_seen
 FROM grid g JOIN fit f USING (sku, warehouse_code)"""
+
+MEAN_RESPONSE_CURVE_SQL = """
+SELECT CAST(idx AS INTEGER) AS idx, AVG(x_pred) AS x_mean, SUM(y_pred) AS y_sum,
+       COUNT(*) AS keys
+FROM (""" + PRICE_QUANTITY_CURVE_SQL + """) curve
+WHERE warehouse_code = 'DE'
+GROUP BY idx"""

@@ -18,6 +18,7 @@ CASES = [
     ("sku_master", st.sku_master, st.SKU_MASTER_SQL),
     ("price_sensing_input", st.price_sensing_input, st.PRICE_SENSING_INPUT_SQL),
     ("price_quantity_curve", st.price_curve_values, st.PRICE_QUANTITY_CURVE_SQL),
+    ("mean_response_curve", st.mean_response_curve, st.MEAN_RESPONSE_CURVE_SQL),
 ]
 
 
