@@ -51,15 +51,17 @@ def fit_forecast(series: DataFrame, keys, target: str = "y", date: str = "date",
     mult = mode == "multiplicative"
     key = Window.partitionBy(*keys)
     y = F.col(target).cast("double")
+    # Time is the absolute day number: the least-squares slope does not depend
+    # on the origin, and no per-key first date is needed.
     base = (spread_by_key(series.select(*keys, F.col(date).alias("ds"), y.alias("_y")), *keys)
-            .withColumn("_t0", F.min("ds").over(key))
-            .withColumn("_t", F.datediff("ds", "_t0").cast("double"))
-            .withColumn("_b", F.coalesce(F.regr_slope("_y", "_t").over(key), F.lit(0.0)))
-            .withColumn("_a", F.coalesce(F.regr_intercept("_y", "_t").over(key),
-                                         F.avg("_y").over(key)))
-            .withColumn("_tr", F.greatest(F.col("_a") + F.col("_b") * F.col("_t"), F.lit(1e-9)))
-            .withColumn("_wd", F.weekday("ds"))
-            .withColumn("_mo", F.month("ds")))
+            .withColumns({"_t": F.unix_date("ds").cast("double"),
+                          "_wd": F.weekday("ds"), "_mo": F.month("ds")}))
+    base = base.withColumns({
+        "_b": F.coalesce(F.regr_slope("_y", "_t").over(key), F.lit(0.0)),
+        "_a": F.coalesce(F.regr_intercept("_y", "_t").over(key), F.avg("_y").over(key)),
+        "_last": F.max("ds").over(key)})
+    base = base.withColumn("_tr", F.greatest(F.col("_a") + F.col("_b") * F.col("_t"),
+                                             F.lit(1e-9)))
     if weekly:
         wk = F.avg(F.try_divide(F.col("_y"), F.col("_tr")) - 1 if mult
                    else F.col("_y") - F.col("_tr")).over(Window.partitionBy(*keys, "_wd"))
@@ -71,23 +73,20 @@ def fit_forecast(series: DataFrame, keys, target: str = "y", date: str = "date",
     base = base.withColumn("_yr", F.coalesce(yr, F.lit(0.0)))
     fit = (F.col("_tr") * (1 + F.col("_wk") + F.col("_yr")) if mult
            else F.col("_tr") + F.col("_wk") + F.col("_yr"))
-    base = (base.withColumn("_res", F.col("_y") - fit)
-            .withColumn("_sd", F.coalesce(F.stddev_samp("_res").over(key), F.lit(0.0)))
-            .withColumn("_last", F.max("ds").over(key)))
+    base = base.withColumn("_res", F.col("_y") - fit).withColumns({
+        "_sd": F.coalesce(F.stddev_samp("_res").over(key), F.lit(0.0)),
+        "_wmap": F.map_from_entries(F.collect_set(F.struct("_wd", "_wk")).over(key)),
+        "_ymap": F.map_from_entries(F.collect_set(F.struct("_mo", "_yr")).over(key))})
     history = base.select(*keys, "ds", F.col("_tr").alias("trend"),
                           F.col("_wk").alias("weekly"), F.col("_yr").alias("yearly"), "_sd")
     # Future days come from each key's last row, which carries the fitted
     # parameters and the seasonal indices: no join back to a parameter table.
-    last = (base.withColumn("_wmap", F.map_from_entries(
-                F.collect_set(F.struct("_wd", "_wk")).over(key)))
-            .withColumn("_ymap", F.map_from_entries(
-                F.collect_set(F.struct("_mo", "_yr")).over(key)))
-            .where(F.col("ds") == F.col("_last")))
+    last = base.where(F.col("ds") == F.col("_last"))
     days = F.explode(F.sequence(F.date_add("_last", step_days),
                                 F.date_add("_last", step_days * periods),
                                 F.expr(f"INTERVAL {step_days} DAYS"))).alias("ds")
-    future = last.select(*keys, "_t0", "_a", "_b", "_wmap", "_ymap", "_sd", days)
-    t = F.datediff("ds", "_t0").cast("double")
+    future = last.select(*keys, "_a", "_b", "_wmap", "_ymap", "_sd", days)
+    t = F.unix_date("ds").cast("double")
     wk_c = F.coalesce(F.element_at("_wmap", F.weekday("ds")), F.lit(0.0)) if weekly else F.lit(0.0)
     future = future.select(*keys, "ds",
                            F.greatest(F.col("_a") + F.col("_b") * t, F.lit(1e-9)).alias("trend"),
@@ -98,12 +97,12 @@ def fit_forecast(series: DataFrame, keys, target: str = "y", date: str = "date",
     raw = (F.col("trend") * (1 + F.col("weekly") + F.col("yearly")) if mult
            else F.col("trend") + F.col("weekly") + F.col("yearly"))
     band = F.lit(cfg.interval_z) * F.col("_sd")
-    out = (out.withColumn("_raw", raw)
-           .withColumn("yhat", F.greatest(F.col("_raw"), F.lit(0.0)))
-           .withColumn("yhat_lower", F.col("_raw") - band)
-           .withColumn("yhat_upper", F.col("_raw") + band)
-           .withColumn("trend_lower", F.col("trend"))
-           .withColumn("trend_upper", F.col("trend")))
+    out = out.withColumn("_raw", raw).withColumns({
+        "yhat": F.greatest(F.col("_raw"), F.lit(0.0)),
+        "yhat_lower": F.col("_raw") - band,
+        "yhat_upper": F.col("_raw") + band,
+        "trend_lower": F.col("trend"),
+        "trend_upper": F.col("trend")})
     if tail:
         latest = Window.partitionBy(*keys).orderBy(F.desc("ds"))
         out = out.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") <= tail)
