@@ -107,35 +107,34 @@ def seasonal_adjustment(psi: DataFrame, period: int = 7, min_rows: int = 14) ->
     ordered = grp.orderBy("date", "region")
     rows = (rows.withColumn("_n", F.count(F.lit(1)).over(grp))
             .where(F.col("_n") >= min_rows)
-            .withColumn("_i", F.row_number().over(ordered) - 1)
-            .withColumn("_ma", F.avg("quantity").over(ordered.rowsBetween(-h, h))))
+            .withColumns({"_i": F.row_number().over(ordered) - 1,
+                          "_ma": F.avg("quantity").over(ordered.rowsBetween(-h, h))}))
     i, n = F.col("_i"), F.col("_n")
     centre = (i >= h) & (i <= n - h - 1)
-    rows = rows.withColumn("_t", F.when(centre, F.col("_ma")))
+    rows = rows.withColumns({"_t": F.when(centre, F.col("_ma")), "_j": i % period})
     head = (i >= h) & (i <= h + period - 1)
     tail = (i >= n - h - period) & (i <= n - h - 1)
-    rows = (rows
-            .withColumn("_hs", F.regr_slope(F.when(head, F.col("_t")), F.when(head, i)).over(grp))
-            .withColumn("_hi", F.regr_intercept(F.when(head, F.col("_t")), F.when(head, i)).over(grp))
-            .withColumn("_ts", F.regr_slope(F.when(tail, F.col("_t")), F.when(tail, i)).over(grp))
-            .withColumn("_ti", F.regr_intercept(F.when(tail, F.col("_t")), F.when(tail, i)).over(grp)))
+    t_head, i_head = F.when(head, F.col("_t")), F.when(head, i)
+    t_tail, i_tail = F.when(tail, F.col("_t")), F.when(tail, i)
+    rows = rows.withColumns({
+        "_hs": F.regr_slope(t_head, i_head).over(grp),
+        "_hi": F.regr_intercept(t_head, i_head).over(grp),
+        "_ts": F.regr_slope(t_tail, i_tail).over(grp),
+        "_ti": F.regr_intercept(t_tail, i_tail).over(grp)})
     trend = (F.when(i < h, F.col("_hi") + F.col("_hs") * i)
              .when(i > n - h - 1, F.col("_ti") + F.col("_ts") * i)
              .otherwise(F.col("_t")))
     rows = (rows.withColumn("trend", trend)
-            .withColumn("_j", i % period)
             .withColumn("_d", F.try_divide(F.col("quantity").cast("double"), F.col("trend"))))
     cls = Window.partitionBy(*g, "_j")
-    rows = (rows.withColumn("_s", F.avg("_d").over(cls))
-            .withColumn("_nj", F.count(F.lit(1)).over(cls)))
+    rows = rows.withColumns({"_s": F.avg("_d").over(cls), "_nj": F.count(F.lit(1)).over(cls)})
     # Mean of the class indices: every row adds s_j / n_j, so each class adds s_j once.
     rows = rows.withColumn("_sbar", F.sum(F.col("_s") / F.col("_nj")).over(grp) / F.lit(period))
     seasonal = F.try_divide(F.col("_s"), F.col("_sbar"))
     return (rows.withColumn("seasonal", seasonal)
-            .withColumn("adjusted_quantity",
-                        F.try_divide(F.col("quantity").cast("double"),
-                                     F.col("trend") * F.col("seasonal")))
-            .select(*g, "date", "region", "quantity", "trend", "seasonal", "adjusted_quantity"))
+            .select(*g, "date", "region", "quantity", "trend", "seasonal",
+                    F.try_divide(F.col("quantity").cast("double"),
+                                 F.col("trend") * F.col("seasonal")).alias("adjusted_quantity")))
 
 
 def price_elasticity(psi: DataFrame, adjusted: DataFrame, min_rows: int = 14) -> DataFrame:
