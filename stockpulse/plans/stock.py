@@ -19,6 +19,7 @@ from stockpulse.plans.sales import (
     daily_of,
     lines_of,
 )
+from stockpulse.session import reliable_checkpoint
 from stockpulse.sources import Tables
 
 CHART_SKU = "KT-00100000-BLK"
@@ -126,8 +127,13 @@ def seasonal_adjustment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def elasticity_of(t: Tables) -> DataFrame:
-    psi = psi_of(t)
-    return t.shared("_elasticity", lambda: P.price_elasticity(psi, P.seasonal_adjustment(psi)))
+    def build() -> DataFrame:
+        # The input (last year's sales of the top skus) feeds three branches;
+        # it is bounded by that selection, so it is materialised once.
+        psi = reliable_checkpoint(psi_of(t))
+        return P.price_elasticity(psi, P.seasonal_adjustment(psi))
+
+    return t.shared("_elasticity", build)
 
 
 def price_elasticity_values(spark: SparkSession, base: str) -> DataFrame:
