@@ -9,11 +9,24 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockpulse.llm import packing
+from stockpulse.llm import packing, simhash, url_rules
 
 SEQUENCE_LENGTH = 2048
 
+#: Words in a SimHash shingle, and the bits in which near-duplicates may differ.
+SIMHASH_WORDS, SIMHASH_BITS = 4, 4
+
+#: Which pages a crawl may use: host (with all hosts below it), start of the path, verdict.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -34,3 +47,15 @@ def pack(docs: DataFrame) -> DataFrame:
     pieces = packing.token_pieces(docs, tokenizer_file(), SEQUENCE_LENGTH)
     return packing.best_fit(pieces, SEQUENCE_LENGTH).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(_table(spark, sf_dir, "pages"), rules)
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(_table(spark, sf_dir, "documents"), SIMHASH_WORDS, SIMHASH_BITS)
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
