@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm import packing, simhash, url_rules
+from stockpulse.llm import contamination, line_templates, packing, simhash, url_rules
 
 SEQUENCE_LENGTH = 2048
 
@@ -59,3 +59,18 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(_table(spark, sf_dir, "documents"), SIMHASH_WORDS, SIMHASH_BITS)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def documents_without_recurring_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return line_templates.drop_recurring_lines(_table(spark, sf_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document lies in 13-word windows of benchmark items, and of which items."""
+    documents, found = contamination.overlaps(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    n_hit, items = F.coalesce("n_hit", F.lit(0)), F.coalesce("item_ids", F.array().cast("array<string>"))
+    return documents.join(found, "text_key", "left").select(
+        "doc_id", "n_words", n_hit.cast("long").alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        contamination.contaminated(n_hit, F.col("n_words")).alias("contaminated"))

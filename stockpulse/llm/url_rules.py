@@ -9,15 +9,10 @@ the stack of nested rules that the last rule opened.
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def ascii_lower(text: Column) -> Column:
-    """``text`` with A-Z in lower case and every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+from stockpulse.llm.columns import ascii_lower
 
 
 def url_part(url: Column, part: int) -> Column:
