@@ -22,7 +22,7 @@ from stockpulse.session import reliable_checkpoint
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SHINGLE = 4
 #: Bits of the first test for shingles of items.  More items let more shingles pass it, never fewer.
-FILTER_BITS = 1 << 20
+FILTER_BITS = 1 << 22
 
 
 class Overlap(NamedTuple):
@@ -37,8 +37,12 @@ def text_key(text: Column) -> Column:
     return F.md5(F.coalesce(text, F.lit("")))
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, BETWEEN_WORDS), "")
+
+
 def words(text: Column) -> Column:
-    return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS), "")
+    return _split(ascii_lower(F.coalesce(text, F.lit(""))))
 
 
 def _positions(ws: Column, length: Column) -> Column:
@@ -47,8 +51,13 @@ def _positions(ws: Column, length: Column) -> Column:
         F.array().cast("array<int>"))
 
 
-def _shingle(ws: Column, at: Column, length: Column) -> Column:
-    return F.xxhash64(F.slice(ws, at + 1, length))
+def _word_hashes(ws: Column) -> Column:
+    # In full lower case: what is equal with A-Z in lower case stays equal, the rest is told apart later.
+    return F.transform(ws, lambda w: F.xxhash64(F.lower(w)))
+
+
+def _shingle(hashes: Column, at: Column, length: int) -> Column:
+    return F.xxhash64(F.lit(length), *[F.get(hashes, at + k) for k in range(length)])
 
 
 def _windows(items: DataFrame, length: int) -> DataFrame:
@@ -59,11 +68,17 @@ def _windows(items: DataFrame, length: int) -> DataFrame:
             .groupBy("window").agg(F.collect_set("item_id").alias("item_ids")))
 
 
-def _bit_filter(hashes: DataFrame) -> Column:
-    """A constant array of 64-bit words with the bit of every hash set, at most FILTER_BITS in all."""
-    slot = F.pmod("hash", F.lit(FILTER_BITS))
-    rows = (hashes.groupBy(F.floor(slot / 64).cast("int").alias("word"))
-            .agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(hash, {FILTER_BITS}) % 64 as int)))").alias("bits")).collect())
+def _slot(value: Column) -> tuple[Column, Column]:
+    """The 64-bit word and the bit in it that stand for a hash."""
+    slot = value.bitwiseAND(F.lit(FILTER_BITS - 1))
+    return F.shiftrightunsigned(slot, 6).cast("int"), slot.bitwiseAND(F.lit(63)).cast("int")
+
+
+def _bit_filter(hashes: DataFrame, name: str) -> Column:
+    """A constant array of FILTER_BITS / 64 words in which the bit of every hash is set."""
+    word, bit = _slot(F.col(name))
+    rows = (hashes.select(word.alias("word"), bit.alias("bit")).groupBy("word")
+            .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).collect())
     bits = ["0"] * (FILTER_BITS // 64)
     for row in rows:
         bits[row.word] = str(row.bits)
@@ -71,8 +86,8 @@ def _bit_filter(hashes: DataFrame) -> Column:
 
 
 def _in_filter(bits: Column, value: Column) -> Column:
-    slot = F.pmod(value, F.lit(FILTER_BITS))
-    return F.getbit(F.get(bits, F.floor(slot / 64).cast("int")), (slot % 64).cast("int")) == 1
+    word, bit = _slot(value)
+    return F.getbit(F.get(bits, word), bit) == 1
 
 
 def overlaps(docs: DataFrame, items: DataFrame, window: int = 13) -> Overlap:
@@ -87,27 +102,35 @@ def overlaps(docs: DataFrame, items: DataFrame, window: int = 13) -> Overlap:
     of a document are searched once.
     """
     windows = reliable_checkpoint(_windows(items, window))
-    parts = reliable_checkpoint(windows.select("window", F.least(F.size("window"), F.lit(SHINGLE)).alias("length"))
-                                .withColumn("offset", F.explode(_positions(F.col("window"), F.col("length"))))
-                                .withColumn("hash", _shingle(F.col("window"), F.col("offset"), F.col("length"))))
+    length, offset, hashes = F.least(F.size("window"), F.lit(SHINGLE)), F.col("offset"), F.col("hashes")
+    parts = reliable_checkpoint(
+        windows.select("window", length.alias("length"), _word_hashes(F.col("window")).alias("hashes"),
+                       F.explode(_positions(F.col("window"), length)).alias("offset"))
+        .select("window", "length", "offset", F.get(hashes, offset).alias("first"), F.coalesce(*[
+            F.when(F.col("length") == n, _shingle(hashes, offset, n)) for n in range(1, SHINGLE + 1)]).alias("hash")))
     lengths = sorted(r[0] for r in parts.select("length").distinct().collect())  # at most SHINGLE numbers
-    bits = _bit_filter(parts)
+    firsts, bits = _bit_filter(parts, "first"), _bit_filter(parts, "hash")
+    none = F.array().cast("array<struct<at:int,hash:bigint>>")
+
+    def shingles(hashes: Column, length: int) -> Column:
+        at = F.filter(_positions(hashes, F.lit(length)), lambda at: _in_filter(firsts, F.get(hashes, at))
+                      & _in_filter(bits, _shingle(hashes, at, length)))
+        return F.transform(at, lambda at: F.struct(at.alias("at"), _shingle(hashes, at, length).alias("hash")))
 
-    def occurrences(ws: Column, length: Column) -> Column:
+    def surrounded(found: Column) -> Column:
+        """The words around each shingle; only texts that have one are split with their own letters."""
         back = F.lit(window)
-        at = F.filter(_positions(ws, length), lambda at: _in_filter(bits, _shingle(ws, at, length)))
-        return F.transform(at, lambda at: F.struct(
-            at.alias("at"), _shingle(ws, at, length).alias("hash"), F.greatest(at - back, F.lit(0)).alias("from"),
-            F.slice(ws, F.greatest(at - back, F.lit(0)) + 1, 2 * back).alias("near")))
-
-    def noted(ws: Column) -> Column:
-        none = F.array().cast("array<struct<at:int,hash:bigint,from:int,near:array<string>>>")
-        return F.struct(F.size(ws).cast("long").alias("n_words"),
-                        F.concat(none, *[occurrences(ws, F.lit(n)) for n in lengths]).alias("notes"))
-
-    scanned = reliable_checkpoint(docs.select("doc_id", text_key(F.col("text")).alias("text_key"),
-                                              using(words(F.col("text")), noted).alias("scan")))
-    notes = (scanned.where("size(scan.notes) > 0").groupBy("text_key").agg(F.first("scan").alias("scan"))
+        near = using(words(F.col("text")), lambda ws: F.transform(found["notes"], lambda note: F.struct(
+            note["at"].alias("at"), note["hash"].alias("hash"), F.greatest(note["at"] - back, F.lit(0)).alias("from"),
+            F.slice(ws, F.greatest(note["at"] - back, F.lit(0)) + 1, 2 * back).alias("near"))))
+        return F.struct(found["n_words"].alias("n_words"), F.when(F.size(found["notes"]) > 0, near).alias("notes"))
+
+    lowered = _word_hashes(_split(F.lower(F.coalesce("text", F.lit("")))))
+    scan = using(using(lowered, lambda hashes: F.struct(
+        F.size(hashes).cast("long").alias("n_words"),
+        F.concat(none, *[shingles(hashes, n) for n in lengths]).alias("notes"))), surrounded)
+    scanned = reliable_checkpoint(docs.select("doc_id", text_key(F.col("text")).alias("text_key"), scan.alias("scan")))
+    notes = (scanned.where("scan.notes is not null").groupBy("text_key").agg(F.first("scan").alias("scan"))
              .select("text_key", "scan.n_words", F.inline("scan.notes")))
     seen = notes.groupBy("hash").agg(F.count("*").alias("n"))
     rarest = (parts.join(seen, "hash", "left").groupBy("window")
