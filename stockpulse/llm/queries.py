@@ -8,16 +8,35 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.llm import contamination, line_templates, packing, simhash, url_rules
+from stockpulse.llm import (
+    contamination,
+    html_text,
+    labelled,
+    lattice,
+    line_templates,
+    packing,
+    quality,
+    simhash,
+    toxicity,
+    url_rules,
+)
 
 SEQUENCE_LENGTH = 2048
 
 #: Words in a SimHash shingle, and the bits in which near-duplicates may differ.
 SIMHASH_WORDS, SIMHASH_BITS = 4, 4
 
+#: Cosine from which vectors are near-duplicates.
+NEAR_COSINE = 0.98
+
+#: Labelled documents that a classifier is fitted on, at most.
+LABELLED_SAMPLE = 6000
+#: Probability of good quality from which a document is kept, and of toxicity from which it is toxic.
+GOOD_FROM, TOXIC_FROM = 0.3, 0.5
+
 #: Which pages a crawl may use: host (with all hosts below it), start of the path, verdict.
 URL_RULES = [
     ("com", "/", "allow"),
@@ -74,3 +93,38 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_words", n_hit.cast("long").alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         contamination.contaminated(n_hit, F.col("n_words")).alias("contaminated"))
+
+
+def _judged(docs: DataFrame, score: Column, least: float) -> DataFrame:
+    return docs.select("doc_id", labelled.held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= least).cast("int"))
+
+
+def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """Each document's probability of good quality, learned from ``labels.quality``."""
+    model = quality.fit(*labelled.labelled_texts(docs, labels, "quality", LABELLED_SAMPLE))
+    return labelled.probability(docs, model, quality.log_odds)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score and verdict of every document."""
+    docs = _table(spark, sf_dir, "documents")
+    return _judged(docs, quality_score(docs, _table(spark, sf_dir, "labels")), GOOD_FROM)
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score and verdict of every document."""
+    docs = _table(spark, sf_dir, "documents")
+    model = toxicity.fit(*labelled.labelled_texts(docs, _table(spark, sf_dir, "labels"), "toxic", LABELLED_SAMPLE))
+    return _judged(docs, labelled.probability(docs, model, toxicity.log_odds), TOXIC_FROM)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return html_text.main_text(_table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding; the first of each group is kept."""
+    found = lattice.near_vectors(_table(spark, sf_dir, "embeddings"), NEAR_COSINE)
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
