@@ -30,9 +30,7 @@ class ForecastConfig:
     top_n_skus: int = 1000
     min_rows_per_sku: int = 100
     horizon_days: int = 180
-    keep_last_rows: int = 550
     interval_z: float = 1.2816  # 80 % two-sided normal interval
-    seasonality_mode: str = "multiplicative"
 
 
 @dataclass(frozen=True)
@@ -68,7 +66,6 @@ class RecommenderConfig:
 @dataclass(frozen=True)
 class StockoutConfig:
     history_years: int = 3
-    max_iter: int = 50
     expected_wait_years: float = 100.0
 
 

@@ -1,27 +1,34 @@
 """Demand and revenue forecasts per series, plus the views built on them.
 
-The model is a decomposable one fitted natively in Spark for every series at
-once: a least-squares linear trend (``regr_slope``/``regr_intercept`` per
-key), a weekday index and a month-of-year index, combined multiplicatively
-(default) or additively, with an 80 % band from the residual spread.  Each
-key's parameters are a handful of numbers plus 7 + 12 seasonal indices, so the
-projection of the future days is a generator over one small row per key.
+The model of a series is a least-squares line times seasonal effects of the
+weekday, the calendar month and public holidays.  An effect compares what sold
+on its days with what the line says, drawn towards none by 30 average days, so
+a rare weekday or a series that starts from nothing cannot blow it up.
+
+Series are fitted side by side in Spark, each from one pass over its days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.config import AS_OF, ForecastConfig
 from stockpulse.functions import closing_monday, db_week, money_sum, month_end, warehouse_of
 from stockpulse.operators.ranking import top_n
-from stockpulse.session import spread_by_key
 
-COMPONENTS = ["trend", "yhat", "yhat_lower", "yhat_upper", "trend_lower", "trend_upper",
-              "weekly", "yearly"]
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have this package
+
+#: Average days that draw a seasonal effect towards none.
+PRIOR_DAYS = 30
+#: Columns of a fitted measure, after its prefix.
+PARTS = ["upper", "lower", "trend", "weekly", "yearly"]
 
 
 def forecastable_series(dws: DataFrame, top: int = 1000, min_rows: int = 100) -> DataFrame:
@@ -37,112 +44,117 @@ def forecastable_series(dws: DataFrame, top: int = 1000, min_rows: int = 100) ->
     return series.withColumn("_n", n).where(F.col("_n") > min_rows).drop("_n")
 
 
-def fit_forecast(series: DataFrame, keys, target: str = "y", date: str = "date",
-                 periods: int = 180, tail: int | None = 550, step_days: int = 1,
-                 mode: str = "multiplicative", weekly: bool = True,
-                 cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
-    """Fit every series of ``series`` (one row per key and date) and project it.
+def one_us_region(sales: DataFrame) -> DataFrame:
+    """Sales with region 'USA' counted as 'US', so that both form one series."""
+    return sales.withColumn("region", F.when(F.col("region") == "USA", "US").otherwise(F.col("region")))
+
+
+def holiday_days(holidays: DataFrame) -> dict[str, np.ndarray]:
+    """Day numbers of the public holidays by region; the calendar is small and fixed."""
+    days = holidays.select("region", F.unix_date("ds").alias("day")).distinct().toPandas()
+    return {region: part["day"].to_numpy() for region, part in days.groupby("region")}
+
+
+def fit_series(day: np.ndarray, y: np.ndarray, at: np.ndarray, holidays: np.ndarray = (),
+               additive: bool = False, weekly: bool = True) -> dict[str, np.ndarray]:
+    """Fit a series (day numbers and values) and evaluate it on the days ``at``.
+
+    Returns trend, weekly, yearly, forecast and rms, the root mean square
+    error over the series' own days.  With ``additive`` effects are units to
+    add instead of shares of the trend.
+    """
+    mean, spread = y.mean(), day - day.mean()
+    slope = spread @ (y - mean) / (spread @ spread) if spread.any() else 0.0
+
+    def groups(days):
+        return ((days + 3) % 7 if weekly else None, days.astype("datetime64[D]").astype("datetime64[M]").astype(int) % 12,
+                np.isin(days, holidays).astype(int))
+
+    def line(days):
+        return np.maximum(mean + slope * (days - day.mean()), 0)
 
-    Returns, per key, the fitted history dates and ``periods`` future steps of
-    ``step_days`` days after the last date, with trend, weekly and yearly
-    components, yhat (floored at 0) and its band; only the last ``tail`` rows
-    per key are kept when ``tail`` is given.
+    def effect(of_series, of_days, size):
+        sold, expected = (np.bincount(of_series, v, size) for v in (y, line(day)))
+        if additive:
+            return ((sold - expected) / (np.bincount(of_series, minlength=size) + PRIOR_DAYS))[of_days]
+        base = expected + PRIOR_DAYS * mean
+        return np.divide(sold + PRIOR_DAYS * mean, base, out=np.ones(size), where=base != 0)[of_days] - 1
+
+    def evaluate(days):
+        parts = [np.zeros(len(days)) if own is None else effect(own, new, size)
+                 for own, new, size in zip(groups(day), groups(days), (7, 12, 2), strict=True)]
+        parts[2] = parts[2] * np.isin(days, holidays)  # only on holidays
+        total, trend = sum(parts), line(days)
+        return trend, parts, np.maximum(trend + total if additive else trend * (1 + total), 0)
+
+    trend, (by_weekday, by_month, _), forecast = evaluate(at)
+    return {"trend": trend, "weekly": by_weekday, "yearly": by_month, "forecast": forecast,
+            "rms": np.sqrt(np.mean((y - evaluate(day)[2]) ** 2))}
+
+
+def _days(dates: pd.Series) -> np.ndarray:
+    return pd.to_datetime(dates).to_numpy().astype("datetime64[D]").astype(np.int64)
+
+
+def _measured(prefix: str, name: str, fit: dict, z: float) -> dict:
+    return {name: fit["forecast"], f"{prefix}_upper": fit["forecast"] + z * fit["rms"],
+            f"{prefix}_lower": fit["forecast"] - z * fit["rms"],
+            **{f"{prefix}_{part}": fit[part] for part in PARTS[2:]}}
+
+
+def forecast_quantity_revenue(series: DataFrame, holidays: DataFrame, as_of: dt.date = AS_OF,
+                              cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
+    """Quantity and revenue per (sku, region, day): all days of the series and ``horizon_days`` from ``as_of`` on.
+
+    Upper and lower are the forecast plus and minus an 80 % normal interval of
+    the fit's error; weekly and yearly are shares of the trend.
     """
-    mult = mode == "multiplicative"
-    key = Window.partitionBy(*keys)
-    y = F.col(target).cast("double")
-    # Time is the absolute day number: the least-squares slope does not depend
-    # on the origin, and no per-key first date is needed.
-    base = (spread_by_key(series.select(*keys, F.col(date).alias("ds"), y.alias("_y")), *keys)
-            .withColumns({"_t": F.unix_date("ds").cast("double"),
-                          "_wd": F.weekday("ds"), "_mo": F.month("ds")}))
-    base = base.withColumns({
-        "_b": F.coalesce(F.regr_slope("_y", "_t").over(key), F.lit(0.0)),
-        "_a": F.coalesce(F.regr_intercept("_y", "_t").over(key), F.avg("_y").over(key)),
-        "_last": F.max("ds").over(key)})
-    base = base.withColumn("_tr", F.greatest(F.col("_a") + F.col("_b") * F.col("_t"),
-                                             F.lit(1e-9)))
-    if weekly:
-        wk = F.avg(F.try_divide(F.col("_y"), F.col("_tr")) - 1 if mult
-                   else F.col("_y") - F.col("_tr")).over(Window.partitionBy(*keys, "_wd"))
-    else:
-        wk = F.lit(0.0)
-    base = base.withColumn("_wk", F.coalesce(wk, F.lit(0.0)))
-    yr = F.avg(F.try_divide(F.col("_y"), F.col("_tr") * (1 + F.col("_wk"))) - 1 if mult
-               else F.col("_y") - F.col("_tr") - F.col("_wk")).over(Window.partitionBy(*keys, "_mo"))
-    base = base.withColumn("_yr", F.coalesce(yr, F.lit(0.0)))
-    fit = (F.col("_tr") * (1 + F.col("_wk") + F.col("_yr")) if mult
-           else F.col("_tr") + F.col("_wk") + F.col("_yr"))
-    base = base.withColumn("_res", F.col("_y") - fit).withColumns({
-        "_sd": F.coalesce(F.stddev_samp("_res").over(key), F.lit(0.0)),
-        "_wmap": F.map_from_entries(F.collect_set(F.struct("_wd", "_wk")).over(key)),
-        "_ymap": F.map_from_entries(F.collect_set(F.struct("_mo", "_yr")).over(key))})
-    history = base.select(*keys, "ds", F.col("_tr").alias("trend"),
-                          F.col("_wk").alias("weekly"), F.col("_yr").alias("yearly"), "_sd")
-    # Future days come from each key's last row, which carries the fitted
-    # parameters and the seasonal indices: no join back to a parameter table.
-    last = base.where(F.col("ds") == F.col("_last"))
-    days = F.explode(F.sequence(F.date_add("_last", step_days),
-                                F.date_add("_last", step_days * periods),
-                                F.expr(f"INTERVAL {step_days} DAYS"))).alias("ds")
-    future = last.select(*keys, "_a", "_b", "_wmap", "_ymap", "_sd", days)
-    t = F.unix_date("ds").cast("double")
-    wk_c = F.coalesce(F.element_at("_wmap", F.weekday("ds")), F.lit(0.0)) if weekly else F.lit(0.0)
-    future = future.select(*keys, "ds",
-                           F.greatest(F.col("_a") + F.col("_b") * t, F.lit(1e-9)).alias("trend"),
-                           wk_c.alias("weekly"),
-                           F.coalesce(F.element_at("_ymap", F.month("ds")), F.lit(0.0))
-                           .alias("yearly"), "_sd")
-    out = history.unionByName(future)
-    raw = (F.col("trend") * (1 + F.col("weekly") + F.col("yearly")) if mult
-           else F.col("trend") + F.col("weekly") + F.col("yearly"))
-    band = F.lit(cfg.interval_z) * F.col("_sd")
-    out = out.withColumn("_raw", raw).withColumns({
-        "yhat": F.greatest(F.col("_raw"), F.lit(0.0)),
-        "yhat_lower": F.col("_raw") - band,
-        "yhat_upper": F.col("_raw") + band,
-        "trend_lower": F.col("trend"),
-        "trend_upper": F.col("trend")})
-    if tail:
-        latest = Window.partitionBy(*keys).orderBy(F.desc("ds"))
-        out = out.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") <= tail)
-    return out.select(*keys, "ds", *COMPONENTS)
-
-
-def regional_forecast(series: DataFrame, target: str, holidays: DataFrame | None,
-                      cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
-    """Forecast per (region, sku) with warehouse, last data day and holiday name."""
-    fc = fit_forecast(series, ["region", "sku"], target, periods=cfg.horizon_days,
-                      tail=cfg.keep_last_rows, mode=cfg.seasonality_mode, cfg=cfg)
-    return _label_regional(fc, series, holidays)
-
-
-def _label_regional(fc: DataFrame, series: DataFrame, holidays: DataFrame | None) -> DataFrame:
-    last_seen = series.select(F.max("date")).scalar()
-    fc = (fc.withColumn("region", F.when(F.col("region") == "USA", F.lit("US"))
-                        .otherwise(F.col("region")))
-          .withColumn("warehouse_code", warehouse_of("region", "replace"))
-          .withColumn("last_data_seen", last_seen))
-    if holidays is not None:
-        fc = add_holidays(fc, holidays)
-    return fc
-
-
-def quantity_revenue_forecasts(series: DataFrame, holidays: DataFrame | None,
-                               cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
-    """Quantity and revenue forecasts fitted in one pass.
-
-    The two targets are stacked with a generator (``measure`` = 'quantity' or
-    'revenue') and fitted as separate series of one job, so the upstream plan
-    (sales, stock-out removal, top skus) runs once for both.
+    calendar, z = holiday_days(holidays), cfg.interval_z
+    ahead = (as_of - dt.date(1970, 1, 1)).days + np.arange(cfg.horizon_days)
+    measures = {"quantity": ("q", "y"), "revenue": ("r", "revenue")}
+
+    def fit(key, rows: pd.DataFrame) -> pd.DataFrame:
+        sku, region = key
+        rows = rows.sort_values("date")
+        day = _days(rows["date"])
+        at = np.union1d(day, ahead)
+        out = {"sku": sku, "region": region, "ds": at.astype("datetime64[D]").astype("datetime64[s]")}
+        for name, (prefix, column) in measures.items():
+            values = rows[column].fillna(0).to_numpy(float)
+            out |= _measured(prefix, name, fit_series(day, values, at, calendar.get(region, ())), z)
+        return pd.DataFrame(out)
+
+    columns = [c for name, (prefix, _) in measures.items() for c in (name, *(f"{prefix}_{p}" for p in PARTS))]
+    fitted = series.groupBy("sku", "region").applyInPandas(
+        fit, "sku string, region string, ds date, " + ", ".join(f"{c} double" for c in columns))
+    return fitted.select("sku", "region", warehouse_of("region", "replace").alias("warehouse_code"), "ds", *columns)
+
+
+def backtest(series: DataFrame, holidays: DataFrame, cut: dt.date, min_rows: int = 100) -> DataFrame:
+    """Error of the quantity forecast on each series' days from ``cut`` on, fitted on the days before.
+
+    naive_abs_error is that of the average of the fitted days on the same
+    weekday.  Series with at most ``min_rows`` fitted days or none held out
+    are left out.
     """
-    stacked = series.select("region", "sku", "date", F.explode(F.array(
-        F.struct(F.lit("quantity").alias("measure"), F.col("y").cast("double").alias("v")),
-        F.struct(F.lit("revenue").alias("measure"), F.col("revenue").alias("v")))).alias("_m"))
-    stacked = stacked.select("region", "sku", "date", "_m.measure", "_m.v")
-    fc = fit_forecast(stacked, ["region", "sku", "measure"], "v", periods=cfg.horizon_days,
-                      tail=cfg.keep_last_rows, mode=cfg.seasonality_mode, cfg=cfg)
-    return _label_regional(fc, series, holidays)
+    calendar, first = holiday_days(holidays), (cut - dt.date(1970, 1, 1)).days
+
+    def test(key, rows: pd.DataFrame) -> pd.DataFrame:
+        sku, region = key
+        rows = rows.sort_values("date")
+        day, y = _days(rows["date"]), rows["y"].to_numpy(float)
+        known = day < first
+        if known.sum() <= min_rows or known.all():
+            return pd.DataFrame()
+        forecast = fit_series(day[known], y[known], day[~known], calendar.get(region, ()))["forecast"]
+        sold, count = (np.bincount((day[known] + 3) % 7, v, 7) for v in (y[known], None))
+        same_weekday = np.where(count > 0, sold / np.maximum(count, 1), y[known].mean())[(day[~known] + 3) % 7]
+        return pd.DataFrame([(sku, region, known.sum(), (~known).sum(), int(y[~known].sum()), forecast.sum(),
+                              np.abs(forecast - y[~known]).sum(), np.abs(same_weekday - y[~known]).sum())])
+
+    return series.groupBy("sku", "region").applyInPandas(
+        test, "sku string, region string, fitted_days long, heldout_days long, quantity long, forecast double, "
+              "abs_error double, naive_abs_error double")
 
 
 def add_holidays(fc: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -161,27 +173,6 @@ def holiday_enriched_days(daily: DataFrame, holidays: DataFrame,
     return add_holidays(grid, holidays).select("sku", "region", "ds", "holiday")
 
 
-def forecast_quantity_revenue(both: DataFrame) -> DataFrame:
-    """Quantity and revenue forecasts side by side per (sku, region, day).
-
-    Regions renamed to the same code ('USA' and 'US') add up.
-    """
-    q = F.col("measure") == "quantity"
-    r = F.col("measure") == "revenue"
-
-    def pick(cond, c):
-        return F.sum(F.when(cond, F.col(c)))
-
-    return (both.groupBy("sku", "region", "warehouse_code", "ds")
-            .agg(pick(q, "yhat").alias("quantity"), pick(q, "yhat_upper").alias("q_upper"),
-                 pick(q, "yhat_lower").alias("q_lower"), pick(q, "trend").alias("q_trend"),
-                 pick(q, "weekly").alias("q_weekly"), pick(q, "yearly").alias("q_yearly"),
-                 pick(r, "yhat").alias("revenue"), pick(r, "yhat_upper").alias("r_upper"),
-                 pick(r, "yhat_lower").alias("r_lower"), pick(r, "trend").alias("r_trend"),
-                 pick(r, "weekly").alias("r_weekly"), pick(r, "yearly").alias("r_yearly"))
-            .where(F.col("quantity").isNotNull() & F.col("revenue").isNotNull()))
-
-
 def weekly_forecast_rollup(qr: DataFrame) -> DataFrame:
     """Weekly sums of forecast quantity, revenue and their bounds per sku and region."""
     return (qr.groupBy("sku", "region", "warehouse_code", db_week("ds").alias("ds"))
@@ -189,60 +180,84 @@ def weekly_forecast_rollup(qr: DataFrame) -> DataFrame:
                    ("quantity", "q_upper", "q_lower", "revenue", "r_upper", "r_lower")]))
 
 
-def forecast_window(qr: DataFrame, as_of: dt.date = AS_OF, back: int = 6, ahead: int = 5,
-                    measure: str = "quantity", **facets) -> DataFrame:
-    """Forecast components from ``back`` months before to ``ahead`` after ``as_of``,
-    summed per month for a facet selection; bounds floored at 0."""
+#: Last day of the period that a day belongs to, by frequency.
+PERIOD_END = {"D": F.col, "W": closing_monday, "M": month_end}
+
+
+def forecast_window(qr: DataFrame, hierarchy: DataFrame, as_of: dt.date = AS_OF, back: int = 6,
+                    ahead: int = 5, measure: str = "quantity", frequency: str = "M",
+                    facets: dict[str, str] | None = None) -> DataFrame:
+    """Forecast and its parts from ``back`` months before to ``ahead`` after ``as_of``.
+
+    Summed per day, week or month ('D', 'W', 'M') over the planner's choice of
+    facets: region and warehouse_code of the forecast, and any column of the
+    product hierarchy (level_1 to level_5, channel).  Bounds are floored at 0;
+    weekly and yearly are units, the seasonal shares times the trend.
+    """
     p = "q" if measure == "quantity" else "r"
     rows = qr.where((F.col("ds") >= F.add_months(F.lit(as_of), -back))
                     & (F.col("ds") <= F.add_months(F.lit(as_of), ahead)))
-    for facet, value in facets.items():
-        if value:
-            rows = rows.where(F.col(facet) == value)
-    return (rows.groupBy(month_end("ds").alias("date"))
+    chosen = {k: v for k, v in (facets or {}).items() if v}
+    for facet in chosen.keys() & {"region", "warehouse_code"}:
+        rows = rows.where(F.col(facet) == chosen.pop(facet))
+    if chosen:
+        for facet, value in chosen.items():
+            hierarchy = hierarchy.where(F.col(facet) == value)
+        rows = rows.join(hierarchy.select(F.col("im_sku").alias("sku")), "sku", "left_semi")
+    return (rows.groupBy(PERIOD_END[frequency]("ds").alias("date"))
             .agg(F.sum(measure).alias("yhat"),
                  F.greatest(F.sum(f"{p}_lower"), F.lit(0.0)).alias("yhat_lower"),
                  F.greatest(F.sum(f"{p}_upper"), F.lit(0.0)).alias("yhat_upper"),
-                 F.sum(f"{p}_trend").alias("trend"), F.sum(f"{p}_weekly").alias("weekly"),
-                 F.sum(f"{p}_yearly").alias("yearly")))
-
-
-def single_series_forecast(daily: DataFrame, sku: str, freq: str = "W",
-                           mode: str = "additive", periods: int = 26) -> DataFrame:
-    """Forecast one sku's series at frequency D or W (weekly seasonality only for D)."""
-    rows = daily.where(F.col("sku") == sku)
-    if freq == "D":
-        label, step = F.col("date"), 1
-    else:
-        label, step = closing_monday("date"), 7
-    agg = rows.groupBy(label.alias("date")).agg(F.sum("quantity").alias("y"))
-    span = agg.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    grid = span.select(F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {step} DAYS"))).alias("date"))
-    dense = (grid.join(agg, "date", "left").withColumn("y", F.coalesce("y", F.lit(0)))
-             .withColumn("sku", F.lit(sku)))
-    return fit_forecast(dense, ["sku"], "y", periods=periods, tail=None, step_days=step,
-                        mode=mode, weekly=(freq == "D"))
-
-
-def demand_trend(fc_wh: DataFrame) -> DataFrame:
-    """Slope of the forecast trend per (sku, warehouse), units per day."""
-    per_day = fc_wh.groupBy("sku", "warehouse_code", "ds").agg(F.sum("trend").alias("trend"))
-    t = F.unix_date("ds").cast("double")
-    return (per_day.groupBy("sku", "warehouse_code")
-            .agg(F.coalesce(F.regr_slope("trend", t), F.lit(0.0)).alias("trend_slope"),
-                 F.min("ds").alias("first_day"), F.max("ds").alias("last_day"))
+                 F.sum(f"{p}_trend").alias("trend"),
+                 *[F.sum(F.col(f"{p}_{part}") * F.col(f"{p}_trend")).alias(part) for part in ("weekly", "yearly")]))
+
+
+def single_series_forecast(daily: DataFrame, sku: str, frequency: str = "W",
+                           additive: bool = True, periods: int = 26, z: float = 1.2816) -> DataFrame:
+    """Forecast one sku's quantity per day, week or month, ``periods`` ahead of its last sale.
+
+    Periods without sales count as zero; only daily series have a weekday effect.
+    """
+    end = PERIOD_END[frequency]
+    sold = (daily.where(F.col("sku") == sku).groupBy("sku", end("date").alias("date"))
+            .agg(F.sum("quantity").cast("long").alias("y")))
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rule = {"D": "D", "W": "W-MON", "M": "ME"}[frequency]
+        y = rows.set_index(pd.to_datetime(rows["date"]))["y"].astype(float).sort_index().asfreq(rule, fill_value=0)
+        at = y.index.union(pd.date_range(y.index[-1], periods=periods + 1, freq=rule))
+        found = fit_series(_days(y.index), y.to_numpy(), _days(at), additive=additive, weekly=frequency == "D")
+        return pd.DataFrame({"sku": sku, "ds": at, **_measured("yhat", "yhat", found, z)})
+
+    return sold.groupBy("sku").applyInPandas(
+        fit, "sku string, ds date, yhat double, " + ", ".join(f"yhat_{p} double" for p in PARTS)).select(
+        "sku", "ds", F.col("yhat_trend").alias("trend"), "yhat", "yhat_lower", "yhat_upper",
+        F.col("yhat_weekly").alias("weekly"), F.col("yhat_yearly").alias("yearly"))
+
+
+def demand_trend(qr: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Is demand rising or falling: slope of the forecast trend from ``as_of`` on, units per day.
+
+    Each region's slope is taken on its own and a warehouse adds up those of its regions.
+    """
+    slope = F.regr_slope("q_trend", F.unix_date("ds").cast("double"))
+    per_region = (qr.where(F.col("ds") >= F.lit(as_of)).groupBy("sku", "region", "warehouse_code")
+                  .agg(F.coalesce(slope, F.lit(0.0)).alias("slope"), F.min("ds").alias("first_day"), F.max("ds").alias("last_day")))
+    return (per_region.groupBy("sku", "warehouse_code")
+            .agg(F.sum("slope").alias("trend_slope"), F.min("first_day").alias("first_day"),
+                 F.max("last_day").alias("last_day"))
             .withColumn("direction", F.when(F.col("trend_slope") > 0, F.lit("rising"))
                         .when(F.col("trend_slope") < 0, F.lit("falling"))
                         .otherwise(F.lit("flat"))))
 
 
-def sales_and_forecast(daily: DataFrame, qr: DataFrame) -> DataFrame:
-    """Monthly actuals to the last full month, then monthly forecast, per (sku, warehouse).
+def sales_and_forecast(daily: DataFrame, qr: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Monthly actuals to the last month that is over on ``as_of``, then monthly forecast, per (sku, warehouse).
 
     avg_price is net revenue per unit, forward- then backward-filled per key.
     """
     keys = ["sku", "warehouse_code"]
-    last_full = F.date_sub(F.trunc(daily.select(F.max("date")).scalar(), "month"), 1)
+    last_full = F.lit(as_of.replace(day=1) - dt.timedelta(days=1))
     actual = (daily.withColumn("warehouse_code", warehouse_of("region", "replace"))
               .where(F.col("date") <= last_full)
               .groupBy(*keys, month_end("date").alias("date"))

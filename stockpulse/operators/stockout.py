@@ -183,7 +183,7 @@ def _bind(value, body):
 
 
 def _fixpoint(cfg: StockoutConfig):
-    """The refinement loop as one ``aggregate`` over ``sequence(1, max_iter)``.
+    """The refinement loop as one ``aggregate`` over as many passes as it can take.
 
     State (p, p1, G, done): each pass sets p to the last p1 (except the
     first), counts G = days with E(L; p) > limit over the run-length
@@ -217,8 +217,7 @@ def _fixpoint(cfg: StockoutConfig):
 
     # G can only grow as p falls and takes at most one value per run length, so
     # the loop settles within (distinct run lengths + 2) passes.
-    passes = F.least(F.lit(cfg.max_iter), F.size("h") + 2)
-    return F.aggregate(F.sequence(F.lit(1), passes), init, step)
+    return F.aggregate(F.sequence(F.lit(1), F.size("h") + 2), init, step)
 
 
 def without_stockouts(daily: DataFrame, flagged: DataFrame) -> DataFrame:

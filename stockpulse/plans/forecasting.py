@@ -11,23 +11,23 @@ from stockpulse.plans.stock import without_stockouts_of
 from stockpulse.sources import Tables
 
 RESEARCH_SKU = "KT-00100000-BLK"
+PLANNER_CHOICE = {"level_1": "Kitchen", "warehouse_code": "DE"}
 
 
 def series_of(t: Tables) -> DataFrame:
+    """The series that are forecast: 'USA' sales count as region 'US'."""
     cfg = ForecastConfig()
-    return FC.forecastable_series(without_stockouts_of(t), cfg.top_n_skus, cfg.min_rows_per_sku)
+    return FC.forecastable_series(FC.one_us_region(without_stockouts_of(t)), cfg.top_n_skus, cfg.min_rows_per_sku)
 
 
 def forecastable_series(spark: SparkSession, base: str) -> DataFrame:
-    return series_of(Tables(spark, base)).select("region", "sku", "date", "y")
-
-
-def both_of(t: Tables, with_holidays: bool = False) -> DataFrame:
-    return FC.quantity_revenue_forecasts(series_of(t), t.holidays if with_holidays else None)
+    cfg = ForecastConfig()
+    return (FC.forecastable_series(without_stockouts_of(Tables(spark, base)), cfg.top_n_skus, cfg.min_rows_per_sku)
+            .select("region", "sku", "date", "y"))
 
 
 def qr_of(t: Tables) -> DataFrame:
-    return FC.forecast_quantity_revenue(both_of(t))
+    return FC.forecast_quantity_revenue(series_of(t), t.holidays, AS_OF)
 
 
 def forecast_quantity_revenue(spark: SparkSession, base: str) -> DataFrame:
@@ -39,17 +39,17 @@ def weekly_forecast_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forecast_window(spark: SparkSession, base: str) -> DataFrame:
-    return FC.forecast_window(qr_of(Tables(spark, base)), AS_OF, 6, 5, "quantity")
+    """The planner's view of one category in one warehouse, by month."""
+    t = Tables(spark, base)
+    return FC.forecast_window(qr_of(t), t.product_hierarchy, facets=PLANNER_CHOICE)
 
 
 def single_series_forecast(spark: SparkSession, base: str) -> DataFrame:
-    return FC.single_series_forecast(daily_of(Tables(spark, base)), RESEARCH_SKU, "W",
-                                     "additive", 26)
+    return FC.single_series_forecast(daily_of(Tables(spark, base)), RESEARCH_SKU)
 
 
 def demand_trend(spark: SparkSession, base: str) -> DataFrame:
-    both = both_of(Tables(spark, base))
-    return FC.demand_trend(both.where(both["measure"] == "quantity"))
+    return FC.demand_trend(qr_of(Tables(spark, base)))
 
 
 def sales_and_forecast(spark: SparkSession, base: str) -> DataFrame:

@@ -8,6 +8,8 @@ is used, so nothing written by an earlier run is ever replaced.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,16 +144,24 @@ def run_price_recommendation(spark: SparkSession, base: str,
 
 
 def run_sales_forecast(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
-    """Quantity and revenue forecasts per (region, sku) with holidays; both written."""
+    """Forecast quantity and revenue per (sku, region, day) with the day's holidays; write and return both.
+
+    Also writes the weekly sums that the dashboard reads.
+    """
     db = _db(spark, database)
     t = Tables(spark, base)
-    series = replace_table(PF.series_of(t), "forecastable_series", db)
-    both = replace_table(FC.quantity_revenue_forecasts(series, t.holidays),
-                         "stat_forecast_data", db)
-    replace_table(both.where(both["measure"] == "revenue").drop("measure"),
-                  "stat_forecast_data_revenue", db)
-    return replace_table(both.where(both["measure"] == "quantity").drop("measure"),
-                         "stat_forecast_data_quantity", db)
+    names = t.holidays.groupBy("ds", "region").agg(
+        F.array_join(F.sort_array(F.collect_set("holiday")), ", ").alias("holiday"))
+    written = replace_table(FC.add_holidays(PF.qr_of(t), names), "stat_forecast_quantity_revenue", db)
+    replace_table(FC.weekly_forecast_rollup(written), "stat_forecast_quantity_revenue_weekly", db)
+    return written
+
+
+def run_forecast_backtest(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
+    """Hold out the last 180 days of every series and write the forecast's error on them."""
+    t = Tables(spark, base)
+    errors = FC.backtest(PF.series_of(t), t.holidays, AS_OF - timedelta(days=180))
+    return replace_table(errors, "forecast_backtest", _db(spark, database))
 
 
 def run_sku_warehouse_info(spark: SparkSession, base: str,

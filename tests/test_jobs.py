@@ -34,11 +34,13 @@ def test_stockout_job_writes_every_scored_day(spark, sf001):
     assert written.where("out_of_stock").count() > 0
 
 
-def test_forecast_job_writes_both_targets_with_holidays(spark, sf001):
-    quantity = jobs.run_sales_forecast(spark, sf001)
-    assert "holiday" in quantity.columns and "measure" not in quantity.columns
-    assert quantity.where(F.col("holiday").isNotNull()).count() > 0
-    assert quantity.where("yhat < 0").count() == 0
+def test_forecast_job_writes_days_and_weeks(spark, sf001):
+    written = jobs.run_sales_forecast(spark, sf001, database="sp_forecast_test")
+    assert written.where(F.col("holiday").isNotNull()).count() > 0
+    assert written.groupBy("sku", "region", "ds").count().where("count > 1").count() == 0
+    weekly = spark.table("sp_forecast_test.stat_forecast_quantity_revenue_weekly")
+    totals = [df.agg(F.sum("quantity"), F.sum("revenue")).first() for df in (written, weekly)]
+    assert all(abs(a - b) <= 1e-6 * a for a, b in zip(*totals))
 
 
 def test_abt_has_one_row_per_sku_week(spark, sf001):

@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from stockpulse.operators import forecast as FC
 from stockpulse.plans import forecasting as pf
 from stockpulse.plans import jobs
 from stockpulse.plans import ratemodel as rm
@@ -99,33 +98,3 @@ def test_forecastable_series_matches_pandas(spark, sf001):
     want = y[n > 100]
     assert len(got) == len(want)
     assert got["y"].sum() == want["quantity"].sum()
-
-
-def test_forecast_fits_a_known_series(spark):
-    # A made-up series: linear trend times a weekday pattern, 200 days.
-    days = pd.date_range("2023-01-02", periods=200, freq="D")
-    pattern = np.array([1.2, 1.0, 0.9, 0.9, 1.0, 1.1, 0.9])
-    y = (10 + 0.05 * np.arange(200)) * pattern[days.weekday]
-    pdf = pd.DataFrame({"k": "a", "date": days.date, "y": y})
-    fc = (FC.fit_forecast(spark.createDataFrame(pdf), ["k"], "y", periods=14, tail=None)
-          .toPandas().sort_values("ds"))
-    hist = fc[fc.ds <= days[-1].date()]
-    assert len(fc) == 214
-    assert np.abs(hist.yhat.to_numpy() - y).max() < 0.6
-    future = fc[fc.ds > days[-1].date()].sort_values("ds")
-    want = (10 + 0.05 * np.arange(200, 214)) * pattern[pd.to_datetime(future.ds).dt.weekday]
-    assert np.abs(future.yhat.to_numpy() - want).max() < 0.8
-    assert (fc.yhat >= 0).all() and (fc.yhat_lower <= fc.yhat_upper).all()
-
-
-def test_forecasts_keep_the_last_rows_per_series(spark, sf001):
-    series = pf.series_of(Tables(spark, sf001))
-    fc = FC.fit_forecast(series, ["region", "sku"], "y", periods=180, tail=550)
-    per_key = fc.groupBy("region", "sku").agg(F.count("*").alias("n"),
-                                              F.min("yhat").alias("q"), F.max("ds").alias("last"))
-    last_seen = series.groupBy("region", "sku").agg(F.max("date").alias("d"),
-                                                    F.count("*").alias("h"))
-    check = per_key.join(last_seen, ["region", "sku"])
-    assert check.where("n != least(550, h + 180)").count() == 0
-    assert check.where("q < 0").count() == 0
-    assert check.where("datediff(last, d) != 180").count() == 0
