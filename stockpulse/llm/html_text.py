@@ -47,7 +47,8 @@ SMALL = 4_000_000
 #: A page in which more elements are open than this is read as if the surplus ones were not there.
 DEPTH = 500
 
-OUTSIDE = "page_key string, article boolean, outside array<struct<at:int,text:string,named:boolean,within:array<bigint>>>"
+OUTSIDE = ("page_key string, host string, url_hash long, article boolean, elements array<bigint>, "
+           "outside array<struct<at:int,text:string,within:array<bigint>>>")
 INSIDE = "page_id {page_type}, url string, page_key string, inside array<struct<at:int,text:string>>"
 
 
@@ -139,10 +140,11 @@ def parse_page(html: str | None) -> list[tuple[str, bool, bool, list[int]]]:
 def _outside(batches):
     for batch in batches:
         parsed = [parse_page(html) for html in batch["html"]]
-        yield pd.DataFrame({
-            "page_key": batch["page_key"], "article": [any(b[2] for b in blocks) for blocks in parsed],
-            "outside": [[{"at": at, "text": text, "named": named, "within": within}
-                         for at, (text, named, main, within) in enumerate(blocks) if not main] for blocks in parsed]})
+        yield batch[["page_key", "host", "url_hash"]].assign(
+            article=[any(main for _, _, main, _ in blocks) for blocks in parsed],
+            elements=[sorted({h for *_, within in blocks for h in within}) for blocks in parsed],
+            outside=[[{"at": at, "text": text, "within": within} for at, (text, named, main, within) in enumerate(blocks)
+                      if not main and not named] for blocks in parsed])
 
 
 def _inside(batches):
@@ -154,18 +156,18 @@ def _inside(batches):
 
 def left_outside(pages: DataFrame, min_pages: int) -> DataFrame:
     """(page_key, left): text outside the article that neither its site's template nor a name marks as furniture."""
-    parsed = reliable_checkpoint(
-        pages.select("page_key", "html").mapInPandas(_outside, OUTSIDE)
-        .join(pages.select("page_key", "host", "url").distinct(), "page_key"))
-    elements = parsed.select("page_key", "host", "url", F.explode(F.array_distinct(F.flatten("outside.within"))).alias("hash"))
-    template = (elements.groupBy("host", "hash").agg(F.count_distinct("url").alias("pages"))
-                .where(F.col("pages") >= min_pages).select("host", "hash"))
-    on_page = elements.join(loose(template), ["host", "hash"]).groupBy("page_key").agg(F.collect_set("hash").alias("known"))
-    unnamed = F.filter("outside", lambda b: ~b["named"])
-    own = F.filter(unnamed, lambda b: ~F.arrays_overlap(b["within"], F.coalesce("known", F.array().cast("array<bigint>"))))
+    parsed = reliable_checkpoint(pages.select("page_key", "host", F.xxhash64("url").alias("url_hash"), "html")
+                                 .mapInPandas(_outside, OUTSIDE))
+    elements = parsed.select("page_key", "host", "url_hash", F.explode("elements").alias("hash"))
+    template = (elements.groupBy("host", "hash").agg(F.count_distinct("url_hash").alias("urls"))
+                .where(F.col("urls") >= min_pages).select("host", "hash"))
+    unnamed = parsed.where("size(outside) > 0")
+    on_page = (elements.join(unnamed.select("page_key"), "page_key", "left_semi")
+               .join(loose(template), ["host", "hash"]).groupBy("page_key").agg(F.collect_set("hash").alias("known")))
+    own = F.filter("outside", lambda b: ~F.arrays_overlap(b["within"], F.coalesce("known", F.array().cast("array<bigint>"))))
     # A page without an article of which everything recurs is a copy of other pages, not a template.
-    kept = F.when(F.col("article") | (F.size(own) > 0), own).otherwise(unnamed)
-    return (parsed.join(on_page, "page_key", "left").select("page_key", F.transform(
+    kept = F.when(F.col("article") | (F.size(own) > 0), own).otherwise(F.col("outside"))
+    return (unnamed.join(on_page, "page_key", "left").select("page_key", F.transform(
         kept, lambda b: F.struct(b["at"].alias("at"), b["text"].alias("text"))).alias("left"))
         .where("size(left) > 0").dropDuplicates(["page_key"]))
 
