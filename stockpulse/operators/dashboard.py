@@ -1,8 +1,7 @@
 """The planner dashboard's questions over daily sales.
 
 The dashboard window ends one week before the latest sale day and reaches
-twelve months back.  The window end is a scalar subquery, so no table is
-broadcast or cross-joined to apply it.
+twelve months back.
 """
 
 from __future__ import annotations
@@ -23,24 +22,27 @@ def with_warehouse(daily: DataFrame) -> DataFrame:
             .where(F.col("warehouse_code").isNotNull()))
 
 
-def dashboard_window(daily: DataFrame, months: int = 12, lag_days: int = 7):
+def dashboard_window(daily: DataFrame, latest: dt.date | None = None, months: int = 12, lag_days: int = 7):
     """Rows strictly inside (E - months, E), E = latest day - ``lag_days``.
 
+    ``latest`` is the latest sale day with a mapped region; without it the
+    sales are read once more to find it.
+
     Returns the window rows and the Column holding E.
     """
     mapped = with_warehouse(daily)
-    end = F.date_sub(mapped.select(F.max("date")).scalar(), lag_days)
+    end = F.date_sub(F.lit(latest) if latest else mapped.select(F.max("date")).scalar(), lag_days)
     rows = mapped.where((F.col("date") > F.add_months(end, -months)) & (F.col("date") < end))
     return rows, end
 
 
-def growth_movers(daily: DataFrame, n: int = 8) -> DataFrame:
+def growth_movers(daily: DataFrame, n: int = 8, latest: dt.date | None = None) -> DataFrame:
     """Fastest-growing and fastest-falling (sku, warehouse) pairs.
 
     change = (last month's quantity - twelve months' quantity) / twelve months'
     quantity, ranked among keys that sold in the last month.
     """
-    rows, end = dashboard_window(daily)
+    rows, end = dashboard_window(daily, latest)
     per_key = (rows.groupBy("sku", "warehouse_code")
                .agg(F.sum(F.when(F.col("date") > F.add_months(end, -1), F.col("quantity")))
                     .cast("long").alias("m1"),
@@ -57,9 +59,9 @@ def growth_movers(daily: DataFrame, n: int = 8) -> DataFrame:
             .unionByName(losers.select(F.lit("losers").alias("side"), *cols)))
 
 
-def regional_trend(daily: DataFrame) -> DataFrame:
+def regional_trend(daily: DataFrame, latest: dt.date | None = None) -> DataFrame:
     """Monthly quantity and revenue per region over the dashboard window."""
-    rows, _ = dashboard_window(daily)
+    rows, _ = dashboard_window(daily, latest)
     return (rows.groupBy("region", month_end("date").alias("date"))
             .agg(F.sum("quantity").cast("long").alias("quantity"),
                  money_sum("revenue").alias("revenue")))
@@ -72,21 +74,21 @@ def with_category(rows: DataFrame, hierarchy: DataFrame) -> DataFrame:
     return rows.join(cats, ["sku", "channel", "region"], "inner")
 
 
-def category_trend(daily: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    rows, _ = dashboard_window(daily)
+def category_trend(daily: DataFrame, hierarchy: DataFrame, latest: dt.date | None = None) -> DataFrame:
+    rows, _ = dashboard_window(daily, latest)
     return (with_category(rows, hierarchy)
             .groupBy("level_1", month_end("date").alias("date"))
             .agg(F.sum("quantity").cast("long").alias("quantity"),
                  money_sum("revenue").alias("revenue")))
 
 
-def hierarchy_treemap(daily: DataFrame, hierarchy: DataFrame) -> DataFrame:
+def hierarchy_treemap(daily: DataFrame, hierarchy: DataFrame, latest: dt.date | None = None) -> DataFrame:
     """Revenue and quantity at every level of channel > region > level_1 > sku.
 
     One ``rollup`` computes all five levels in a single aggregation; the
     level of a node is read from ``grouping_id``.
     """
-    rows, _ = dashboard_window(daily)
+    rows, _ = dashboard_window(daily, latest)
     joined = with_category(rows, hierarchy)
     out = (joined.rollup("channel", "region", "level_1", "sku")
            .agg(money_sum("revenue").alias("revenue"),
@@ -97,9 +99,9 @@ def hierarchy_treemap(daily: DataFrame, hierarchy: DataFrame) -> DataFrame:
                       "revenue", "quantity")
 
 
-def top_earner_series(daily: DataFrame, n: int = 10) -> DataFrame:
+def top_earner_series(daily: DataFrame, n: int = 10, latest: dt.date | None = None) -> DataFrame:
     """Monthly revenue of the ``n`` (sku, warehouse) pairs earning most in the window."""
-    rows, _ = dashboard_window(daily)
+    rows, _ = dashboard_window(daily, latest)
     per_key = rows.groupBy("sku", "warehouse_code").agg(money_sum("revenue").alias("revenue"))
     top = top_n(per_key, (F.desc_nulls_last("revenue"), F.asc("sku"),
                           F.asc("warehouse_code")), n).select("sku", "warehouse_code", "rank")

@@ -2,37 +2,56 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockpulse.config import AS_OF
+from stockpulse.functions import utc_date, warehouse_of
 from stockpulse.operators import dashboard as D
 from stockpulse.operators import features as FT
-from stockpulse.plans.sales import DAILY_SALES_CTE, WAREHOUSE_MAP_SQL, daily_of
+from stockpulse.operators.sales import named_tables
+from stockpulse.plans.sales import DAILY_SALES_CTE, WAREHOUSE_MAP_SQL, daily_of, month_before
 from stockpulse.sources import Tables
 
 RESEARCH_SKU = "KT-00100000-BLK"
 
 
+def window_of(t: Tables) -> tuple[DataFrame, dt.date | None]:
+    """Daily sales that reach back over the dashboard window, and the latest sale day of a mapped region."""
+    sold = t.order_lines.where((F.col("quantity") > 0) & (F.col("type") == "Order")
+                               & warehouse_of("region", "map").isNotNull())
+    known = t.product_hierarchy.select(F.col("marketplace_sku").alias("sku"))
+    latest = (sold.join(named_tables(t.product_hierarchy), "sales_table", "left_semi").join(known, "sku", "left_semi")
+              .select(F.max(utc_date("clean_datetime"))).first()[0])
+    return daily_of(t, month_before(latest, 13) if latest else None), latest
+
+
 def growth_movers(spark: SparkSession, base: str) -> DataFrame:
-    return D.growth_movers(daily_of(Tables(spark, base)), 8)
+    daily, latest = window_of(Tables(spark, base))
+    return D.growth_movers(daily, 8, latest)
 
 
 def regional_trend(spark: SparkSession, base: str) -> DataFrame:
-    return D.regional_trend(daily_of(Tables(spark, base)))
+    return D.regional_trend(*window_of(Tables(spark, base)))
 
 
 def category_trend(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return D.category_trend(daily_of(t), t.product_hierarchy)
+    daily, latest = window_of(t)
+    return D.category_trend(daily, t.product_hierarchy, latest)
 
 
 def hierarchy_treemap(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return D.hierarchy_treemap(daily_of(t), t.product_hierarchy)
+    daily, latest = window_of(t)
+    return D.hierarchy_treemap(daily, t.product_hierarchy, latest)
 
 
 def top_earner_series(spark: SparkSession, base: str) -> DataFrame:
-    return D.top_earner_series(daily_of(Tables(spark, base)), 10)
+    daily, latest = window_of(Tables(spark, base))
+    return D.top_earner_series(daily, 10, latest)
 
 
 def facet_options(spark: SparkSession, base: str) -> DataFrame:
@@ -44,7 +63,7 @@ def resample_sales(spark: SparkSession, base: str) -> DataFrame:
 
 
 def price_volume_timeline(spark: SparkSession, base: str) -> DataFrame:
-    return D.price_volume_timeline(daily_of(Tables(spark, base)), AS_OF, 14)
+    return D.price_volume_timeline(daily_of(Tables(spark, base), month_before(AS_OF, 14)), AS_OF, 14)
 
 
 def calendar_features(spark: SparkSession, base: str) -> DataFrame:

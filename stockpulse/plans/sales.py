@@ -9,18 +9,32 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockpulse.config import AS_OF
+from stockpulse.functions import utc_midnight
 from stockpulse.operators import sales as S
 from stockpulse.sources import Tables
 
 
-def lines_of(t: Tables) -> DataFrame:
-    return t.shared("_lines", lambda: S.normalise_lines(t.order_lines, t.product_hierarchy))
+def month_before(day: dt.date, months: int) -> dt.date:
+    """The first day of the month ``months`` months before ``day``."""
+    years, month = divmod(12 * day.year + day.month - 1 - months, 12)
+    return dt.date(years, month + 1, 1)
 
 
-def daily_of(t: Tables) -> DataFrame:
-    return t.shared("_daily", lambda: S.daily_sales(lines_of(t)))
+def lines_of(t: Tables, since: dt.date | None = None) -> DataFrame:
+    """Normalised sales lines, all or from the day ``since`` on.
+
+    The day becomes a plain range of event times, by which the scan skips
+    older files and row groups; days derived from them could not do that.
+    """
+    rows = t.order_lines if since is None else t.order_lines.where(F.col("clean_datetime") >= utc_midnight(since))
+    return t.shared(f"_lines_{since}", lambda: S.normalise_lines(rows, t.product_hierarchy))
+
+
+def daily_of(t: Tables, since: dt.date | None = None) -> DataFrame:
+    return t.shared(f"_daily_{since}", lambda: S.daily_sales(lines_of(t, since)))
 
 
 def normalised_sales_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -32,20 +46,20 @@ def daily_sales(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weekly_sales(spark: SparkSession, base: str) -> DataFrame:
-    return S.weekly_sales(daily_of(Tables(spark, base)), AS_OF)
+    return S.weekly_sales(daily_of(Tables(spark, base), month_before(AS_OF, 37)), AS_OF)
 
 
 def monthly_sales(spark: SparkSession, base: str) -> DataFrame:
-    return S.monthly_sales(daily_of(Tables(spark, base)), AS_OF)
+    return S.monthly_sales(daily_of(Tables(spark, base), month_before(AS_OF, 36)), AS_OF)
 
 
 def hierarchy_sales(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return S.hierarchy_sales(t.product_hierarchy, daily_of(t), AS_OF)
+    return S.hierarchy_sales(t.product_hierarchy, daily_of(t, month_before(AS_OF, 12)), AS_OF)
 
 
 def sales_slice(spark: SparkSession, base: str) -> DataFrame:
-    return S.sales_slice(daily_of(Tables(spark, base)), region="UK", channel="mkt_a",
+    return S.sales_slice(daily_of(Tables(spark, base), dt.date(2023, 1, 1)), region="UK", channel="mkt_a",
                          date_from=dt.date(2023, 1, 1), date_to=dt.date(2023, 12, 31))
 
 
@@ -54,7 +68,7 @@ def sku_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_sales_by_warehouse(spark: SparkSession, base: str) -> DataFrame:
-    return S.monthly_by_warehouse(daily_of(Tables(spark, base)), AS_OF)
+    return S.monthly_by_warehouse(daily_of(Tables(spark, base), month_before(AS_OF, 36)), AS_OF)
 
 
 def top_skus_by_revenue(spark: SparkSession, base: str) -> DataFrame:
@@ -67,7 +81,7 @@ def sku_revenue_rank_3m(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_selling_products(spark: SparkSession, base: str) -> DataFrame:
-    return S.top_selling_products(S.monthly_sales(daily_of(Tables(spark, base)), AS_OF),
+    return S.top_selling_products(S.monthly_sales(daily_of(Tables(spark, base), month_before(AS_OF, 12)), AS_OF),
                                   AS_OF, 12, 10)
 
 

@@ -18,6 +18,7 @@ from stockpulse.plans.sales import (
     WAREHOUSE_MAP_SQL,
     daily_of,
     lines_of,
+    month_before,
 )
 from stockpulse.session import reliable_checkpoint
 from stockpulse.sources import Tables
@@ -31,7 +32,7 @@ CHART_WAREHOUSE = "US"
 
 def stock_status_of(t: Tables) -> DataFrame:
     return t.shared("_stock_status", lambda: ST.stock_status(
-        ST.warehouse_demand(lines_of(t)), t.stock_levels, t.arrivals))
+        ST.warehouse_demand(lines_of(t, ST.DEMAND_FROM)), t.stock_levels, t.arrivals))
 
 
 def running_stock(spark: SparkSession, base: str) -> DataFrame:
@@ -39,7 +40,7 @@ def running_stock(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forecast_by_warehouse(spark: SparkSession, base: str) -> DataFrame:
-    return ST.forecast_by_warehouse(ST.regional_demand(daily_of(Tables(spark, base))), 1.25)
+    return ST.forecast_by_warehouse(ST.regional_demand(daily_of(Tables(spark, base), ST.DEMAND_FROM)), 1.25)
 
 
 def weekly_running_stock(spark: SparkSession, base: str) -> DataFrame:
@@ -71,7 +72,7 @@ def overstock_loss_top50(spark: SparkSession, base: str) -> DataFrame:
 
 def product_report(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    monthly = S.monthly_sales(daily_of(t), AS_OF)
+    monthly = S.monthly_sales(daily_of(t, month_before(AS_OF, 36)), AS_OF)
     return ST.product_report(monthly, stock_status_of(t), dt.date(2023, 7, 1),
                              dt.date(2025, 1, 1))
 
@@ -80,7 +81,7 @@ def product_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stockout_scores_of(t: Tables) -> DataFrame:
-    return t.shared("_stockouts", lambda: SO.stockout_scores(lines_of(t), AS_OF))
+    return t.shared("_stockouts", lambda: SO.stockout_scores(lines_of(t, month_before(AS_OF, 36)), AS_OF))
 
 
 def stockout_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -89,7 +90,7 @@ def stockout_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def without_stockouts_of(t: Tables) -> DataFrame:
     return t.shared("_dws", lambda: SO.without_stockouts(
-        daily_of(t), SO.out_of_stock_sale_days(lines_of(t), AS_OF)))
+        daily_of(t), SO.out_of_stock_sale_days(lines_of(t, month_before(AS_OF, 36)), AS_OF)))
 
 
 def daily_sales_without_stockouts(spark: SparkSession, base: str) -> DataFrame:
@@ -114,7 +115,7 @@ def sku_master(spark: SparkSession, base: str) -> DataFrame:
 
 
 def psi_of(t: Tables) -> DataFrame:
-    return t.shared("_psi", lambda: P.price_sensing_input(daily_of(t), t.price_reference,
+    return t.shared("_psi", lambda: P.price_sensing_input(daily_of(t, month_before(AS_OF, 12)), t.price_reference,
                                                          AS_OF, 1000))
 
 

@@ -6,12 +6,12 @@ files taken in arrival order).  Each micro-batch, in ``foreachBatch``:
 1. normalises its lines (tables named in the hierarchy, orders with quantity
    > 0, fan-out over matching hierarchy rows, non-null event time);
 2. drops line ids already stored: duplicates of a line carry the same event
-   time, so only the stored partitions of the batch's months are read;
-3. appends the new lines to the stored line table (partitioned by month);
-4. recomputes daily sales for exactly the months the batch touched, from the
-   stored lines, and overwrites only those month partitions of the daily table.
+   time, so only the stored partitions of the batch's days are read;
+3. appends the new lines to the stored line table (partitioned by day);
+4. recomputes daily sales for exactly the days the batch touched, from the
+   stored lines, and overwrites only those partitions of the daily table.
 
-Late lines (any lateness) simply touch an older month, which is recomputed.
+Late lines (any lateness) simply touch an older day, which is recomputed.
 A batch replayed after a failure is harmless: its lines are found as stored
 in step 2, and step 4 rebuilds the same days from the stored lines, so a
 restart neither loses nor double-counts lines.  The stream's checkpoint
@@ -63,24 +63,24 @@ def upsert_batch(batch: DataFrame, hierarchy: DataFrame, lines_path: str,
                  daily_path: str) -> None:
     """Apply one micro-batch of raw order lines to the stored lines and daily table."""
     spark = batch.sparkSession
-    new = (normalise_lines(batch, hierarchy)
-           .where(F.col("date").isNotNull())
-           .withColumn("month", F.trunc(utc_date("date"), "month")))
-    new = new.persist()
-    # The months a batch touches: a short list (one entry per calendar month).
-    months = [r["month"] for r in new.select("month").distinct().collect()]
-    if not months:
-        new.unpersist()
-        return
-    if _exists(spark, lines_path):
-        stored = spark.read.parquet(lines_path).where(F.col("month").isin(months))
-        new = new.join(stored.select("line_id").distinct(), "line_id", "left_anti")
-    new.write.mode("append").partitionBy("month").parquet(lines_path)
-    touched = spark.read.parquet(lines_path).where(F.col("month").isin(months)).drop("month")
-    (daily_sales(touched).withColumn("month", F.trunc("date", "month"))
+    arrived = (normalise_lines(batch, hierarchy).where(F.col("date").isNotNull())
+               .withColumn("day", utc_date("date")).persist())
+    try:
+        # The days a batch touches: at most one entry per day of the calendar.
+        days = [r["day"] for r in arrived.select("day").distinct().collect()]
+        if not days:
+            return
+        new = arrived
+        if _exists(spark, lines_path):
+            stored = spark.read.parquet(lines_path).where(F.col("day").isin(days))
+            new = arrived.join(stored.select("line_id").distinct(), "line_id", "left_anti")
+        new.repartition("day").write.mode("append").partitionBy("day").parquet(lines_path)
+    finally:
+        arrived.unpersist()
+    touched = spark.read.parquet(lines_path).where(F.col("day").isin(days)).drop("day")
+    (daily_sales(touched).withColumn("day", F.col("date")).repartition("day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(daily_path))
-    new.unpersist()
+     .partitionBy("day").parquet(daily_path))
 
 
 def run_daily_sales_stream(spark: SparkSession, source: str, hierarchy: DataFrame,

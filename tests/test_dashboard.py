@@ -1,6 +1,8 @@
 import pytest
 
 from stockpulse.plans import dashboard as dash
+from stockpulse.plans import sales as sp
+from stockpulse.plans import stock as st
 from tests.oracle import duckdb_frame, same_rows
 
 CASES = [
@@ -35,3 +37,13 @@ def test_treemap_nodes_sum_to_parents(spark, sf001):
     total = t[t.node_level == 0].revenue.iloc[0]
     assert abs(t[t.node_level == 1].revenue.sum() - total) < 1e-6 * abs(total)
     assert t[t.node_level == 4].quantity.sum() == t[t.node_level == 0].quantity.iloc[0]
+
+
+@pytest.mark.parametrize("query", [dash.regional_trend, dash.price_volume_timeline, st.stock_diagnostics,
+                                   st.price_sensing_input, sp.weekly_sales])
+def test_windows_reach_the_scan(spark, sf001, query):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.splitlines() if "order_lines" in line]
+    assert scans and all("GreaterThanOrEqual(clean_datetime," in line for line in scans)

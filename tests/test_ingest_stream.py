@@ -8,11 +8,14 @@ import re
 import tempfile
 
 import duckdb
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stockpulse.plans import jobs
 from stockpulse.plans import sales as sp
 from stockpulse.sources.reports import read_report_lines
+from stockpulse.streaming import daily_sales_stream
 from stockpulse.streaming.daily_sales_stream import run_daily_sales_stream
 from stockpulse.sources import Tables
 from tests.oracle import duckdb_frame, same_rows
@@ -115,3 +118,20 @@ def test_stream_equals_batch_across_restarts(spark, sf001):
     parts[0].coalesce(1).write.parquet(os.path.join(src, "part3"))
     final = run_daily_sales_stream(spark, os.path.join(src, "part*"), hierarchy, target)
     same_rows(final, duckdb_frame(sf001, sp.DAILY_SALES_SQL))
+
+
+def test_stream_recovers_between_storing_lines_and_daily_sales(spark, sf0001, monkeypatch):
+    root = tempfile.mkdtemp(prefix="sp-stream-")
+    src, target = os.path.join(root, "in"), os.path.join(root, "out")
+    spark.read.parquet(f"{sf0001}/order_lines.parquet").coalesce(1).write.parquet(src)
+    hierarchy = Tables(spark, sf0001).product_hierarchy
+
+    def lost(*_):
+        raise RuntimeError("lost on purpose")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(daily_sales_stream, "daily_sales", lost)
+        with pytest.raises(StreamingQueryException):
+            run_daily_sales_stream(spark, src, hierarchy, target)
+    final = run_daily_sales_stream(spark, src, hierarchy, target)
+    same_rows(final, duckdb_frame(sf0001, sp.DAILY_SALES_SQL))
