@@ -7,7 +7,6 @@ from stockpulse.functions.columns import (
     db_week,
     elasticity_band,
     elasticity_bucket,
-    finite_or_null,
     month_end,
     money_sum,
     month_start,
@@ -24,7 +23,7 @@ from stockpulse.functions.columns import (
 
 __all__ = [
     "clip", "closing_monday", "closing_sunday", "db_week", "elasticity_band",
-    "elasticity_bucket", "finite_or_null", "money_sum", "month_end", "month_start",
+    "elasticity_bucket", "money_sum", "month_end", "month_start",
     "net_price", "rebate_share", "season", "sku_label", "strip_merchant_prefix",
     "unit_price", "utc_date", "utc_midnight", "warehouse_of",
 ]

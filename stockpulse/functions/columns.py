@@ -118,12 +118,6 @@ def net_price(price, rebates, quantity) -> Column:
                                       _col(quantity).cast("double"))
 
 
-def finite_or_null(c) -> Column:
-    """NaN and +/-infinity become NULL."""
-    x = _col(c)
-    return F.when(F.isnan(x) | (F.abs(x) == F.lit(INF)), F.lit(None)).otherwise(x)
-
-
 def clip(c, lo=None, hi=None) -> Column:
     """Clip to [lo, hi]; NULL stays NULL (Spark's greatest/least skip NULLs)."""
     x = _col(c)
@@ -167,11 +161,6 @@ def elasticity_bucket(e) -> Column:
             .when(x >= 0, F.lit("positive")))
 
 
-def readable_name(name: str) -> str:
-    """'sum_sales_3_months' -> 'Sum Sales 3 Months'."""
-    return " ".join(w.capitalize() for w in name.split("_"))
-
-
 def money_sum(c) -> Column:
     """Exact sum of amounts with two decimals.
 

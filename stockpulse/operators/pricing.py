@@ -155,7 +155,7 @@ def price_elasticity(psi: DataFrame, adjusted: DataFrame, min_rows: int = 14) ->
     e = F.try_divide(F.coalesce(F.col("_beta"), F.lit(0.0)) * F.col("_mp"), F.col("_ma"))
     ok = (F.col("_min_n") >= min_rows) & (F.col("_nulls") == 0)
     return (stats.join(per_channel, KEYS).join(adj, KEYS, "left")
-            .select(*KEYS, F.when(ok, F.least(F.lit(1.0), e) - F.lit(1.1))
+            .select(*KEYS, F.when(ok & e.isNotNull(), F.least(F.lit(1.0), e) - F.lit(1.1))
                     .alias("price_elasticity")))
 
 

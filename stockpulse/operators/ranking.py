@@ -26,14 +26,6 @@ def top_n(df: DataFrame, order, n: int, rank_col: str = "rank") -> DataFrame:
                            F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def top_n_per_group(df: DataFrame, keys, order, n: int,
-                    rank_col: str = "rank") -> DataFrame:
-    """Top ``n`` rows inside each group of ``keys``."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
-            .filter(F.col(rank_col) <= n))
-
-
 def global_rank(df: DataFrame, order, rank_col: str = "rank") -> DataFrame:
     """Number every row 1..N in the total order ``order`` (must be total)."""
     # The range partitioner samples its input before sorting; keep the input

@@ -158,11 +158,6 @@ def top_skus_by_revenue(daily: DataFrame, n: int = 1000) -> DataFrame:
     return top_n(per_sku, revenue_order(), n).select("sku", "revenue", "rank")
 
 
-def keep_top_skus(df: DataFrame, top: DataFrame) -> DataFrame:
-    """Restrict facts to the skus of a top-N table (a semi-join)."""
-    return df.join(top.select("sku"), "sku", "left_semi")
-
-
 def sku_revenue_rank(daily: DataFrame, hierarchy: DataFrame, months: int = 3) -> DataFrame:
     """Every hierarchy sku ranked by revenue over the last ``months`` months of sales."""
     known = daily.join(hierarchy.select(F.col("im_sku").alias("sku")).distinct(),

@@ -18,6 +18,8 @@ distinct run lengths.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,33 +32,6 @@ INF = float("inf")
 KEYS = ["sku", "warehouse_code"]
 
 
-def densify(df: DataFrame, keys, date: str = "date", value: str = "quantity") -> DataFrame:
-    """Every day from each key's first to last date; missing days get value 0.
-
-    Keys may be NULL: the join back uses null-safe equality.
-    """
-    span = df.groupBy(*keys).agg(F.min(date).alias("_lo"), F.max(date).alias("_hi"))
-    days = span.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                       F.explode(F.sequence("_lo", "_hi")).alias("_d"))
-    cond = [F.col(f"_k{i}").eqNullSafe(F.col(k)) for i, k in enumerate(keys)]
-    cond.append(F.col("_d") == F.col(date))
-    joined = days.join(df, cond, "left")
-    return joined.select(*[F.col(f"_k{i}").alias(k) for i, k in enumerate(keys)],
-                         F.col("_d").alias(date),
-                         F.coalesce(F.col(value), F.lit(0)).cast("long").alias(value))
-
-
-def gap_runs(df: DataFrame, keys, date: str = "date", value: str = "quantity") -> DataFrame:
-    """Add ``gaps``: run length of the zero-day run a day belongs to or precedes."""
-    ordered = Window.partitionBy(*keys).orderBy(date)
-    island = F.sum(F.when(F.col(value) > 0, 1).otherwise(0)).over(
-        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = df.withColumn("_island", island)
-    run = F.sum(F.when(F.col(value) > 0, 0).otherwise(1)).over(
-        Window.partitionBy(*keys, "_island"))
-    return rows.withColumn("gaps", run.cast("int")).drop("_island")
-
-
 def _expected_years(length, p):
     """E(L; p) in years; 0 for L = 0, +inf when p^L underflows or p is 0."""
     pl = F.pow(p, length)
@@ -78,21 +53,6 @@ def daily_key_sales(lines: DataFrame, as_of: dt.date, years: int) -> DataFrame:
             .groupBy(*KEYS, "date").agg(F.sum("quantity").alias("quantity")))
 
 
-def dense_days(sales: DataFrame, keys) -> DataFrame:
-    """Each key's days from first to last sale, missing days 0, partitioned by key.
-
-    Filler rows from ``sequence`` are unioned with the sales and summed, so
-    NULL keys need no special join and the data is shuffled by key only once.
-    """
-    by_key = spread_by_key(sales, *keys)
-    span = by_key.groupBy(*keys).agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    filler = span.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("date"),
-                         F.lit(0).cast("long").alias("quantity"))
-    return (by_key.select(*keys, "date", F.col("quantity").cast("long").alias("quantity"))
-            .unionByName(filler)
-            .groupBy(*keys, "date").agg(F.sum("quantity").alias("quantity")))
-
-
 def _scored_sale_days(lines: DataFrame, as_of: dt.date, cfg: StockoutConfig) -> DataFrame:
     """Sale days per key with their run length ``gaps``, span T and the fixpoint state.
 
@@ -233,12 +193,13 @@ def without_stockouts(daily: DataFrame, flagged: DataFrame) -> DataFrame:
                     "promotional_rebates", "quantity", "revenue", "price"))
 
 
-def stockout_matrix(scores: DataFrame) -> DataFrame:
-    """Long form of the heat map: date x 'sku - warehouse' -> score.
+def stockout_matrix(scores: DataFrame, keys: list[tuple[str, str]]) -> DataFrame:
+    """Heat map of past stock-out scores: one row per date, one column per chosen (sku, warehouse).
 
-    The wide pivot (one column per key) is left to the display layer: the
-    number of keys grows with the catalogue, so a Spark-side pivot would put
-    an unbounded column list in one schema.
+    The planner chooses the ``keys``, so the number of columns does not grow
+    with the catalogue.  Dates on which none of them has a score are left out.
     """
-    return scores.select("date", F.concat_ws(" - ", "sku", "warehouse_code").alias("key"),
-                         "gap_e_log10")
+    cells = {f"{sku} - {warehouse}": (F.col("sku") == sku) & (F.col("warehouse_code") == warehouse)
+             for sku, warehouse in keys}
+    return (scores.where(functools.reduce(operator.or_, cells.values())).groupBy("date")
+            .agg(*[F.max(F.when(cell, F.col("gap_e_log10"))).alias(name) for name, cell in cells.items()]))

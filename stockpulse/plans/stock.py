@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpulse.config import AS_OF
+from stockpulse.config import AS_OF, REGION_TO_WAREHOUSE
 from stockpulse.operators import pricing as P
 from stockpulse.operators import sales as S
 from stockpulse.operators import stock as ST
@@ -98,7 +98,9 @@ def daily_sales_without_stockouts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stockout_matrix(spark: SparkSession, base: str) -> DataFrame:
-    return SO.stockout_matrix(stockout_scores_of(Tables(spark, base)))
+    """Stock-out heat map of one product in every warehouse."""
+    keys = [(CHART_SKU, warehouse) for warehouse in sorted(set(REGION_TO_WAREHOUSE.values()))]
+    return SO.stockout_matrix(stockout_scores_of(Tables(spark, base)), keys)
 
 
 # ---------------------------------------------------------------- prices

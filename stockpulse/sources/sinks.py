@@ -45,14 +45,6 @@ def replace_table(df: DataFrame, name: str, database: str | None = None,
     return spark.table(full)
 
 
-def write_parquet(df: DataFrame, path: str, partition_by=None) -> None:
-    """Write a result as Parquet files under a new folder ``path``."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def export_csv(df: DataFrame, path: str) -> None:
     """CSV export with a header line, as the planners download it."""
     df.write.mode("errorifexists").option("header", True).csv(path)

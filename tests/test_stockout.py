@@ -60,14 +60,6 @@ def loop_scores(q):
     return gaps, p, g_count, e
 
 
-def test_run_lengths_micro_table(spark):
-    q = [5, 0, 0, 3, 2, 0, 4, 0, 0, 0, 1]
-    rows = [("a", dt.date(2024, 1, 1) + dt.timedelta(days=i), v) for i, v in enumerate(q)]
-    df = spark.createDataFrame(rows, "sku string, date date, quantity long")
-    got = [r["gaps"] for r in SO.gap_runs(df, ["sku"]).orderBy("date").collect()]
-    assert got == run_lengths(q) == [2, 2, 2, 0, 1, 1, 3, 3, 3, 3, 0]
-
-
 def test_running_stock_micro_table(spark):
     rows = [("k", 1, 10.0, 0.0, 4.0), ("k", 2, 10.0, 0.0, 8.0), ("k", 3, 10.0, 5.0, 2.0),
             ("k", 4, 10.0, 0.0, 1.0), ("n", 1, None, 3.0, 1.0)]
@@ -149,3 +141,12 @@ def test_without_stockouts_removes_flagged_cells(spark, sf001):
                 .join(flagged.select("sku", "warehouse_code", "date"),
                       ["sku", "warehouse_code", "date"], "left_semi").count())
     assert removed == in_daily
+
+
+def test_matrix_has_a_column_for_each_chosen_key(spark):
+    days = [dt.date(2024, 1, k) for k in (1, 2, 3)]
+    rows = [("a", "US", days[0], 0.5), ("a", "DE", days[0], 2.0), ("a", "US", days[1], None), ("b", "US", days[2], 1.0)]
+    scores = spark.createDataFrame(rows, "sku string, warehouse_code string, date date, gap_e_log10 double")
+    found = SO.stockout_matrix(scores, [("a", "DE"), ("a", "US"), ("none", "US")])
+    assert found.columns == ["date", "a - DE", "a - US", "none - US"]
+    assert sorted(map(tuple, found.collect())) == [(days[0], 2.0, 0.5, None), (days[1], None, None, None)]
