@@ -86,6 +86,24 @@ def log_odds(text: str | None, model: ToxicityModel) -> float:
     return float(_passage_scores(word).max() + model.offset)
 
 
+def _known_subwords(words: list[bytes], texts_of: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """(known, buckets, owner, size): buckets of n-grams that enough texts hold, and each word's number of n-grams.
+
+    Goes through the words in parts, as most of their n-grams are rare and need not be kept.
+    """
+    parts, counts, size = range(0, len(words), 20_000), np.zeros(BUCKETS), np.ones(len(words))
+    for at in parts:
+        buckets, owner = subwords(b" ".join(words[at:at + 20_000]))
+        counts += np.bincount(buckets, texts_of[at + owner], BUCKETS)
+        size[at:at + 20_000] = np.bincount(owner)
+    known, kept = counts >= least, []
+    for at in parts:
+        buckets, owner = subwords(b" ".join(words[at:at + 20_000]))
+        order = np.argsort(owner[known[buckets]], kind="stable")
+        kept.append((buckets[known[buckets]][order], (at + owner[known[buckets]][order]).astype(np.int32)))
+    return known, np.concatenate([b for b, _ in kept]), np.concatenate([o for _, o in kept]), size
+
+
 def fit(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     """Train on labelled texts; a quarter of them first decides from which log-odds on a text is toxic.
 
@@ -125,17 +143,14 @@ def train(texts: list[str | None], toxic: np.ndarray, steps: int = 30, rate: flo
         share = (toxic.sum() + 1) / (len(toxic) + 2)
         return ToxicityModel(np.zeros(BUCKETS), float(np.log(share / (1 - share))))
     docs, toxic = [d for d in docs if len(d)], toxic[used]
-    buckets, owner = subwords(b" ".join(ids))
-    size = np.maximum(np.bincount(owner, minlength=len(ids)), 1)
     texts_of = np.bincount(np.concatenate([np.unique(d) for d in docs]), minlength=len(ids))
-    known = np.bincount(buckets, texts_of[owner], BUCKETS) >= least
-    order = np.flatnonzero(known[buckets])[np.argsort(owner[known[buckets]], kind="stable")]
-    buckets, owner = buckets[order], owner[order]
+    known, buckets, owner, size = _known_subwords(list(ids), texts_of, least)
     first = np.searchsorted(owner, np.arange(len(ids) + 1))
     kept = np.diff(first)
     seen = [np.bincount(np.concatenate([np.unique(d) for d, t in zip(docs, toxic, strict=True) if t == c]),
                         minlength=len(ids)) for c in (False, True)]
-    clean, bad = (np.bincount(buckets, n[owner], BUCKETS) + 1 for n in seen)
+    parts = [slice(at, at + (1 << 20)) for at in range(0, len(buckets) + 1, 1 << 20)]  # bounds the arrays made on the way
+    clean, bad = (1 + sum(np.bincount(buckets[p], n[owner[p]], BUCKETS) for p in parts) for n in seen)
     ratio = np.log(bad / bad.sum()) - np.log(clean / clean.sum())
     weight = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     vectors = rng.normal(0, 0.1, (BUCKETS, WIDTH))
@@ -148,7 +163,7 @@ def train(texts: list[str | None], toxic: np.ndarray, steps: int = 30, rate: flo
         vectors, softmax, bias = params
         if step % 5 == 1:
             push = vectors @ (softmax[:, 1] - softmax[:, 0])
-            score = np.bincount(owner, push[buckets], len(ids)) / size
+            score = sum(np.bincount(owner[p], push[buckets[p]], len(ids)) for p in parts) / size
             bags = [d[_top_passage(score[d])] for d in docs]
         flat, length = np.concatenate(bags), np.array([len(b) for b in bags])
         bag = np.repeat(np.arange(len(bags)), length)
