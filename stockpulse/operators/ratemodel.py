@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from stockpulse.config import RateModelConfig
 from stockpulse.functions import clip, utc_midnight
 from stockpulse.operators.ranking import global_rank
 
+LOG = logging.getLogger(__name__)
+
 RATE_COLUMNS = ["date", "campaign", "content_unit", "previous_week_rate", "external_lt_1",
                 "external_lt_2", "internal_lt_1", "internal_lt_2", "click_rate"]
 
@@ -118,6 +121,68 @@ def baseline_regression(rows_split: DataFrame, columns) -> DataFrame:
         F.avg(F.when(is_test, naive)).alias("mse_naive_test"))
 
 
+def default_regressors() -> dict:
+    """Regressors of the comparison by name; any estimator with a features column and this label fits."""
+    return {
+        "linear": LinearRegression(labelCol="click_rate", regParam=0.0, standardization=False),
+        "ridge": LinearRegression(labelCol="click_rate", regParam=1e-4, elasticNetParam=0.0, standardization=False),
+        "boosted_trees": GBTRegressor(labelCol="click_rate", maxIter=20, maxDepth=4, seed=7),
+    }
+
+
+def compare_regressors(rows_split: DataFrame, columns, regressors=None) -> DataFrame:
+    """Train and test error of each regressor (by name) on one split, ranked by test error.
+
+    Features are sparse: last week's rate and one indicator per category value.
+    """
+    data = _with_categories(rows_split, columns)
+    train = data.where(F.col("split") == "train")
+    feats = feature_pipeline(columns).fit(train).transform(data).persist()
+    known = feats.where(F.col("split") == "train")
+    mean = known.select(F.avg("click_rate")).first()[0]
+    is_test, reports = F.col("split") == "test", []
+    error = lambda predicted: F.pow(predicted - F.col("click_rate"), 2)
+    for name, regressor in (regressors or default_regressors()).items():
+        scored = regressor.fit(known).transform(feats).withColumn("pred", clip("prediction", 0.0, 1.0))
+        reports.append(scored.agg(
+            F.lit(name).alias("model"), F.count_if(~is_test).alias("rows_train"), F.count_if(is_test).alias("rows_test"),
+            F.avg(F.when(~is_test, error(F.col("pred")))).alias("mse_train"),
+            F.avg(F.when(is_test, error(F.col("pred")))).alias("mse_test"),
+            F.avg(F.when(is_test, error(F.col("previous_week_rate")))).alias("mse_naive_test"),
+            F.avg(F.when(is_test, error(F.lit(mean)))).alias("mse_mean_test")).first())
+    feats.unpersist()
+    ranked = sorted(reports, key=lambda r: (r.mse_test is None, r.mse_test, r.model))
+    for report in ranked:
+        LOG.info("click-rate regressor %s: mse_train %s, mse_test %s", report.model, report.mse_train, report.mse_test)
+    return rows_split.sparkSession.createDataFrame(
+        [(*r, k) for k, r in enumerate(ranked, 1)],
+        "model string, rows_train long, rows_test long, mse_train double, mse_test double, mse_naive_test double, "
+        "mse_mean_test double, rank int")
+
+
+def fit_rate_change(train: DataFrame, validation: DataFrame, columns, penalties=(1e-5, 1e-3, 1e-1)):
+    """The model that predicts how the click rate departs from last week's, on sparse indicators.
+
+    The penalty with the least error on ``validation`` is taken.
+    """
+    label = F.col("click_rate") - F.col("previous_week_rate")
+    known, held = (_with_categories(rows, columns).withColumn("change", label) for rows in (train, validation))
+    best, least = None, None
+    for penalty in penalties:
+        regressor = LinearRegression(labelCol="change", regParam=penalty, elasticNetParam=0.0, standardization=False)
+        model = Pipeline(stages=[*feature_pipeline(columns).getStages(), regressor]).fit(known)
+        error = model.transform(held).select(F.avg(F.pow(F.col("prediction") - F.col("change"), 2))).first()[0]
+        if best is None or (error is not None and error < least):
+            best, least = model, error
+    return best
+
+
+def predicted_rates(model, rows: DataFrame, columns) -> DataFrame:
+    """``rows`` with the predicted click rate, clipped to [0, 1]."""
+    return model.transform(_with_categories(rows, columns)).select(
+        *rows.columns, clip(F.col("previous_week_rate") + F.col("prediction"), 0.0, 1.0).alias("predicted"))
+
+
 # ------------------------------------------------------------ dense network
 
 

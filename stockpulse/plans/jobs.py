@@ -212,46 +212,35 @@ def run_rate_model_training(spark: SparkSession, base: str,
     """Train the click-rate model on the trailing window and report its test error.
 
     Steps: filter the training window, register the one-hot encoding, split
-    70/15/15 at random with exact part sizes, train on train (validation
-    picks the epoch count),
-    keep the model, and report test error next to the naive previous-week rate.
+    70/15/15 at random with exact part sizes, fit on train (validation picks
+    the penalty), keep the model, and report test error next to the naive
+    previous-week rate.
     """
     cfg = RateModelConfig()
     db = _db(spark, database)
     cols = list(cfg.category_columns)
     window = replace_table(PR.window_of(Tables(spark, base)), "rate_training_window", db)
     replace_table(RM.one_hot_registry(window, cols), "rate_one_hot_registry", db)
-    parts = RM.random_split_exact(window, (0.70, 0.15, 0.15), seed=42)
-    train = parts.where(F.col("split") == "train").drop("split")
-    val = parts.where(F.col("split") == "validation").drop("split")
-    test = parts.where(F.col("split") == "test").drop("split")
-    model, feats = RM.network_features(window, cols, fit_on=window)
-    n_in = RM.feature_count(feats)
-    prep = RM._with_categories
-    best, best_err = None, None
-    for epochs in (20, 60):
-        ws = RM.train_dense_network(model.transform(prep(train, cols)), n_in, epochs=epochs)
-        err = (RM.score(model.transform(prep(val, cols)), ws)
-               .select(F.avg(F.pow(F.col("prediction") - F.col("click_rate"), 2))).first()[0])
-        if best_err is None or (err is not None and err < best_err):
-            best, best_err = ws, err
-    model_dir = f"{scratch_root(spark)}/rate_model/{db}"
-    model.write().overwrite().save(f"{model_dir}/features")
-    weights = spark.createDataFrame([(i, w.ravel().tolist(), list(w.shape))
-                                     for i, w in enumerate(best)],
-                                    "layer int, weights array<double>, shape array<int>")
-    replace_table(weights, "rate_model_weights", db)
-    scored = RM.score(model.transform(prep(test, cols)), best,
-                      keep=("date", "content_unit", "click_rate", "previous_week_rate"))
-    report = scored.agg(
-        F.count(F.lit(1)).alias("rows_test"),
-        F.avg(F.pow(F.col("prediction") - F.col("click_rate"), 2)).alias("mse_test"),
-        F.avg(F.pow(F.col("previous_week_rate") - F.col("click_rate"), 2)).alias("mse_naive"))
+    parts = replace_table(RM.random_split_exact(window, (0.70, 0.15, 0.15), seed=42), "rate_training_split", db)
+    train, validation, test = (parts.where(F.col("split") == name) for name in ("train", "validation", "test"))
+    model = RM.fit_rate_change(train, validation, cols)
+    model.write().overwrite().save(f"{scratch_root(spark)}/rate_model/{db}")
+    error = lambda column: F.avg(F.pow(F.col(column) - F.col("click_rate"), 2))
+    report = RM.predicted_rates(model, test, cols).agg(
+        F.count(F.lit(1)).alias("rows_test"), error("predicted").alias("mse_test"),
+        error("previous_week_rate").alias("mse_naive"))
     rows_window = window.select(F.count(F.lit(1))).scalar()
     out = report.select(rows_window.alias("rows_window"), "rows_test", "mse_test", "mse_naive")
     return replace_table(out, "rate_model_report", db)
 
 
+def run_rate_model_comparison(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
+    """Fit interchangeable regressors of click rate on one split; write their errors, best first."""
+    rows = RM.temporal_split(PR.window_of(Tables(spark, base)), 0.3)
+    return replace_table(RM.compare_regressors(rows, list(RateModelConfig().category_columns)),
+                         "rate_model_comparison", _db(spark, database))
+
+
 # ------------------------------------------------------------------ reports
 
 

@@ -98,3 +98,12 @@ def test_forecastable_series_matches_pandas(spark, sf001):
     want = y[n > 100]
     assert len(got) == len(want)
     assert got["y"].sum() == want["quantity"].sum()
+
+
+def test_regressors_are_ranked_by_test_error(spark, sf001):
+    rows = jobs.run_rate_model_comparison(spark, sf001).orderBy("rank").collect()
+    assert {r.model for r in rows} == {"linear", "ridge", "boosted_trees"} and [r["rank"] for r in rows] == [1, 2, 3]
+    assert all(r.mse_test < r.mse_mean_test for r in rows)
+    assert [r.mse_test for r in rows] == sorted(r.mse_test for r in rows)
+    split = rm.train_test_split(spark, sf001).groupBy("split").count().collect()
+    assert {(r.rows_train, r.rows_test) for r in rows} == {tuple(dict(split)[k] for k in ("train", "test"))}
