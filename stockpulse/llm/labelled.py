@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +34,14 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int) -
 
 def probability(docs: DataFrame, model: tuple, log_odds: Callable[[str | None, tuple], float]) -> Column:
     """A column with the probability that ``model`` gives to each whole ``text``; null counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Pickled here, with its class, so that the workers need not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
 
     @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        odds = np.array([log_odds(text, shared.value) for text in texts], float)
-        return pd.Series(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = cloudpickle.loads(shared.value)
+        for texts in batches:
+            odds = np.array([log_odds(text, known) for text in texts], float)
+            yield pd.Series(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
 
     return scored(docs["text"])
