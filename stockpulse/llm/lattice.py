@@ -58,7 +58,7 @@ def cells(vectors: np.ndarray, seed: int = 1) -> np.ndarray:
         axes = np.linalg.qr(rng.normal(size=(width, 8)))[0] if width >= 8 else rng.normal(size=(width, 8))
         at = vectors @ axes * SCALE
         own = nearest_point(at)
-        near = ((at - own)[:, None] - around).__pow__(2).sum(2).argsort(1, kind="stable")[:, :PROBES]
+        near = (((at - own)[:, None] - around) ** 2).sum(2).argsort(1, kind="stable")[:, :PROBES]
         points = np.concatenate([own[:, None], own[:, None] + around[near]], 1)
         found.append((2 * points).astype(np.int64) @ mix)
     return np.stack(found, 1)
