@@ -27,13 +27,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
                    "span strike strong sub sup time tt u var wbr img".split())
 #: Elements that never hold main text.
-FURNITURE = frozenset("head title script style noscript template nav footer aside form menu dialog button select "
-                      "textarea svg canvas iframe object video audio".split())
+FURNITURE = frozenset("head title script style noscript template nav footer aside menu dialog button select textarea "
+                      "svg canvas iframe object video audio".split())
 #: Words in a class, id or role that name furniture.
 NAMED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|"
                    r"newsletter|subscribe|sidebar|side-bar|menu|nav|navbar|navigation|breadcrumbs?|footer|site-header|"
                    r"comments?|comment-list|respond|disqus|related|share|sharing|social|search|login|complementary|"
                    r"contentinfo)(?:$|[\s_-])", re.IGNORECASE)
+#: Classes that tell an element's state or topic, not what it is, such as has-sidebar and tag-search.
+STATE = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[_-]\S*", re.IGNORECASE)
+#: Names of sections that are not main text even if they are longer than it.
+BESIDE = re.compile(r"(?<!\S)(?:comments?|comments?[_-](?:area|list|section)|respond|disqus_thread|related)(?!\S)",
+                    re.IGNORECASE)
 #: An element's start tag ends open elements of these names first: (starting, ended, up to).
 CLOSED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
              "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
@@ -53,44 +58,87 @@ INSIDE = "page_id {page_type}, url string, page_key string, inside array<struct<
 
 
 class _Element:
-    __slots__ = ("name", "number", "named", "main", "content")
+    __slots__ = ("name", "outer", "said", "content", "size", "named", "main", "hash")
 
-    def __init__(self, name, number, named, main, attributes):
-        self.name, self.number, self.named, self.main = name, number, named, main
-        self.content = [name, *(f"{k}={attributes[k]}" for k in ("class", "id", "role") if attributes.get(k))]
+    def __init__(self, name, outer, attributes):
+        self.name, self.outer = name, outer
+        said = [(k, attributes[k]) for k in ("class", "id", "role") if attributes.get(k)]
+        self.said = " ".join(value for _, value in said)
+        self.content = [name, *(f"{k}={value}" for k, value in said)]
+        self.size, self.named, self.main, self.hash = 0, False, None, None
+
+    def around(self):
+        """The element and those that enclose it, without the page itself."""
+        while self.outer:
+            yield self
+            self = self.outer
 
 
 class PageParser(HTMLParser):
-    """Splits a page into blocks (text, named, main, enclosing elements) and hashes elements outside its article."""
+    """Splits a page into blocks (text, innermost element) and finds its article and its furniture."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", 0, False, False, {})]
-        self.hashes, self.blocks, self.words = [0], [], []
+        self.elements = [_Element("", None, {})]
+        self.open, self.blocks, self.words = self.elements[:], [], []
 
     def end_block(self):
         text = " ".join("".join(self.words).split())
         self.words = []
         if text:
-            inner = self.open[-1]
-            self.blocks.append((text, inner.named, inner.main, () if inner.main else [e.number for e in self.open[1:]]))
+            self.blocks.append((text, self.open[-1]))
 
     def close(self):
         super().close()
         while len(self.open) > 1:
             self.end_element()
         self.end_block()
+        self.judge()
+
+    def judge(self):
+        """Set ``named`` on elements in furniture and ``main`` (the outermost article) on elements in an article.
+
+        A name does not make furniture of what holds the page's longest
+        article, nor of what holds most of the text of its article or, on a
+        page without one, of the page.
+        """
+        page, inner = self.elements[0], self.elements[1:]
+        for element in reversed(inner):
+            if element.name not in FURNITURE:
+                element.outer.size += element.size
+        articles = [e for e in inner if e.name in ("article", "main") and not any(
+            o.name in FURNITURE or o is not e and o.name in ("article", "main") for o in e.around())]
+        holders = set(max(articles, key=lambda e: e.size).around()) if articles else set()
+        for element in inner:
+            name, outer = element.name, element.outer
+            element.named = outer.named or name in FURNITURE or element not in holders and (
+                name == "header" and not outer.main or self.is_named(element)
+                and not self.is_most(element, outer.main or (None if articles else page)))
+            if not element.named:
+                element.main = outer.main or (element if name in ("article", "main") else None)
+
+    @staticmethod
+    def is_named(element):
+        return element.name == "form" or element.name not in ("html", "body") and bool(
+            NAMED.search(element.said) and NAMED.search(STATE.sub("", element.said)))
+
+    @staticmethod
+    def is_most(element, whole):
+        return whole is not None and 2 * element.size > whole.size and not BESIDE.search(element.said)
+
+    def hash_elements(self):
+        """Hash every element outside the article: its name, its text and the elements in it."""
+        for element in reversed(self.elements[1:]):
+            if not element.main:
+                element.hash = xxhash.xxh64_intdigest("\0".join(
+                    [x if isinstance(x, str) else str(x.hash) for x in element.content
+                     if isinstance(x, str) or not x.main])) - 2**63
 
     def end_element(self):
-        """Close the innermost element; its hash covers its name, its text and the elements in it."""
-        element = self.open[-1]
-        if element.name not in INLINE:
+        """Close the innermost element."""
+        if self.open[-1].name not in INLINE:
             self.end_block()
         self.open.pop()
-        if not element.main:
-            digest = xxhash.xxh64_intdigest("\0".join(element.content)) - 2**63
-            self.hashes[element.number] = digest
-            self.open[-1].content.append(str(digest))
 
     def end_through(self, names, barrier):
         """Close the innermost open element of ``names`` and all in it, unless one of ``barrier`` is nearer."""
@@ -112,45 +160,47 @@ class PageParser(HTMLParser):
             self.end_block()
         if name in VOID or len(self.open) > DEPTH:
             return
-        known, outer = {k: v or "" for k, v in attributes}, self.open[-1]
-        said = " ".join(known.get(k, "") for k in ("class", "id", "role"))
-        named = (outer.named or name in FURNITURE or name == "header" and not outer.main
-                 or name not in ("html", "body") and bool(NAMED.search(said)))
-        main = not named and (outer.main or name in ("article", "main"))
-        self.open.append(_Element(name, len(self.hashes), named, main, known))
-        self.hashes.append(0)
+        element = _Element(name, self.open[-1], dict(attributes))
+        element.outer.content.append(element)
+        self.elements.append(element)
+        self.open.append(element)
 
     def handle_endtag(self, name):
         self.end_through({name}, {"article", "body"})
 
     def handle_data(self, data):
         self.words.append(data)
-        if not self.open[-1].main:
-            self.open[-1].content.append(data.strip())
+        text, inner = data.strip(), self.open[-1]
+        inner.content.append(text)
+        inner.size += len(text)
 
 
-def parse_page(html: str | None) -> list[tuple[str, bool, bool, list[int]]]:
-    """Blocks of text in page order: (text, lies in furniture by name, lies in the article, hashes of what encloses it)."""
+def parse_page(html: str | None) -> PageParser:
+    """The page's blocks of text in page order, with the elements that hold them."""
     parser = PageParser()
     parser.feed(html or "")
     parser.close()
-    return [(text, named, main, [parser.hashes[n] for n in within]) for text, named, main, within in parser.blocks]
+    return parser
 
 
 def _outside(batches):
     for batch in batches:
-        parsed = [parse_page(html) for html in batch["html"]]
-        yield batch[["page_key", "host", "url_hash"]].assign(
-            article=[any(main for _, _, main, _ in blocks) for blocks in parsed],
-            elements=[sorted({h for *_, within in blocks for h in within}) for blocks in parsed],
-            outside=[[{"at": at, "text": text, "within": within} for at, (text, named, main, within) in enumerate(blocks)
-                      if not main and not named] for blocks in parsed])
+        article, elements, outside = [], [], []
+        for html in batch["html"]:
+            page = parse_page(html)
+            page.hash_elements()
+            blocks = [(at, text, inner.named, [e.hash for e in inner.around() if not e.main])
+                      for at, (text, inner) in enumerate(page.blocks) if not inner.main]
+            article.append(len(blocks) < len(page.blocks))
+            elements.append(sorted({h for *_, within in blocks for h in within}))
+            outside.append([{"at": at, "text": text, "within": within} for at, text, named, within in blocks if not named])
+        yield batch[["page_key", "host", "url_hash"]].assign(article=article, elements=elements, outside=outside)
 
 
 def _inside(batches):
     for batch in batches:
         yield batch[["page_id", "url", "page_key"]].assign(inside=[
-            [{"at": at, "text": block[0]} for at, block in enumerate(parse_page(html)) if block[2]]
+            [{"at": at, "text": text} for at, (text, inner) in enumerate(parse_page(html).blocks) if inner.main]
             for html in batch["html"]])
 
 
@@ -178,7 +228,8 @@ def main_text(pages: DataFrame, min_pages: int = 3) -> DataFrame:
     Outside the page's article or main element, elements whose whole content
     occurs at ``min_pages`` or more URLs of the host are deleted, and so are
     elements whose tag, class, id or role names them as furniture; in the
-    article only the latter are.  Character references are decoded, white
+    article only the latter are.  A class, id, role or form around the article
+    or around most of the text does not count as such a name.  Character references are decoded, white
     space inside a block of text becomes one space and blocks are joined by
     one in page order.  Null, empty and text-free pages give an empty text,
     repeated rows are returned as often as they occur.

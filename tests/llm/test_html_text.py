@@ -2,7 +2,7 @@
 
 import pytest
 
-from stockpulse.llm.html_text import main_text
+from stockpulse.llm.html_text import main_text, parse_page
 
 
 def texts(spark, rows):
@@ -54,3 +54,17 @@ def test_site_template_goes_and_copied_articles_stay(spark):
 
 def test_empty_table(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    ("<div class='layout has-sidebar'><div class=sidebar>Links</div><article><p>Text</article></div>", "Text"),
+    ("<div class='search page'><div><main><p>Text</main></div><div class=ad>Buy</div></div>", "Text"),
+    ("<form action=x><nav>Menu</nav><article>Text</article></form>", "Text"),
+    ("<article class='post tag-search'>One</article><article class='post tag-share'>Second</article>", "One Second"),
+    ("<article class=search>The text</article><div class=related><article>Teaser</article></div>", "The text"),
+    ("<main><div class='login page'><p>A longer text</p><div class=share>Share</div></div></main>", "A longer text"),
+    ("<form><div class='no-sidebar menu'><p>A longer text</p><div class=menu>Menu</div></div></form>", "A longer text"),
+    ("<article>Text<section class=comments>Much longer than the text</section></article>", "Text")])
+def test_names_of_wrappers_do_not_delete_what_they_hold(html, text):
+    page = parse_page(html)
+    assert " ".join(block for block, inner in page.blocks if not inner.named) == text
