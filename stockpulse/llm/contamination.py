@@ -18,8 +18,8 @@ from stockpulse.llm.columns import ascii_lower, using
 from stockpulse.llm.components import loose
 from stockpulse.session import reliable_checkpoint
 
-#: Words are runs of digits, letters a-z and anything beyond ASCII.
-BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Words are runs of digits, letters A-Z and a-z and anything beyond ASCII.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SHINGLE = 4
 #: Bits of the first test for shingles of items.  More items let more shingles pass it, never fewer.
 FILTER_BITS = 1 << 22
@@ -53,6 +53,7 @@ def _positions(ws: Column, length: Column) -> Column:
 
 def _word_hashes(ws: Column) -> Column:
     # In full lower case: what is equal with A-Z in lower case stays equal, the rest is told apart later.
+    # Only word by word, as the lower case of a capital sigma depends on the letters around it.
     return F.transform(ws, lambda w: F.xxhash64(F.lower(w)))
 
 
@@ -125,7 +126,7 @@ def overlaps(docs: DataFrame, items: DataFrame, window: int = 13) -> Overlap:
             F.slice(ws, F.greatest(note["at"] - back, F.lit(0)) + 1, 2 * back).alias("near"))))
         return F.struct(found["n_words"].alias("n_words"), F.when(F.size(found["notes"]) > 0, near).alias("notes"))
 
-    lowered = _word_hashes(_split(F.lower(F.coalesce("text", F.lit("")))))
+    lowered = _word_hashes(_split(F.coalesce("text", F.lit(""))))
     scan = using(using(lowered, lambda hashes: F.struct(
         F.size(hashes).cast("long").alias("n_words"),
         F.concat(none, *[shingles(hashes, n) for n in lengths]).alias("notes"))), surrounded)

@@ -53,6 +53,13 @@ def test_hits_match_direct_search(spark, length):
         assert (row.n_hit if row else 0, row.item_ids if row else []) == (n_hit, names), text
 
 
+def test_greek_abbreviations_match_whatever_surrounds_them(spark):
+    text = "Η Δ.Σ. ΤΗΣ ΟΔΟΥ Σ'ΑΥΤΟ and Some more"
+    docs = spark.createDataFrame([(1, text), (2, f"Before {text}, after")], "doc_id long, text string")
+    items = spark.createDataFrame([("i", text)], "item_id string, text string")
+    assert sorted(r.n_hit for r in overlaps(docs, items).found.collect()) == [len(words(text))] * 2
+
+
 def test_share_and_empty_tables(spark):
     rows = spark.createDataFrame([(0, 0), (1, 20), (1, 21)], "hit long, words long")
     assert [r[0] for r in rows.select(contaminated(rows.hit, rows.words)).collect()] == [False, True, False]
