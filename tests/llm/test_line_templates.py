@@ -1,5 +1,7 @@
 """Recurring lines: what goes, what stays, and odd rows."""
 
+import pytest
+
 from stockpulse.llm.line_templates import drop_recurring_lines
 
 SCHEMA = "doc_id long, text string, dropped_lines string, template int, size int"
@@ -20,6 +22,17 @@ def test_passage_goes_from_all_but_the_first_document(spark):
     assert cleaned(spark, texts) == [(0, texts[0], []), (1, own[1], [0, 2]), (2, own[2], [])]
 
 
+@pytest.mark.parametrize("width", [20, 13, 6])
+def test_wrapped_passage_goes_as_a_whole(spark, width):
+    words = [f"{chr(97 + i % 26)}{chr(97 + i // 26)}word" for i in range(60)]
+    lines = [" ".join(words[i:i + width]) for i in range(0, 60, width)]
+    passage = "\n".join(lines)
+    texts = [f"First document\n{passage}", f"{passage}\nSecond document", f"Third\n{lines[1]}"]
+    found = cleaned(spark, texts)
+    assert found[0] == (0, texts[0], [])
+    assert found[1] == (1, "Second document", list(range(len(lines))))
+
+
 def test_variable_fields_and_numbers_are_generalised(spark):
     names = "anna bert cleo dora emil fred gina hans ines jane kurt lena mona".split()
     notice = [f"Posted on day {i} by the member {name} of this forum" for i, name in enumerate(names)]
