@@ -20,14 +20,19 @@ PIECE_SCHEMA = ("doc_id {doc_type}, piece int, start long, length long, ids_crc3
                 "block int, nth long")
 
 
-def byte_level_ranks(tokenizer_json: str) -> dict[bytes, int]:
-    """Ids, which are also merge ranks, by byte string of a byte-level BPE tokenizer file.
+def byte_level_ranks(tokenizer_json: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of a byte-level BPE tokenizer file: by byte string, where they are also merge ranks, and of added tokens.
 
-    Raises ValueError if the file is another kind of tokenizer or its ids do
-    not follow the order of its merges.
+    Raises ValueError if the file is another kind of tokenizer, its ids do not
+    follow the order of its merges or its added tokens depend on the text
+    around them.
     """
     spec = json.loads(tokenizer_json)
-    model, special = spec["model"], {x["content"] for x in spec["added_tokens"]}
+    # Longest first, as of two added tokens that begin at one place the longer counts.
+    added = sorted(spec["added_tokens"], key=lambda x: -len(x["content"]))
+    model, special = spec["model"], {x["content"]: x["id"] for x in added}
+    if any(x[k] for x in added for k in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens depend on the text around them")
     if model["type"] != "BPE" or (spec["pre_tokenizer"] or {}).get("type") != "ByteLevel" or spec["normalizer"]:
         raise ValueError("not a plain byte-level BPE tokenizer")
     # Byte-level vocabularies write printable bytes as themselves and the rest from code point 256 on.
@@ -39,7 +44,7 @@ def byte_level_ranks(tokenizer_json: str) -> dict[bytes, int]:
     ids = [model["vocab"][m] for m in merged]
     if sorted(ids) != ids or any(len(t) == 1 and i >= 256 for t, i in ranks.items()):
         raise ValueError("token ids do not follow the merge order")
-    return ranks
+    return ranks, special
 
 
 #: The split pattern of byte-level BPE vocabularies: English contractions, letters, digits, other signs, white space.
@@ -50,8 +55,8 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, max_length: int, end_id:
     """Cut every document's token ids into pieces of at most ``max_length``.
 
     ``docs`` has doc_id and text; a null text counts as empty.  A document is
-    its text's ids (strings of special tokens are ordinary text) and then
-    ``end_id``, so even an empty one has a piece.  A longer document gives
+    its text's ids (the string of an added token, such as <|endoftext|>, gives
+    that token's id) and then ``end_id``, so even an empty one has a piece.  A longer document gives
     full pieces, of which only the first may be shorter.  Repeated rows give
     repeated pieces.
 
@@ -63,8 +68,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, max_length: int, end_id:
     ``tokenizer_json`` is the text of a byte-level BPE tokenizer file; it is
     sent to the workers, which need no file of their own.
     """
-    ranks = byte_level_ranks(tokenizer_json)
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(byte_level_ranks(tokenizer_json))
 
     def cut(batches):
         import zlib
@@ -72,12 +76,13 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, max_length: int, end_id:
         import numpy as np
         import tiktoken
 
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        ranks, special = shared.value
+        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         block, made = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                found = encoding.encode_to_numpy(text or "", disallowed_special=())
+                found = encoding.encode_to_numpy(text or "", allowed_special="all")
                 ids = np.append(found, end_id).astype("<u4")
                 ends = range(len(ids) - (len(ids) - 1) // max_length * max_length, len(ids) + 1, max_length)
                 start = 0

@@ -12,14 +12,12 @@ from tokenizers import Tokenizer
 from stockpulse.llm import packing, queries
 
 #: Made-up texts: empty, odd white space, several scripts, the string of a special token, one long word.
-TEXTS = [None, "", " ", "It's  a\n\n test 123!", "日本語 текст é́  x y", "<|endoftext|>", "a" * 5000,
+TEXTS = [None, "", " ", "It's  a\n\n test 123!", "日本語 текст é́  x y", "<|endoftext|>", "a  <|endoftext|> \n<|endoftext|><|endoftext", "a" * 5000,
          "word " * 700, "\t\r\n \x00 \U0001f600'll we'Ve", "१२३ ½ ²", "the end"]
 
 
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_pieces_hold_the_tokenizers_ids(spark):
