@@ -13,7 +13,7 @@ from html.parser import HTMLParser
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.llm.columns import ascii_lower
@@ -47,6 +47,11 @@ CLOSED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main "
                            "menu nav ol p pre section table ul".split())
 
+#: A template is on at least one in SHARE pages of its host.
+SHARE = 5
+#: A page is a copy if less than one in COPY of its characters are its own.
+COPY = 5
+
 #: Characters outside articles that are sent to all executors; more are joined by a shuffle.
 SMALL = 4_000_000
 #: A page in which more elements are open than this is read as if the surplus ones were not there.
@@ -204,20 +209,42 @@ def _inside(batches):
             for html in batch["html"]])
 
 
+def _known(pages: DataFrame, elements: DataFrame, template: DataFrame) -> DataFrame:
+    """``pages`` with ``own``: their blocks that lie in no element of ``template`` (host, hash)."""
+    on_page = (elements.join(pages.select("page_key"), "page_key", "left_semi")
+               .join(loose(template), ["host", "hash"]).groupBy("page_key").agg(F.collect_set("hash").alias("known")))
+    own = F.filter("outside", lambda b: ~F.arrays_overlap(b["within"], F.coalesce("known", F.array().cast("array<bigint>"))))
+    return pages.join(on_page, "page_key", "left").withColumn("own", own)
+
+
+def _letters(blocks: Column) -> Column:
+    return F.aggregate(blocks, F.lit(0), lambda n, block: n + F.length(block["text"]))
+
+
 def left_outside(pages: DataFrame, min_pages: int) -> DataFrame:
     """(page_key, left): text outside the article that neither its site's template nor a name marks as furniture."""
     parsed = reliable_checkpoint(pages.select("page_key", "host", F.xxhash64("url").alias("url_hash"), "html")
                                  .mapInPandas(_outside, OUTSIDE))
     elements = parsed.select("page_key", "host", "url_hash", F.explode("elements").alias("hash"))
-    template = (elements.groupBy("host", "hash").agg(F.count_distinct("url_hash").alias("urls"))
-                .where(F.col("urls") >= min_pages).select("host", "hash"))
+    recurring = reliable_checkpoint(
+        elements.groupBy("host", "hash").agg(F.count_distinct("url_hash").alias("urls"))
+        .where(F.col("urls") >= min_pages).select("host", "hash"))
     unnamed = parsed.where("size(outside) > 0")
-    on_page = (elements.join(unnamed.select("page_key"), "page_key", "left_semi")
-               .join(loose(template), ["host", "hash"]).groupBy("page_key").agg(F.collect_set("hash").alias("known")))
-    own = F.filter("outside", lambda b: ~F.arrays_overlap(b["within"], F.coalesce("known", F.array().cast("array<bigint>"))))
+    # Without an article, pages that differ in little are one page at several URLs, known by its longest block.
+    longest = F.array_max(F.transform("outside", lambda b: F.struct(F.length(b["text"]).alias("n"), b["text"].alias("text"))))
+    copies = (_known(unnamed.where("not article"), elements, recurring)
+              .where(COPY * _letters(F.col("own")) < _letters(F.col("outside")))
+              .select("page_key", F.xxhash64(longest["text"]).alias("content")).dropDuplicates(["page_key"]))
+    content = F.coalesce("content", "url_hash")
+    told = parsed.where("size(elements) > 0").select("page_key", "host", "url_hash").join(copies, "page_key", "left")
+    hosts = told.groupBy("host").agg(F.count_distinct(content).alias("pages"))
+    template = (elements.join(loose(recurring), ["host", "hash"]).join(copies, "page_key", "left")
+                .groupBy("host", "hash").agg(F.count_distinct(content).alias("on_pages")).join(hosts, "host")
+                .where((F.col("on_pages") >= min_pages) & (SHARE * F.col("on_pages") >= F.col("pages")))
+                .select("host", "hash"))
     # A page without an article of which everything recurs is a copy of other pages, not a template.
-    kept = F.when(F.col("article") | (F.size(own) > 0), own).otherwise(F.col("outside"))
-    return (unnamed.join(on_page, "page_key", "left").select("page_key", F.transform(
+    kept = F.when(F.col("article") | (F.size("own") > 0), F.col("own")).otherwise(F.col("outside"))
+    return (_known(unnamed, elements, template).select("page_key", F.transform(
         kept, lambda b: F.struct(b["at"].alias("at"), b["text"].alias("text"))).alias("left"))
         .where("size(left) > 0").dropDuplicates(["page_key"]))
 
@@ -226,13 +253,14 @@ def main_text(pages: DataFrame, min_pages: int = 3) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
     Outside the page's article or main element, elements whose whole content
-    occurs at ``min_pages`` or more URLs of the host are deleted, and so are
-    elements whose tag, class, id or role names them as furniture; in the
-    article only the latter are.  A class, id, role or form around the article
-    or around most of the text does not count as such a name.  Character references are decoded, white
-    space inside a block of text becomes one space and blocks are joined by
-    one in page order.  Null, empty and text-free pages give an empty text,
-    repeated rows are returned as often as they occur.
+    occurs on ``min_pages`` or more pages of the host, and on a fifth of them,
+    are deleted; copies of a page at several URLs count once.  So are elements
+    whose tag, class, id or role names them as furniture; in the article only
+    the latter are.  A class, id, role or form around the article or around
+    most of the text does not count as such a name.  Character references are
+    decoded, white space inside a block of text becomes one space and blocks
+    are joined by one in page order.  Null, empty and text-free pages give an
+    empty text, repeated rows are returned as often as they occur.
     """
     page_type = pages.schema["page_id"].dataType.simpleString()
     keyed = pages.select("page_id", "url", "html", ascii_lower(url_part(F.col("url"), 1)).alias("host"),

@@ -52,6 +52,17 @@ def test_site_template_goes_and_copied_articles_stay(spark):
         "Whole page is a copy"] * 4 + ["Copied article"] * 4
 
 
+def test_copies_at_several_urls_and_quotes_stay(spark):
+    body = "<p>The first paragraph of the page</p><p>and a second one that ends it</p>"
+    copies = [(f"http://c.org/?page={i}", f"<div>{body}</div><p>Visit {i}</p>") for i in range(4)]
+    quote = "<p>A quoted paragraph</p>"
+    large = [(f"http://d.org/{i}", f"<p>Site motto</p>{quote * (i < 3)}<p>Page {i} has text of its own</p>")
+             for i in range(20)]
+    assert texts(spark, copies + large) == [
+        f"The first paragraph of the page and a second one that ends it Visit {i}" for i in range(4)] + [
+        "A quoted paragraph " * (i < 3) + f"Page {i} has text of its own" for i in range(20)]
+
+
 def test_empty_table(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 
