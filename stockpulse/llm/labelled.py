@@ -21,13 +21,15 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int) -
 
     ``labels`` has doc_id and the column ``label``, 0 or 1; null labels are left out.
     Documents are taken in the order of a hash of their id, so the sample is
-    spread over the table and the same each time.
+    spread over the table and the same each time.  A document that occurs in
+    several rows counts once for each of its labels, with its smallest text.
     """
     order = F.xxhash64("doc_id")
     chosen = (labels.where(F.col(label).isNotNull() & ~held_out(F.col("doc_id")))
               .select("doc_id", (F.col(label) == 1).alias("is_one"), order.alias("place"))
               .orderBy("place", "doc_id", "is_one").limit(limit))
-    rows = (docs.select("doc_id", "text").join(chosen, "doc_id").select("place", "is_one", "text").toPandas()
+    rows = (docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "place", "is_one")
+            .agg(F.min("text").alias("text")).select("place", "is_one", "text").toPandas()
             .sort_values(["place", "is_one", "text"], kind="stable"))
     return [x or None for x in rows["text"]], rows["is_one"].to_numpy(bool)
 

@@ -70,3 +70,10 @@ def test_odd_rows(spark):
     rows = docs.withColumn("score", labelled.probability(docs, model, toxicity.log_odds)).collect()
     assert len(rows) == len(texts) + 4 and all(0 <= r.score <= 1 for r in rows)
     assert labelled.labelled_texts(docs, labels.limit(0), "toxic", 50)[0] == []
+
+
+def test_repeated_documents_do_not_enlarge_the_sample(spark):
+    docs = spark.createDataFrame([(i % 40, f"text {i % 80}") for i in range(800)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    found, _ = labelled.labelled_texts(docs, labels, "toxic", 10)
+    assert len(found) == len(set(found)) == 10
