@@ -6,7 +6,6 @@
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 
 import pandas as pd
@@ -14,43 +13,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockpulse.llm.tokens import byte_level_ranks, text_encoder
 from stockpulse.session import reliable_checkpoint
 
 PIECE_SCHEMA = ("doc_id {doc_type}, piece int, start long, length long, ids_crc32 long, "
                 "block int, nth long")
 
 
-def byte_level_ranks(tokenizer_json: str) -> tuple[dict[bytes, int], dict[str, int]]:
-    """Ids of a byte-level BPE tokenizer file: by byte string, where they are also merge ranks, and of added tokens.
-
-    Raises ValueError if the file is another kind of tokenizer, its ids do not
-    follow the order of its merges or its added tokens depend on the text
-    around them.
-    """
-    spec = json.loads(tokenizer_json)
-    # Longest first, as of two added tokens that begin at one place the longer counts.
-    added = sorted(spec["added_tokens"], key=lambda x: -len(x["content"]))
-    model, special = spec["model"], {x["content"]: x["id"] for x in added}
-    if any(x[k] for x in added for k in ("single_word", "lstrip", "rstrip")):
-        raise ValueError("added tokens depend on the text around them")
-    if model["type"] != "BPE" or (spec["pre_tokenizer"] or {}).get("type") != "ByteLevel" or spec["normalizer"]:
-        raise ValueError("not a plain byte-level BPE tokenizer")
-    # Byte-level vocabularies write printable bytes as themselves and the rest from code point 256 on.
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    byte_of = {chr(b): b for b in plain}
-    byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
-    merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"]]
-    ids = [model["vocab"][m] for m in merged]
-    if sorted(ids) != ids or any(len(t) == 1 and i >= 256 for t, i in ranks.items()):
-        raise ValueError("token ids do not follow the merge order")
-    return ranks, special
-
-
-#: The split pattern of byte-level BPE vocabularies: English contractions, letters, digits, other signs, white space.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
 def token_pieces(docs: DataFrame, tokenizer_json: str, max_length: int, end_id: int = 0) -> DataFrame:
     """Cut every document's token ids into pieces of at most ``max_length``.
 
@@ -74,16 +43,13 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, max_length: int, end_id:
         import zlib
 
         import numpy as np
-        import tiktoken
 
-        ranks, special = shared.value
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        encode = text_encoder(*shared.value)
         block, made = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                found = encoding.encode_to_numpy(text or "", allowed_special="all")
-                ids = np.append(found, end_id).astype("<u4")
+                ids = np.append(encode(text), end_id).astype("<u4")
                 ends = range(len(ids) - (len(ids) - 1) // max_length * max_length, len(ids) + 1, max_length)
                 start = 0
                 for piece, end in enumerate(ends):
