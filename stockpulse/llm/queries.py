@@ -6,6 +6,7 @@ Every function takes the session and the folder that holds the tables.
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +21,15 @@ from stockpulse.llm import (
     packing,
     quality,
     simhash,
+    token_files,
     toxicity,
     url_rules,
 )
+from stockpulse.session import checkpoint_dir
 
 SEQUENCE_LENGTH = 2048
+#: The id that ends a document in token files.
+END_ID = 2
 
 #: Words in a SimHash shingle, and the bits in which near-duplicates may differ.
 SIMHASH_WORDS, SIMHASH_BITS = 4, 4
@@ -68,6 +73,14 @@ def pack(docs: DataFrame) -> DataFrame:
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, as read back from the files they were written to."""
+    folder = f"{checkpoint_dir(spark)}/tokens-{uuid.uuid4()}"
+    token_files.write_tokens(_table(spark, sf_dir, "documents"), folder, tokenizer_file(), END_ID)
+    return token_files.read_tokens(spark, folder).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
