@@ -25,8 +25,11 @@ TILE, USUAL_LENGTH = 8192, 32
 #: Words that are looked up at a time.
 STRIP = 256
 
-#: What one wrong letter can do to (length, letters up to m): a word of the one may be near those of the other.
-STEPS = [(0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (-1, 0), (-1, -1)]
+#: Letters are told apart by where they stand in the alphabet: up to e, up to n, and all others.
+GROUPS = ("a-e", "f-n")
+#: What one wrong letter can do to (length, letters of the first group, of the second).
+STEPS = [(0, 0, 0), (0, 1, 0), (0, -1, 0), (0, 0, 1), (0, 0, -1), (0, 1, -1), (0, -1, 1),
+         (1, 0, 0), (1, 1, 0), (1, 0, 1), (-1, 0, 0), (-1, -1, 0), (-1, 0, -1)]
 
 
 def lowered(text: str | None) -> str:
@@ -68,14 +71,18 @@ def one_error(index: np.ndarray, known: np.ndarray, asked: np.ndarray) -> np.nda
     exact = np.repeat(known[None], len(asked), axis=0)
     one = np.zeros_like(exact)
     for at, letter in enumerate(asked.T):
-        here = index[at, letter] if at < len(index) else np.uint64(0)
+        agreed = exact & index[at, letter] if at < len(index) else np.zeros_like(exact)
         if longer == 0:  # another letter
-            one = one & here | exact & ~here
+            one &= index[at, letter]
+            one |= exact ^ agreed
         elif longer == 1:  # the indexed word has a letter more, before this one
-            one = (one | exact) & index[at + 1, letter]
+            one |= exact
+            one &= index[at + 1, letter]
         else:  # the indexed word lacks this letter
-            one = one & index[at - 1, letter] | exact if at else exact.copy()
-        exact &= here
+            if at:
+                one &= index[at - 1, letter]
+            one |= exact
+        exact = agreed
     return one | exact if longer == 1 else one
 
 
@@ -111,10 +118,13 @@ def near_words(vocabulary: DataFrame, tile_size: int = TILE) -> DataFrame:
     of the other.  ``best`` is the near word with the largest n, the first in
     code-point order among equals.
 
-    Tiles hold words of one length and one number of letters up to m, which an
-    error changes by one at most, so each tile is compared with few others.
+    Tiles hold words of one length and of equal numbers of letters of each
+    group.  An error changes these by one at most, so each tile is compared
+    with few others.
     """
-    shape = F.struct(F.length("word").alias("length"), F.length(F.regexp_replace("word", "[^a-m]", "")).alias("early"))
+    kinds = ("length", "first", "second")
+    of_group = [F.length(F.regexp_replace("word", f"[^{letters}]", "")) for letters in GROUPS]
+    shape = F.struct(*[x.alias(kind) for x, kind in zip((F.length("word"), *of_group), kinds, strict=True)])
     shaped = vocabulary.select("word", "n", shape.alias("shape"))
     share = F.greatest(F.lit(1.0), F.col("shape.length") / USUAL_LENGTH) / (0.8 * tile_size)
     room = shaped.groupBy("shape").agg(F.count("*").alias("words")).select(
@@ -124,11 +134,9 @@ def near_words(vocabulary: DataFrame, tile_size: int = TILE) -> DataFrame:
         .groupBy("shape", "part").agg(F.collect_list("word").alias("words"), F.collect_list("n").alias("counts")))
     # Tiles are paired by their numbers; the pairs are dealt out evenly before each fetches its words.
     numbers = tiles.select("shape", "part")
-    step = F.explode(F.array(*[F.struct(F.lit(x).alias("length"), F.lit(y).alias("early")) for x, y in STEPS])).alias("step")
-    reached = F.struct((F.col("shape.length") + F.col("step.length")).alias("length"),
-                       (F.col("shape.early") + F.col("step.early")).alias("early"))
-    pairs = (numbers.select(F.struct("shape", "part").alias("asked_tile"), "shape", step)
-             .select("asked_tile", reached.alias("shape")).join(numbers, "shape")
+    reached = F.explode(F.array(*[F.struct(*[(F.col(f"shape.{kind}") + change).alias(kind) for kind, change in zip(
+        kinds, step, strict=True)]) for step in STEPS])).alias("shape")
+    pairs = (numbers.select(F.struct("shape", "part").alias("asked_tile"), reached).join(numbers, "shape")
              .select("asked_tile", F.struct("shape", "part").alias("tile")))
     asked = tiles.select(F.struct("shape", "part").alias("asked_tile"), F.col("words").alias("asked"))
     held = tiles.select(F.struct("shape", "part").alias("tile"), "words", "counts")
