@@ -1,5 +1,7 @@
 """Main text of pages: furniture, site templates, references and broken markup."""
 
+import random
+
 import pytest
 
 from stockpulse.llm.html_text import main_text, parse_page
@@ -63,6 +65,42 @@ def test_copies_at_several_urls_and_quotes_stay(spark):
         "A quoted paragraph " * (i < 3) + f"Page {i} has text of its own" for i in range(20)]
 
 
+def test_repeated_boxes_in_articles_go_and_copied_articles_stay(spark):
+    box = "<div><p>Get our letter</p><p>every week</p></div>"
+    page = "<article><p>Story {0} begins</p>{1}<p>A quoted line</p><div>Part {0}</div></article>"
+    rows = [(f"http://e.org/{i}", page.format(i, box)) for i in range(4)]
+    rows += [(f"http://f.org/{i}", page.format("of old", box)) for i in range(4)]  # one article at four addresses
+    rows += [(f"http://g.org/{i}", page.format(i, box)) for i in range(2)]
+    letter = " Get our letter every week"
+    assert texts(spark, rows) == [f"Story {i} begins A quoted line Part {i}" for i in range(4)] + [
+        f"Story of old begins{letter} A quoted line Part of old"] * 4 + [
+        f"Story {i} begins{letter} A quoted line Part {i}" for i in range(2)]
+
+
+def main_of(html):
+    return [text for text, inner in parse_page(html).blocks if inner.main and not inner.named]
+
+
+def test_broken_and_deep_markup_is_read():
+    assert main_of("<article>One<![ x]><![foo bar]><![CDATA[ y ]]><!x><!-->two</article><![if") == ["Onetwo"]
+    deep = "<div>" * 60_000
+    assert main_of(f"{deep}<nav>Menu</nav><script>var x</script><article><p>Text</article>") == ["Text"]
+    assert main_of("<article>" + "<b>word " * 60_000 + "</i>" * 60_000) == [" ".join(["word"] * 60_000)]
+
+
+def test_adverts_within_a_line_go():
+    assert main_of("<main><p>Text <span class='ad'>Buy <b>now</b></span> more</p><p><a class=share>Share</a></p></main>") == [
+        "Text more"]
+
+
+def test_random_markup_never_fails():
+    rng = random.Random(6)
+    bits = ["<![", "<!", "]>", "<!--", "-->", "<a ", "='", ">", "</", "<p>", "</div>", "<?", "&#", "&#x110000;", "x", '"', "<article>",
+            "<script>", "</script", "<![CDATA[", "]]>", "<!doctype", "\0", " ", "<main", "[", "<![if !IE]>", "<textarea>", "<plaintext>"]
+    for _ in range(5000):
+        parse_page("".join(rng.choice(bits) for _ in range(rng.randint(1, 25))))
+
+
 def test_empty_table(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 
