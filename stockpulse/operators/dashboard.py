@@ -129,6 +129,28 @@ def facet_options(hierarchy: DataFrame, **choice) -> DataFrame:
             .where(F.col("value").isNotNull()).distinct())
 
 
+def facet_counts(hierarchy: DataFrame, choice: dict[str, str]) -> DataFrame:
+    """(facet, value, products, is_chosen): how many products remain if the planner picks each value.
+
+    A row of the hierarchy counts for a facet's value if it meets the choices
+    of all other facets, that is, if it fails none or only that facet's own.
+    One pass answers every facet at once, whatever is chosen; empty choices
+    filter nothing.
+    """
+    chosen = {facet: value for facet, value in choice.items() if value}
+    rows = hierarchy.withColumn("warehouse_code", warehouse_of("region", "map"))
+    fails = {facet: (~F.col(facet).eqNullSafe(F.lit(value))).cast("int") for facet, value in chosen.items()}
+    failed = sum(fails.values(), F.lit(0))
+    options = F.explode(F.array(*[F.struct(
+        F.lit(facet).alias("facet"), F.col(facet).alias("value"),
+        (failed == fails.get(facet, F.lit(0))).alias("counts"),
+        F.coalesce(F.col(facet) == F.lit(chosen.get(facet)), F.lit(False)).alias("is_chosen")) for facet in FACETS])).alias("option")
+    return (rows.select("im_sku", options).where("option.value is not null")
+            .groupBy("option.facet", "option.value", "option.is_chosen")
+            .agg(F.count_distinct(F.when(F.col("option.counts"), F.col("im_sku"))).alias("products"))
+            .select("facet", "value", "products", "is_chosen"))
+
+
 def resample_weekly_dense(daily: DataFrame, sku: str) -> DataFrame:
     """One sku's weekly series, weeks labelled by their closing Monday, empty weeks 0."""
     rows = daily.where(F.col("sku") == sku).withColumn("date", closing_monday("date"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.config import AS_OF
@@ -18,6 +18,7 @@ from stockpulse.functions import (
     warehouse_of,
 )
 from stockpulse.operators.sales import named_tables
+from stockpulse.operators.stock import latest_stock
 
 WAREHOUSES = ("US", "UK", "CA", "DE")
 
@@ -73,6 +74,33 @@ def replenishment_plan(stock: DataFrame, lead_times: DataFrame, ref_price: DataF
                        quantity.cast("double").alias("order_quantity"), "ref_price", "price_elasticity", "price_new")
 
 
+def stock_transfer_plan(stock: DataFrame, stock_levels: DataFrame) -> DataFrame:
+    """Which stock to move between warehouses so that spare units in one cover coming shortages in another.
+
+    ``stock`` is the projected running stock.  Spare is what can leave today
+    unmissed: the smaller of today's stock and the lowest projected one.  Short
+    is the demand that stock will not serve.  Of each sku the smaller total
+    moves, shared out in proportion to what warehouses can give and lack.
+    """
+    keys = ["sku", "warehouse_code"]
+    known = latest_stock(stock_levels).where("available is not null")
+    before = F.coalesce(F.lag("running_stock_after_forecast").over(Window.partitionBy(*keys).orderBy("ds")), "available")
+    lacking = F.greatest(F.lit(0.0), F.col("yhat") - F.col("intransit_quantity") - F.col("before"))
+    projected = (stock.join(known, keys).withColumn("before", before).groupBy(*keys)
+                 .agg(F.min("running_stock_after_forecast").alias("lowest"), F.sum(lacking).alias("short")))
+    # A warehouse that is ever short has nothing to spare, whatever rounding left of its lowest stock.
+    short = F.coalesce("short", F.lit(0.0))
+    places = known.join(projected, keys, "left").select(*keys, short.alias("short"), F.when(
+        short > 0, 0.0).otherwise(F.greatest(F.lit(0.0), F.least("available", "lowest"))).alias("spare"))
+    whole = Window.partitionBy("sku")
+    places = places.withColumn("all_spare", F.sum("spare").over(whole)).withColumn("all_short", F.sum("short").over(whole))
+    gives = places.where("spare > 0 and all_short > 0").select(
+        "sku", F.col("warehouse_code").alias("from_warehouse"), "spare", "all_spare", "all_short")
+    takes = places.where("short > 0 and all_spare > 0").select("sku", F.col("warehouse_code").alias("to_warehouse"), "short")
+    moved = F.least("all_spare", "all_short") * F.col("spare") / F.col("all_spare") * F.col("short") / F.col("all_short")
+    return gives.join(takes, "sku").select("sku", "from_warehouse", "to_warehouse", "spare", "short", moved.alias("quantity"))
+
+
 def category_demand_plan(daily: DataFrame, forecast: DataFrame, hierarchy: DataFrame,
                          as_of: dt.date = AS_OF) -> DataFrame:
     """Sales and forecast per day, week and month for every warehouse, region and category path.

@@ -11,16 +11,21 @@ catalogue); each sku's row of U is formed on the executors.
 
 from __future__ import annotations
 
-from pyspark.mllib.linalg import Vectors
-from pyspark.mllib.linalg.distributed import RowMatrix
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpulse.operators.ranking import global_rank
+from stockpulse.session import reliable_checkpoint
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have this package
 
 
 def standardised_series(daily: DataFrame) -> DataFrame:
-    """(sku, index, z): each sku's daily quantity over the global day range,
+    """(sku, z): each sku's daily quantity over the global day range,
     missing days 0, centred and scaled to unit sample deviation.
 
     The dense day grid is built in long form (filler rows from ``sequence``
@@ -41,11 +46,33 @@ def standardised_series(daily: DataFrame) -> DataFrame:
              .withColumn("_sd", F.stddev_samp("q").over(key))
              .where(F.col("_sd") > 0)
              .withColumn("z", (F.col("q") - F.col("_mean")) / F.col("_sd")))
-    rows = (dense.groupBy("sku")
+    return (dense.groupBy("sku")
             .agg(F.sort_array(F.collect_list(F.struct("day", "z"))).alias("_s"))
             .select("sku", F.transform("_s", lambda e: e["z"]).alias("z")))
-    ranked = global_rank(rows, (F.asc("sku"),), "_pos")
-    return ranked.select("sku", (F.col("_pos") - 1).cast("long").alias("index"), "z")
+
+
+def gramian(rows: DataFrame) -> np.ndarray:
+    """Z^T Z of the matrix whose rows are the arrays ``z``.
+
+    Every task adds up its own rows' product; the products are then summed
+    matrix row by matrix row, so the driver receives one matrix whatever the
+    number of tasks.
+    """
+    def products(batches):
+        total = 0
+        for batch in batches:
+            if len(batch):
+                z = np.stack(batch["z"])
+                total = total + z.T @ z
+        if not np.isscalar(total):
+            yield pd.DataFrame({"at": range(len(total)), "line": list(total)})
+
+    def added(lines: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"at": lines["at"][:1], "line": [np.sum(np.stack(lines["line"]), axis=0)]})
+
+    kind = "at int, line array<double>"
+    lines = rows.select("z").mapInPandas(products, kind).groupBy("at").applyInPandas(added, kind).collect()
+    return np.array([line for _, line in sorted(map(tuple, lines))])
 
 
 def correlation_embedding(daily: DataFrame, k: int = 20) -> DataFrame:
@@ -57,16 +84,13 @@ def correlation_embedding(daily: DataFrame, k: int = 20) -> DataFrame:
     is bounded by the number of days), and every sku's row u = z V / s is
     computed per Arrow batch with V broadcast.  No sku pair is ever formed.
     """
-    import numpy as np
-
-    z = standardised_series(daily)
+    z = reliable_checkpoint(standardised_series(daily))
     spark = daily.sparkSession
     schema = "sku string, component int, value double, singular_value double"
     first = z.select(F.size("z")).first()
     if first is None:
         return spark.createDataFrame([], schema)
-    gram = RowMatrix(z.select("z").rdd.map(lambda r: Vectors.dense(r[0]))) \
-        .computeGramianMatrix().toArray()
+    gram = gramian(z)
     evals, evecs = np.linalg.eigh(gram)
     order = np.argsort(evals)[::-1]
     keep = [i for i in order[:k] if evals[i] > 1e-9 * max(evals.max(), 1.0)]

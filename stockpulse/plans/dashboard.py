@@ -58,6 +58,11 @@ def facet_options(spark: SparkSession, base: str) -> DataFrame:
     return D.facet_options(Tables(spark, base).product_hierarchy, level_1="Kitchen")
 
 
+def facet_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Products left under every filter value, given a planner's choice of warehouse and category."""
+    return D.facet_counts(Tables(spark, base).product_hierarchy, {"warehouse_code": "US", "level_1": "Kitchen"})
+
+
 def resample_sales(spark: SparkSession, base: str) -> DataFrame:
     return D.resample_weekly_dense(daily_of(Tables(spark, base)), RESEARCH_SKU)
 
@@ -254,3 +259,24 @@ def correlation_embedding(spark: SparkSession, base: str) -> DataFrame:
     from stockpulse.operators.similarity import correlation_embedding as embed
 
     return embed(daily_of(Tables(spark, base)), 20)
+
+
+def dtw_embedding(spark: SparkSession, base: str) -> DataFrame:
+    """Coordinates of skus whose distances approximate the time-warping distances of their daily sales."""
+    from stockpulse.operators.warping import warping_embedding
+
+    return warping_embedding(daily_of(Tables(spark, base)), 20)
+
+
+FACET_COUNTS_SQL = """
+WITH h AS (SELECT im_sku, channel, """ + WAREHOUSE_MAP_SQL + """ AS warehouse_code, region,
+                  level_1, level_2, level_3, level_4 FROM product_hierarchy),
+o AS (""" + " UNION ALL ".join(
+    f"SELECT '{facet}' AS facet, {facet} AS value, im_sku, {others} AS counts FROM h" for facet, others in (
+        ("channel", "warehouse_code = 'US' AND level_1 = 'Kitchen'"), ("warehouse_code", "level_1 = 'Kitchen'"),
+        ("region", "warehouse_code = 'US' AND level_1 = 'Kitchen'"), ("level_1", "warehouse_code = 'US'"),
+        ("level_2", "warehouse_code = 'US' AND level_1 = 'Kitchen'"), ("level_3", "warehouse_code = 'US' AND level_1 = 'Kitchen'"),
+        ("level_4", "warehouse_code = 'US' AND level_1 = 'Kitchen'"))) + """)
+SELECT facet, value, count(DISTINCT im_sku) FILTER (counts) AS products,
+       (facet, value) IN (('warehouse_code', 'US'), ('level_1', 'Kitchen')) AS is_chosen
+FROM o WHERE value IS NOT NULL GROUP BY facet, value"""

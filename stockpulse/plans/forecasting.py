@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.config import AS_OF, ForecastConfig
 from stockpulse.operators import forecast as FC
+from stockpulse.operators import heldout as HO
+from stockpulse.operators.trend import bending_trend_forecast
 from stockpulse.plans.sales import DAILY_SALES_CTE, daily_of
 from stockpulse.plans.stock import without_stockouts_of
-from stockpulse.sources import Tables
+from stockpulse.session import reliable_checkpoint
+from stockpulse.sources import Tables, replace_table, run_database
 
 RESEARCH_SKU = "KT-00100000-BLK"
 PLANNER_CHOICE = {"level_1": "Kitchen", "warehouse_code": "DE"}
@@ -62,6 +67,28 @@ def holiday_enriched_forecast(spark: SparkSession, base: str) -> DataFrame:
     return FC.holiday_enriched_days(daily_of(t), t.holidays)
 
 
+def changing_trend_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Daily quantity per series with a trend that may change its slope, to see when demand turned."""
+    return bending_trend_forecast(series_of(Tables(spark, base)))
+
+
+def run_forecast_choice(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
+    """Write every model's error on 180 held-out days per series, and the best one's forecast of the next 180."""
+    t, db = Tables(spark, base), database or run_database(spark)
+    series = reliable_checkpoint(series_of(t).select("sku", "region", "date", "y"))
+    errors = replace_table(HO.model_errors(series, t.holidays, AS_OF - timedelta(days=180)), "forecast_model_errors", db)
+    return replace_table(HO.best_model_forecast(series, t.holidays, errors), "best_model_forecast", db)
+
+
+def run_forecast_intervals(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
+    """Write the weekly forecast of the total, each warehouse and each category, with bounds from held-out weeks."""
+    t = Tables(spark, base)
+    series = reliable_checkpoint(series_of(t))
+    forecast = FC.forecast_quantity_revenue(series, t.holidays, AS_OF)
+    return replace_table(HO.forecast_intervals(series, forecast, t.product_hierarchy, t.holidays),
+                         "forecast_intervals", database or run_database(spark))
+
+
 # ------------------------------------------------------------------ SQL
 
 HOLIDAY_ENRICHED_FORECAST_SQL = """

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockpulse.operators import assortment as A
 from stockpulse.operators import planning as PL
 from stockpulse.operators import pricing as P
+from stockpulse.operators import response as R
 from stockpulse.plans import stock as PS
 from stockpulse.plans.forecasting import qr_of
-from stockpulse.plans.sales import daily_of
+from stockpulse.plans.sales import DAILY_SALES_CTE, daily_of
 from stockpulse.sources import Tables, replace_table, run_database
 
 
@@ -40,8 +42,46 @@ def run_master_data_audit(spark: SparkSession, base: str, database: str | None =
     return replace_table(findings, "master_data_findings", database or run_database(spark))
 
 
+def run_stock_transfer_plan(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
+    """Write which stock to move between warehouses so that spare units cover coming shortages."""
+    t = Tables(spark, base)
+    return replace_table(PL.stock_transfer_plan(PS.stock_status_of(t), t.stock_levels), "stock_transfer_plan",
+                         database or run_database(spark))
+
+
+def observed_price_response(spark: SparkSession, base: str) -> DataFrame:
+    """How demand really fell with price, per product and warehouse."""
+    return R.observed_price_response(daily_of(Tables(spark, base), R.SINCE))
+
+
+def list_price_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue against the list price in force, per product, region and month."""
+    t = Tables(spark, base)
+    return R.list_price_gap(daily_of(t, R.SINCE), t.price_reference)
+
+
+def active_assortment(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
+    """Skus sold in the last 7, 28 and 365 days per region and day, from the daily summaries that it writes."""
+    sketches = replace_table(A.daily_sku_sketches(daily_of(Tables(spark, base))), "daily_sku_sketches",
+                             database or run_database(spark))
+    return A.active_skus(sketches)
+
+
 # ------------------------------------------------------------------ SQL
 
+LIST_PRICE_GAP_SQL = "WITH " + DAILY_SALES_CTE + """,
+listed AS (SELECT sku, region, date, max(price) AS price FROM price_reference WHERE price IS NOT NULL GROUP BY ALL),
+priced AS (
+  SELECT d.*, l.price AS list_price
+  FROM (SELECT * FROM daily WHERE date >= DATE '2023-07-01' AND region IS NOT NULL AND revenue IS NOT NULL) d
+  ASOF LEFT JOIN listed l ON d.sku = l.sku AND d.region = l.region AND d.date >= l.date)
+SELECT sku, region, CAST(date_trunc('month', date) AS DATE) AS month,
+       CAST(coalesce(sum(quantity) FILTER (list_price IS NOT NULL), 0) AS BIGINT) AS quantity,
+       sum(revenue) FILTER (list_price IS NOT NULL) AS revenue, sum(quantity * list_price) AS list_revenue,
+       sum(quantity * list_price) - sum(revenue) FILTER (list_price IS NOT NULL) AS gap,
+       CAST(coalesce(sum(quantity) FILTER (list_price IS NULL), 0) AS BIGINT) AS unpriced_quantity
+FROM priced GROUP BY ALL"""
+
 REFUND_REPORT_SQL = """
 WITH lines AS (
   SELECT DISTINCT ON (line_id) * FROM order_lines
