@@ -186,12 +186,20 @@ class PageParser(HTMLParser):
 
     def end_through(self, names, barrier):
         """Close the innermost open element of ``names`` and all in it, unless one of ``barrier`` is nearer."""
-        depth, stop = (max((self.depths[name][-1] for name in some if self.depths[name]), default=0)
-                       for some in (names, barrier - names))
-        if depth > stop:
+        depth = self.innermost(names)
+        if depth and depth > self.innermost(barrier - names):
             while len(self.open) > depth:
                 self.end_element()
 
+    def innermost(self, names):
+        """Depth of the innermost open element of ``names``, or 0."""
+        found = 0
+        for name in names:
+            at = self.depths.get(name)
+            if at and at[-1] > found:
+                found = at[-1]
+        return found
+
     def handle_starttag(self, name, attributes):
         if name in ENDS_PARAGRAPH:
             self.end_through({"p"}, {"button", "table", "td", "th", "li", "article", "div", "section"})

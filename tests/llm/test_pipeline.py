@@ -45,15 +45,24 @@ def test_stages_take_effect(spark, folder):
     good = ids["quality classifier"]
     assert not good & set(range(60, 90)) and good >= set(range(60)) | {100, 101, 110, 120}
     passages = [r.doc_id for r in seen["line dedup"] if "passagea" in (r.text or "")]
-    assert passages == [110] and ids["line dedup"] == good
+    # The copy 100 has no line of its own, so it goes with its lines.
+    assert passages == [110] and ids["line dedup"] == good - {100}
     assert all(r.n_chars == len(r.text or "") for r in seen["line dedup"])
     unique = [r.doc_id for r in seen["SimHash near-dedup"]]
     assert set(range(60)) - set(unique) == set() and len(unique) == len(set(unique))
-    # Copies are left empty by the stage before, so they fall into one group with the empty documents.
-    assert {100, 101, None} <= set(unique) and not {102, 130, 131} & set(unique)
+    assert {101, 130, None} <= set(unique) and not {100, 102, 131} & set(unique)
     assert set(unique) - ids["benchmark decontamination"] == {120}
 
 
+def test_no_scrap_of_a_near_copy_stays(spark):
+    lines = [prose(600 + i, 20) for i in range(13)]
+    texts = {1: lines[:12], 2: [*lines[:11], lines[12]], 3: [lines[0], *(prose(700 + i, 20) for i in range(2))]}
+    docs = spark.createDataFrame([(i, "\n".join(text), 0, "x") for i, text in texts.items()],
+                                 "doc_id long, text string, n_chars int, _ string")
+    left = {r.doc_id: r.text for r in pipeline.drop_lines(spark, docs, "").collect()}
+    assert left == {1: "\n".join(texts[1]), 3: "\n".join(texts[3])}
+
+
 def test_run_packs_what_is_left(spark, folder):
     packed = pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.collect()} >= set(range(60)) and "sequence_id" in packed.columns
