@@ -1,23 +1,21 @@
 """Click-rate model: training window, splits, one-hot registry, baselines, network.
 
-Everything runs as Spark jobs over the rate frame.  The dense network is
-trained by full-batch gradient descent where each epoch is one distributed
-pass: every partition returns its gradient sum (numpy, Arrow batches via
-``mapInPandas``) and only those per-partition vectors, the size of the
-weights, reach the driver.  Scoring broadcasts the weights and runs the
-forward pass per Arrow batch.
+Everything runs as Spark jobs over the rate frame.  The network looks up the
+weights of a row's categories by position; each training step is one
+distributed pass whose slopes Spark adds up before they reach the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import logging
+import sys
 
 import numpy as np
-from pyspark.ml import Pipeline
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +24,8 @@ from stockpulse.config import RateModelConfig
 from stockpulse.functions import clip, utc_midnight
 from stockpulse.operators.ranking import global_rank
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have this package
+
 LOG = logging.getLogger(__name__)
 
 RATE_COLUMNS = ["date", "campaign", "content_unit", "previous_week_rate", "external_lt_1",
@@ -183,132 +183,118 @@ def predicted_rates(model, rows: DataFrame, columns) -> DataFrame:
         *rows.columns, clip(F.col("previous_week_rate") + F.col("prediction"), 0.0, 1.0).alias("predicted"))
 
 
-# ------------------------------------------------------------ dense network
+# ------------------------------------------------------------------ network
+#
+# All weights form one matrix with a column per hidden unit.  Its rows are the
+# category values by position, and after them the four below.
+BIAS, RATE, OUTPUT, OTHER = range(4)
+
+
+def category_positions(columns, fit_on: DataFrame) -> tuple[PipelineModel, list[int]]:
+    """Indexers of the category values in ``fit_on``, and each column's first position.
+
+    Values not seen there share one position a column; the last number is that of all positions.
+    """
+    indexers = [StringIndexer(inputCol=f"{c}__v", outputCol=f"{c}__i", stringOrderType="alphabetAsc", handleInvalid="keep")
+                for c in columns]
+    model = Pipeline(stages=indexers).fit(_with_categories(fit_on, columns))
+    return model, np.cumsum([0, *[len(stage.labels) + 1 for stage in model.stages]]).tolist()
 
 
-def _init_weights(n_in: int, hidden: int, seed: int) -> list:
-    rng = np.random.default_rng(seed)
-    return [rng.normal(0, np.sqrt(2.0 / n_in), (n_in, hidden)), np.zeros(hidden),
-            rng.normal(0, np.sqrt(1.0 / hidden), (hidden, 1)), np.zeros(1)]
+def with_positions(rows: DataFrame, columns, model: PipelineModel, firsts: list[int]) -> DataFrame:
+    """``rows`` with ``at``: the positions of their category values."""
+    at = F.array(*[(F.col(f"{c}__i") + first).cast("int") for c, first in zip(columns, firsts, strict=False)])
+    return model.transform(_with_categories(rows, columns)).select(*rows.columns, at.alias("at"))
 
 
-def _flat(ws) -> np.ndarray:
-    return np.concatenate([w.ravel() for w in ws])
+def _hidden(weights: np.ndarray, at: np.ndarray, rate: np.ndarray) -> np.ndarray:
+    own = weights[len(weights) - 4:]
+    return own[BIAS] + rate[:, None] * own[RATE] + weights[at].sum(axis=1)
 
 
-def _unflat(v: np.ndarray, n_in: int, hidden: int) -> list:
-    a = n_in * hidden
-    return [v[:a].reshape(n_in, hidden), v[a:a + hidden],
-            v[a + hidden:a + 2 * hidden].reshape(hidden, 1), v[a + 2 * hidden:]]
+def network_output(weights: np.ndarray, at: np.ndarray, rate: np.ndarray) -> np.ndarray:
+    """Last week's rate and the change that the network expects."""
+    own = weights[len(weights) - 4:]
+    return rate + np.maximum(_hidden(weights, at, rate), 0) @ own[OUTPUT] + own[OTHER][0]
 
 
-def forward(x: np.ndarray, ws) -> np.ndarray:
-    """ReLU hidden layer, linear output clipped to [0, 1]."""
-    h = np.maximum(x @ ws[0] + ws[1], 0.0)
-    return np.clip((h @ ws[2] + ws[3]).ravel(), 0.0, 1.0)
+def squared_error_slopes(weights: np.ndarray, at: np.ndarray, rate: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Slopes of the summed squared error, shaped as ``weights``; the last row also has the error and the number of rows."""
+    slopes, hidden = np.zeros_like(weights), _hidden(weights, at, rate)
+    off = network_output(weights, at, rate) - label
+    back = 2 * off[:, None] * weights[len(weights) - 4 + OUTPUT] * (hidden > 0)
+    np.add.at(slopes, at, back[:, None])
+    own = slopes[len(weights) - 4:]
+    own[BIAS], own[RATE], own[OUTPUT] = back.sum(axis=0), rate @ back, 2 * off @ np.maximum(hidden, 0)
+    own[OTHER][:3] = 2 * off.sum(), off @ off, len(off)
+    return slopes
 
 
-def train_dense_network(feats: DataFrame, n_in: int, hidden: int = 16, epochs: int = 40,
-                        lr: float = 0.01, seed: int = 7) -> list:
-    """Full-batch Adam on mean squared error; one distributed gradient pass per epoch.
+def train_network(rows: DataFrame, n_positions: int, hidden: int = 16, passes: int = 25, speed: float = 0.003,
+                  seed: int = 7) -> np.ndarray:
+    """Weights fitted to ``rows`` (at, previous_week_rate, click_rate) by Adam, one pass over the rows a step.
 
-    The gradient function shipped to the executors is self-contained (numpy
-    only); each partition returns one gradient sum, the size of the weights.
+    A row looks up the weights of its own categories, so no long indicator row
+    is ever made.  Tasks return slopes of the weights that they used, and Spark
+    adds them up by position: one summed gradient reaches the driver a pass,
+    whatever the number of tasks.  The weights with the least error are kept;
+    those at the start repeat last week's rate.
     """
-    spark = feats.sparkSession
-    data = feats.select(vector_to_array("features").alias("x"),
-                        F.col("click_rate").alias("y")).persist()
-    v = _flat(_init_weights(n_in, hidden, seed))
-    m1 = np.zeros_like(v)
-    m2 = np.zeros_like(v)
-    for epoch in range(1, epochs + 1):
-        bc = spark.sparkContext.broadcast(v)
-
-        def grads(batches, bc=bc, n_in=n_in, hidden=hidden):
-            import json as _json
-
-            import numpy as _np
-            import pandas as _pd
-
-            flat = bc.value
-            a = n_in * hidden
-            w0 = flat[:a].reshape(n_in, hidden)
-            w1 = flat[a:a + hidden]
-            w2 = flat[a + hidden:a + 2 * hidden].reshape(hidden, 1)
-            w3 = flat[a + 2 * hidden:]
-            total = _np.zeros(flat.shape[0])
-            count = 0
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                x = _np.stack(pdf["x"].to_numpy())
-                y = pdf["y"].to_numpy()
-                z = x @ w0 + w1
-                h = _np.maximum(z, 0.0)
-                d = 2.0 * ((h @ w2 + w3).ravel() - y)
-                dh = (d[:, None] @ w2.T) * (z > 0)
-                total += _np.concatenate([(x.T @ dh).ravel(), dh.sum(axis=0),
-                                          (h.T @ d[:, None]).ravel(), d.sum(keepdims=True)])
-                count += len(y)
-            yield _pd.DataFrame({"g": [_json.dumps(total.tolist())], "n": [count]})
-
-        parts = data.mapInPandas(grads, "g string, n long").collect()
-        n = sum(r["n"] for r in parts)
-        g = sum(np.array(json.loads(r["g"])) for r in parts) / max(n, 1)
-        bc.unpersist()
-        m1 = 0.9 * m1 + 0.1 * g
-        m2 = 0.999 * m2 + 0.001 * g * g
-        v = v - lr * (m1 / (1 - 0.9 ** epoch)) / (np.sqrt(m2 / (1 - 0.999 ** epoch)) + 1e-8)
-    data.unpersist()
-    return _unflat(v, n_in, hidden)
-
-
-def score(feats: DataFrame, ws, keep=("date", "content_unit", "click_rate")) -> DataFrame:
-    """Forward pass per Arrow batch with broadcast weights; outputs in [0, 1]."""
-    spark = feats.sparkSession
-    bc = spark.sparkContext.broadcast([w.tolist() for w in ws])
-    rows = feats.select(*keep, vector_to_array("features").alias("x"))
-    schema = rows.drop("x").schema.add("prediction", "double")
-
-    def run(batches, bc=bc):
-        import numpy as _np
-
-        w = [_np.array(a) for a in bc.value]
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = _np.stack(pdf["x"].to_numpy())
-            h = _np.maximum(x @ w[0] + w[1], 0.0)
-            out = pdf.drop(columns=["x"])
-            out["prediction"] = _np.clip((h @ w[2] + w[3]).ravel(), 0.0, 1.0)
-            yield out
-
-    return rows.mapInPandas(run, schema)
-
-
-def network_features(rows: DataFrame, columns, fit_on: DataFrame | None = None):
-    """Fit the feature pipeline (on ``fit_on`` or ``rows``) and transform ``rows``."""
-    data = _with_categories(rows, columns)
-    base = _with_categories(fit_on, columns) if fit_on is not None else data
-    model = feature_pipeline(columns).fit(base)
-    return model, model.transform(data)
-
-
-def feature_count(feats: DataFrame) -> int:
-    """Length of the assembled feature vector (read from one row)."""
-    return int(feats.select(F.size(vector_to_array("features"))).first()[0])
+    spark, rng = rows.sparkSession, np.random.default_rng(seed)
+    weights = rng.normal(0, 0.3, (n_positions + 4, hidden))
+    weights[n_positions + OUTPUT:] = 0.0
+    rows = rows.select("at", "previous_week_rate", "click_rate").persist()
+    names = [f"s{i}" for i in range(hidden)]
+    mean, square, best, least = np.zeros_like(weights), np.zeros_like(weights), weights, np.inf
+    for step in range(1, passes + 2):
+        shared = spark.sparkContext.broadcast(weights)
+
+        def slopes(batches, shared=shared):
+            total = np.zeros_like(shared.value)
+            for batch in batches:
+                if len(batch):
+                    total += squared_error_slopes(shared.value, np.stack(batch["at"]), batch["previous_week_rate"].to_numpy(),
+                                                  batch["click_rate"].to_numpy())
+            used = np.flatnonzero(total.any(axis=1))
+            yield pd.DataFrame(total[used], columns=names).assign(position=used)
+
+        found = (rows.mapInPandas(slopes, ", ".join(f"{x} double" for x in names) + ", position int")
+                 .groupBy("position").agg(*[F.sum(x).alias(x) for x in names]).toPandas())
+        shared.unpersist()
+        slope = np.zeros_like(weights)
+        slope[found["position"]] = found[names]
+        _, error, n = slope[-1, :3]
+        slope[-1, 1:] = 0.0
+        if error < least:
+            best, least = weights, error
+        slope /= max(n, 1)
+        mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope ** 2
+        weights = weights - speed * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+    rows.unpersist()
+    return best
+
+
+def network_rates(rows: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``rows`` (at, previous_week_rate and others) with the network's ``prediction`` in [0, 1] instead of ``at``."""
+    shared = rows.sparkSession.sparkContext.broadcast(weights)
+
+    @F.pandas_udf("double")
+    def predicted(at: pd.Series, rate: pd.Series) -> pd.Series:
+        return pd.Series(np.clip(network_output(shared.value, np.stack(at), rate.to_numpy()), 0, 1))
+
+    return rows.withColumn("prediction", predicted("at", "previous_week_rate")).drop("at")
 
 
 def rate_model_scores(frame: DataFrame, run_dt: dt.date,
                       cfg: RateModelConfig = RateModelConfig()) -> DataFrame:
     """Train the network on the training window and score the whole rate frame."""
-    cols = list(cfg.category_columns)
+    columns = list(cfg.category_columns)
     window = training_window(frame, run_dt, cfg.past_days)
-    scored_rows = frame.where(F.col("previous_week_rate").isNotNull()).select(*RATE_COLUMNS)
-    model, feats = network_features(scored_rows, cols, fit_on=window)
-    train = model.transform(_with_categories(window, cols))
-    ws = train_dense_network(train, feature_count(train))
-    return score(feats, ws)
+    model, firsts = category_positions(columns, window)
+    weights = train_network(with_positions(window, columns, model, firsts), firsts[-1])
+    rows = frame.where(F.col("previous_week_rate").isNotNull()).select(*RATE_COLUMNS)
+    return network_rates(with_positions(rows, columns, model, firsts), weights).select(
+        "date", "content_unit", "click_rate", "prediction")
 
 
 def same_encoding(a: DataFrame, b: DataFrame) -> bool:

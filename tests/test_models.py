@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from stockpulse.operators.ratemodel import network_output, squared_error_slopes
 from stockpulse.plans import forecasting as pf
 from stockpulse.plans import jobs
 from stockpulse.plans import ratemodel as rm
@@ -81,10 +82,28 @@ def test_exact_random_split_sizes(spark, sf001):
     assert parts["count"].sum() == n
 
 
-def test_scoring_outputs_are_rates(spark, sf001):
+def test_scoring_beats_last_weeks_rate(spark, sf001):
     scored = rm.rate_model_scoring(spark, sf001)
     stats = scored.agg(F.min("prediction"), F.max("prediction"), F.count("*")).first()
     assert 0.0 <= stats[0] <= stats[1] <= 1.0 and stats[2] > 0
+    window = rm.training_window(spark, sf001).select("date", "content_unit", "previous_week_rate").distinct()
+    error = lambda rate: F.avg(F.pow(F.col(rate) - F.col("click_rate"), 2))
+    network, naive = scored.join(window, ["date", "content_unit"]).agg(error("prediction"), error("previous_week_rate")).first()
+    assert network < naive
+
+
+def test_slopes_equal_small_changes():
+    rng = np.random.default_rng(1)
+    weights, at = rng.normal(size=(9, 3)), rng.integers(0, 5, (7, 2))
+    rate, label = rng.random(7), rng.random(7)
+    error = lambda w: ((network_output(w, at, rate) - label) ** 2).sum()
+    slopes = squared_error_slopes(weights, at, rate, label)
+    assert slopes[-1, 1] == pytest.approx(error(weights)) and slopes[-1, 2] == 7
+    for place in np.ndindex(9, 3):
+        if place not in ((8, 1), (8, 2)):
+            step = np.zeros_like(weights)
+            step[place] = 1e-6
+            assert slopes[place] == pytest.approx((error(weights + step) - error(weights - step)) / 2e-6, abs=1e-5)
 
 
 def test_forecastable_series_matches_pandas(spark, sf001):
