@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from stockpulse.llm import contamination, line_templates, queries, simhash
 from stockpulse.session import checkpoint_dir
 
+#: A document must keep one in so many of its characters when recurring lines go.
+SCRAP = 5
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -24,15 +27,27 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines whose template recurs in earlier ones; n_chars follows the text."""
-    cleaned = line_templates.drop_recurring_lines(docs)
+    """Documents without the lines whose template recurs in earlier ones; n_chars follows the text.
+
+    A document that keeps less than one in SCRAP of its characters was a copy
+    of others but for a line or so; it goes as a whole, or that line would stay
+    behind as a document of its own.
+    """
+    before = "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name, so not one of them
+    cleaned = line_templates.drop_recurring_lines(docs.withColumn(before, F.length("text")))
     changed = F.size("dropped_lines") > 0
-    return cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(
-        docs.schema["n_chars"].dataType)).select(docs.columns)
+    return (cleaned.where(~changed | (SCRAP * F.length("text") >= F.col(before)))
+            .withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(
+                docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group; those without an id all stay."""
+    """The document with the smallest doc_id of each near-duplicate group.
+
+    Documents without an id belong to no group.  Of rows equal in doc_id and
+    text one is kept, even if they differ in other columns; so is one of those
+    with the same text and no id.
+    """
     found = simhash.near_duplicates(docs, queries.SIMHASH_WORDS, queries.SIMHASH_BITS)
     extra = found.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("extra")).where("extra")
     return docs.join(extra.select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
