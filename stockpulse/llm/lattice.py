@@ -21,7 +21,9 @@ from stockpulse.session import reliable_checkpoint
 #: Tables, neighbouring cells probed in each, and lattice steps per unit of projected length.
 TABLES, PROBES, SCALE = 4, 2, 5.0
 #: Vectors of a cell that are compared with as many others at a time.
-BLOCK = 512
+BLOCK = 2048
+#: Cosines held at a time while a block is compared.
+STRIP = 4_000_000
 
 
 def shortest_vectors() -> np.ndarray:
@@ -102,6 +104,15 @@ def _links(placed: DataFrame, least: float) -> DataFrame:
               .agg(F.collect_list(F.struct("key", "copies", "vector", "codes", "home", "part")).alias("members"))
               .where("size(members) > 1").select("table", "cell", "low", "high", "members"))
 
+    def joined(group: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """``group``, the lowest member that each is known to reach, after linking every ``i`` to its ``j``."""
+        while (group[i] != group[j]).any():
+            one, two = group[i], group[j]
+            np.minimum.at(group, np.maximum(one, two), np.minimum(one, two))
+            while (group != group[group]).any():
+                group = group[group]
+        return group
+
     def compare(batches):
         for batch in batches:
             for table, cell, low, high, members in zip(*(batch[c] for c in batch), strict=True):
@@ -109,35 +120,30 @@ def _links(placed: DataFrame, least: float) -> DataFrame:
                 x = np.stack([m["vector"] for m in members]).astype(float)
                 x /= np.abs(x).max(1, keepdims=True)
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
-                home, part = (np.array([m[k] for m in members]) for k in ("home", "part"))
-                i, j = np.nonzero(np.triu(x @ x.T >= least, 1))
-                use = (home[i] | home[j]) & ((part[i] != part[j]) | (low == high)) & (key[i] != key[j])
-                i, j = i[use], j[use]
-                if not len(i):
-                    continue
-                # A pair counts only where it meets first: in the first table, and there in the home of the smaller key.
+                home, part, copies = (np.array([m[k] for m in members]) for k in ("home", "part", "copies"))
                 codes = np.stack([m["codes"] for m in members]).reshape(len(members), TABLES, per)
-                swap = key[i] > key[j]
-                i, j = np.where(swap, j, i), np.where(swap, i, j)
-                at_i = (codes[j] == codes[i, :, :1]).any(2)
-                at_j = (codes[i] == codes[j, :, :1]).any(2)
-                first = (at_i | at_j).argmax(1)
-                row = np.arange(len(i))
-                place = np.where(at_i[row, first], codes[i, first, 0], codes[j, first, 0])
-                here = (first == table) & (place == cell)
-                i, j = i[here], j[here]
-                if not len(i):
-                    continue
-                copies = np.array([m["copies"] for m in members])
-                linked = np.bincount(i, copies[j], len(members)) + np.bincount(j, copies[i], len(members))
-                group, before = np.arange(len(members)), None
-                while before is None or (group != before).any():
-                    before = group.copy()
-                    np.minimum.at(group, i, before[j])
-                    np.minimum.at(group, j, group[i])
-                    group = group[group]
+                linked, group = np.zeros(len(members)), np.arange(len(members))
+                rows = max(1, STRIP // len(members))
+                for at in range(0, len(members), rows):
+                    i, j = np.nonzero(np.triu(x[at:at + rows] @ x.T >= least, at + 1))
+                    i += at
+                    use = (home[i] | home[j]) & ((part[i] != part[j]) | (low == high)) & (key[i] != key[j])
+                    i, j = i[use], j[use]
+                    # A pair counts only where it meets first: in the first table, and there in the home of the smaller key.
+                    swap = key[i] > key[j]
+                    i, j = np.where(swap, j, i), np.where(swap, i, j)
+                    at_i = (codes[j] == codes[i, :, :1]).any(2)
+                    at_j = (codes[i] == codes[j, :, :1]).any(2)
+                    first = (at_i | at_j).argmax(1)
+                    row = np.arange(len(i))
+                    place = np.where(at_i[row, first], codes[i, first, 0], codes[j, first, 0])
+                    here = (first == table) & (place == cell)
+                    i, j = i[here], j[here]
+                    linked += np.bincount(i, copies[j], len(members)) + np.bincount(j, copies[i], len(members))
+                    group = joined(group, i, j)
                 found = np.flatnonzero(linked)
-                yield pd.DataFrame({"a": key[group[found]], "b": key[found], "linked": linked[found].astype(np.int64)})
+                if len(found):
+                    yield pd.DataFrame({"a": key[group[found]], "b": key[found], "linked": linked[found].astype(np.int64)})
 
     return groups.mapInPandas(compare, "a string, b string, linked long")
 

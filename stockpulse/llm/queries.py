@@ -25,6 +25,7 @@ from stockpulse.llm import (
     toxicity,
     url_rules,
 )
+from stockpulse.llm.components import loose
 from stockpulse.session import checkpoint_dir
 
 SEQUENCE_LENGTH = 2048
@@ -102,7 +103,7 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document lies in 13-word windows of benchmark items, and of which items."""
     documents, found = contamination.overlaps(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
     n_hit, items = F.coalesce("n_hit", F.lit(0)), F.coalesce("item_ids", F.array().cast("array<string>"))
-    return documents.join(found, "text_key", "left").select(
+    return documents.join(loose(found), "text_key", "left").select(
         "doc_id", "n_words", n_hit.cast("long").alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         contamination.contaminated(n_hit, F.col("n_words")).alias("contaminated"))

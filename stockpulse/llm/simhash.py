@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.llm.components import connected_components, loose
-from stockpulse.session import reliable_checkpoint
+from stockpulse.session import reliable_checkpoint, spread_by_key
 
 #: Fingerprints in a tile.  Two tiles are compared at a time, in strips.
-TILE = 8192
+TILE = 65536
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
@@ -65,6 +65,29 @@ def _tiles(distinct: DataFrame, size: int) -> DataFrame:
             .groupBy("high", "low", "tile").agg(F.collect_list("fingerprint").alias("members")))
 
 
+def _tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
+    """(members, others) of every two tiles whose population counts allow fingerprints within ``radius``.
+
+    Most fingerprints have about as many bits set as not, so most pairs belong
+    to few population counts.  The pairs are therefore named first and dealt
+    out evenly; each then fetches the members of its two tiles.
+    """
+    steps = [(h, w) for h in range(radius + 1) for w in range(-radius, radius + 1)
+             if h + abs(w) <= radius and (h, w) >= (0, 0)]
+    named = tiles.select("high", "low", F.struct("high", "low", "tile").alias("one"))
+    ahead = (named.withColumnRenamed("one", "two")
+             .withColumn("step", F.explode(F.array(*[F.struct(F.lit(h).alias("h"), F.lit(w).alias("w")) for h, w in steps])))
+             .select((F.col("high") + F.col("step.h")).alias("high"), (F.col("low") + F.col("step.w")).alias("low"), "two"))
+    same_counts = (F.col("one.high") == F.col("two.high")) & (F.col("one.low") == F.col("two.low"))
+    pairs = named.join(ahead, ["high", "low"]).where(~same_counts | (F.col("two.tile") <= F.col("one.tile"))).select("one", "two")
+
+    def fetched(side: str, name: str) -> DataFrame:
+        held = tiles.select(F.struct("high", "low", "tile").alias(side), F.col("members").alias(name))
+        return spread_by_key(pairs.join(loose(held), side).select("one", "two", name), "one", "two")
+
+    return fetched("one", "members").join(fetched("two", "others"), ["one", "two"]).select("members", "others")
+
+
 def near_links(distinct: DataFrame, radius: int, tile_size: int = TILE) -> DataFrame:
     """Links (a, b) that connect all of ``distinct`` (fingerprint) within ``radius`` bits of each other.
 
@@ -75,14 +98,6 @@ def near_links(distinct: DataFrame, radius: int, tile_size: int = TILE) -> DataF
     large group gives about as many links as it has members.
     """
     tiles = reliable_checkpoint(_tiles(distinct, tile_size))
-    steps = [(h, w) for h in range(radius + 1) for w in range(-radius, radius + 1)
-             if h + abs(w) <= radius and (h, w) >= (0, 0)]
-    ahead = (tiles.withColumn("step", F.explode(F.array(*[F.struct(F.lit(h).alias("h"), F.lit(w).alias("w")) for h, w in steps])))
-             .select((F.col("high") + F.col("step.h")).alias("high"), (F.col("low") + F.col("step.w")).alias("low"),
-                     F.col("tile").alias("other"), F.col("members").alias("others"),
-                     ((F.col("step.h") == 0) & (F.col("step.w") == 0)).alias("level")))
-    pairs = (tiles.join(ahead, ["high", "low"]).where("not level or other <= tile").select("members", "others"))
-
     def compare(batches):
         import numpy as np
 
@@ -120,7 +135,7 @@ def near_links(distinct: DataFrame, radius: int, tile_size: int = TILE) -> DataF
                 found = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
                 yield pd.DataFrame({"a": found[:, 0], "b": found[:, 1]})
 
-    return pairs.mapInPandas(compare, "a long, b long")
+    return _tile_pairs(tiles, radius).mapInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int, radius: int) -> DataFrame:

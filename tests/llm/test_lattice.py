@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 
+from stockpulse.llm import lattice
 from stockpulse.llm.lattice import near_vectors, nearest_point, shortest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, key int, copies int"
@@ -59,7 +60,9 @@ def test_links_match_all_pairs(spark):
     check(found, rows)
 
 
-def test_crowded_cells_are_cut_without_losing_pairs(spark):
+def test_crowded_cells_are_cut_without_losing_pairs(spark, monkeypatch):
+    monkeypatch.setattr(lattice, "BLOCK", 512)
+    monkeypatch.setattr(lattice, "STRIP", 50_000)
     rng = np.random.default_rng(5)
     centre = np.ones(16) / 4
     rows = [(k, (centre + rng.normal(size=16) * 0.02).tolist(), 1) for k in range(1300)]
