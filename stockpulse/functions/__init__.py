@@ -1,6 +1,7 @@
 """Column-level building blocks (region mapping, week rules, prices, bands)."""
 
 from stockpulse.functions.columns import (
+    PERIOD_END,
     clip,
     closing_monday,
     closing_sunday,
@@ -11,6 +12,7 @@ from stockpulse.functions.columns import (
     money_sum,
     month_start,
     net_price,
+    period_days,
     rebate_share,
     season,
     sku_label,
@@ -22,8 +24,8 @@ from stockpulse.functions.columns import (
 )
 
 __all__ = [
-    "clip", "closing_monday", "closing_sunday", "db_week", "elasticity_band",
+    "PERIOD_END", "clip", "closing_monday", "closing_sunday", "db_week", "elasticity_band",
     "elasticity_bucket", "money_sum", "month_end", "month_start",
-    "net_price", "rebate_share", "season", "sku_label", "strip_merchant_prefix",
+    "net_price", "period_days", "rebate_share", "season", "sku_label", "strip_merchant_prefix",
     "unit_price", "utc_date", "utc_midnight", "warehouse_of",
 ]

@@ -98,6 +98,16 @@ def month_end(d) -> Column:
     return F.last_day(_col(d))
 
 
+#: Last day of the period that a day belongs to, by frequency: day, week ending on Monday, month.
+PERIOD_END = {"D": _col, "W": closing_monday, "M": month_end}
+_STEP = {"D": "INTERVAL 1 DAY", "W": "INTERVAL 7 DAYS", "M": "INTERVAL 1 MONTH"}
+
+
+def period_days(first, last, frequency: str) -> Column:
+    """A day of every period between two period ends; in months not always the last, as 30 May follows 30 April."""
+    return F.sequence(_col(first), _col(last), F.expr(_STEP[frequency]))
+
+
 def season(month) -> Column:
     """0 winter, 1 spring, 2 summer, 3 autumn."""
     m = _col(month)

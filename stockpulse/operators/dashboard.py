@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.config import AS_OF
-from stockpulse.functions import closing_monday, money_sum, month_end, warehouse_of
+from stockpulse.functions import PERIOD_END, closing_monday, money_sum, month_end, period_days, warehouse_of
 from stockpulse.operators.ranking import top_n
 
 
@@ -22,6 +22,34 @@ def with_warehouse(daily: DataFrame) -> DataFrame:
             .where(F.col("warehouse_code").isNotNull()))
 
 
+def _meeting(rows: DataFrame, facets: dict[str, str]) -> DataFrame:
+    for facet, value in facets.items():
+        rows = rows.where(F.col(facet) == value)
+    return rows
+
+
+def _by_place(rows: DataFrame, facets: dict[str, str] | None) -> tuple[dict[str, str], dict[str, str]]:
+    """The facets with a choice: those that are columns of ``rows``, and those to look up in the product hierarchy."""
+    chosen = {facet: value for facet, value in (facets or {}).items() if value}
+    own = {facet: value for facet, value in chosen.items() if facet in rows.columns}
+    return own, {facet: value for facet, value in chosen.items() if facet not in own}
+
+
+def with_facets(rows: DataFrame, hierarchy: DataFrame | None, facets: dict[str, str] | None,
+                keys: tuple[str, ...] = ("sku",)) -> DataFrame:
+    """``rows`` that meet a planner's choice of facets; empty choices filter nothing.
+
+    A facet that ``rows`` has as a column (region, channel, warehouse_code) is
+    read there, any other in the product hierarchy, whose entries belong to
+    the rows equal in ``keys``.
+    """
+    own, other = _by_place(rows, facets)
+    if other:
+        entries = _meeting(hierarchy, other).withColumn("sku", F.col("im_sku")).select(*keys)
+        rows = rows.join(entries, list(keys), "left_semi")
+    return _meeting(rows, own)
+
+
 def dashboard_window(daily: DataFrame, latest: dt.date | None = None, months: int = 12, lag_days: int = 7):
     """Rows strictly inside (E - months, E), E = latest day - ``lag_days``.
 
@@ -59,37 +87,51 @@ def growth_movers(daily: DataFrame, n: int = 8, latest: dt.date | None = None) -
             .unionByName(losers.select(F.lit("losers").alias("side"), *cols)))
 
 
-def regional_trend(daily: DataFrame, latest: dt.date | None = None) -> DataFrame:
-    """Monthly quantity and revenue per region over the dashboard window."""
+def regional_trend(daily: DataFrame, latest: dt.date | None = None, hierarchy: DataFrame | None = None,
+                   facets: dict[str, str] | None = None) -> DataFrame:
+    """Monthly quantity and revenue per region over the dashboard window, under a choice of facets."""
     rows, _ = dashboard_window(daily, latest)
+    rows = with_facets(rows, hierarchy, facets, ENTRY)
     return (rows.groupBy("region", month_end("date").alias("date"))
             .agg(F.sum("quantity").cast("long").alias("quantity"),
                  money_sum("revenue").alias("revenue")))
 
 
-def with_category(rows: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """Attach level_1 by (sku, channel, region); a row under two categories counts twice."""
+#: What a sale and its entries in the product hierarchy have in common.
+ENTRY = ("sku", "channel", "region")
+
+
+def with_category(rows: DataFrame, hierarchy: DataFrame, facets: dict[str, str] | None = None) -> DataFrame:
+    """Attach level_1 by (sku, channel, region); a row under two categories counts twice.
+
+    Under a choice of facets only the entries count that meet it.
+    """
+    own, other = _by_place(rows, facets)
+    rows, hierarchy = _meeting(rows, own), _meeting(hierarchy, other)
     cats = (hierarchy.select(F.col("im_sku").alias("sku"), "channel", "region", "level_1")
             .distinct())
     return rows.join(cats, ["sku", "channel", "region"], "inner")
 
 
-def category_trend(daily: DataFrame, hierarchy: DataFrame, latest: dt.date | None = None) -> DataFrame:
+def category_trend(daily: DataFrame, hierarchy: DataFrame, latest: dt.date | None = None,
+                   facets: dict[str, str] | None = None) -> DataFrame:
+    """Monthly quantity and revenue per top category over the dashboard window, under a choice of facets."""
     rows, _ = dashboard_window(daily, latest)
-    return (with_category(rows, hierarchy)
+    return (with_category(rows, hierarchy, facets)
             .groupBy("level_1", month_end("date").alias("date"))
             .agg(F.sum("quantity").cast("long").alias("quantity"),
                  money_sum("revenue").alias("revenue")))
 
 
-def hierarchy_treemap(daily: DataFrame, hierarchy: DataFrame, latest: dt.date | None = None) -> DataFrame:
-    """Revenue and quantity at every level of channel > region > level_1 > sku.
+def hierarchy_treemap(daily: DataFrame, hierarchy: DataFrame, latest: dt.date | None = None,
+                      facets: dict[str, str] | None = None) -> DataFrame:
+    """Revenue and quantity at every level of channel > region > level_1 > sku, under a choice of facets.
 
     One ``rollup`` computes all five levels in a single aggregation; the
     level of a node is read from ``grouping_id``.
     """
     rows, _ = dashboard_window(daily, latest)
-    joined = with_category(rows, hierarchy)
+    joined = with_category(rows, hierarchy, facets)
     out = (joined.rollup("channel", "region", "level_1", "sku")
            .agg(money_sum("revenue").alias("revenue"),
                 F.sum("quantity").cast("long").alias("quantity"),
@@ -151,16 +193,19 @@ def facet_counts(hierarchy: DataFrame, choice: dict[str, str]) -> DataFrame:
             .select("facet", "value", "products", "is_chosen"))
 
 
-def resample_weekly_dense(daily: DataFrame, sku: str) -> DataFrame:
-    """One sku's weekly series, weeks labelled by their closing Monday, empty weeks 0."""
-    rows = daily.where(F.col("sku") == sku).withColumn("date", closing_monday("date"))
-    weekly = rows.groupBy("date").agg(F.sum("quantity").cast("long").alias("quantity"),
-                                      money_sum("revenue").alias("revenue"),
-                                      F.avg("price").alias("price"))
-    span = weekly.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    weeks = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS")))
-                        .alias("date"))
-    return (weeks.join(weekly, "date", "left")
+def resample_dense(daily: DataFrame, sku: str, frequency: str = "W") -> DataFrame:
+    """One sku's series per day, week or month ('D', 'W', 'M'), named by the period's last day; empty periods are 0.
+
+    Weeks end on Monday.
+    """
+    rows = daily.where(F.col("sku") == sku).withColumn("date", PERIOD_END[frequency]("date"))
+    sold = rows.groupBy("date").agg(F.sum("quantity").cast("long").alias("quantity"),
+                                    money_sum("revenue").alias("revenue"),
+                                    F.avg("price").alias("price"))
+    span = sold.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    periods = (span.select(F.explode(period_days("lo", "hi", frequency)).alias("date"))
+               .withColumn("date", PERIOD_END[frequency]("date")))
+    return (periods.join(sold, "date", "left")
             .select("date",
                     F.coalesce("quantity", F.lit(0)).cast("long").alias("quantity"),
                     F.coalesce("revenue", F.lit(0.0)).alias("revenue"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpulse.functions import closing_sunday, money_sum, rebate_share, season
+from stockpulse.functions import PERIOD_END, closing_sunday, money_sum, period_days, rebate_share, season
 
 
 def holiday_dates(holidays: DataFrame, region: str = "UK") -> DataFrame:
@@ -57,23 +57,28 @@ def holiday_distance(holidays: DataFrame, region: str = "UK") -> DataFrame:
         .alias("after_previous_holiday"))
 
 
-def weekly_lag_features(daily: DataFrame, lags: int = 3) -> DataFrame:
-    """Weekly quantity per sku on a dense sku x week grid plus previous weeks.
+#: Last day of a feature period, by frequency.  Here weeks end on Sunday.
+FEATURE_PERIOD_END = PERIOD_END | {"W": closing_sunday}
 
-    Weeks end on Sunday.  The grid is generated per sku with ``sequence`` over
-    the global week range (scalar subqueries), not by a cross join.
+
+def lag_features(daily: DataFrame, lags: int = 3, frequency: str = "W") -> DataFrame:
+    """Quantity per sku and day, week or month ('D', 'W', 'M') on a dense grid, plus previous periods.
+
+    The grid is generated per sku with ``sequence`` over the global range of
+    periods (scalar subqueries), not by a cross join.
     """
-    weekly = (daily.groupBy("sku", closing_sunday("date").alias("date"))
-              .agg(F.sum("quantity").alias("quantity")))
-    lo = weekly.select(F.min("date")).scalar()
-    hi = weekly.select(F.max("date")).scalar()
-    grid = (weekly.select("sku").distinct()
-            .select("sku", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 7 DAYS"))).alias("date")))
-    dense = (grid.join(weekly, ["sku", "date"], "left")
+    sold = (daily.groupBy("sku", FEATURE_PERIOD_END[frequency]("date").alias("date"))
+            .agg(F.sum("quantity").alias("quantity")))
+    lo = sold.select(F.min("date")).scalar()
+    hi = sold.select(F.max("date")).scalar()
+    grid = (sold.select("sku").distinct()
+            .select("sku", F.explode(period_days(lo, hi, frequency)).alias("date"))
+            .withColumn("date", FEATURE_PERIOD_END[frequency]("date")))
+    dense = (grid.join(sold, ["sku", "date"], "left")
              .withColumn("quantity", F.coalesce("quantity", F.lit(0)).cast("long")))
     w = Window.partitionBy("sku").orderBy("date")
     for i in range(1, lags + 1):
-        dense = dense.withColumn(f"quantity_prev_{i}_W",
+        dense = dense.withColumn(f"quantity_prev_{i}_{frequency}",
                                  F.coalesce(F.lag("quantity", i).over(w), F.lit(0)).cast("long"))
     return dense
 

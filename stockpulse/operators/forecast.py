@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.config import AS_OF, ForecastConfig
-from stockpulse.functions import closing_monday, db_week, money_sum, month_end, warehouse_of
+from stockpulse.functions import PERIOD_END, db_week, money_sum, month_end, warehouse_of
+from stockpulse.operators.dashboard import with_facets
 from stockpulse.operators.ranking import top_n
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have this package
@@ -180,30 +181,19 @@ def weekly_forecast_rollup(qr: DataFrame) -> DataFrame:
                    ("quantity", "q_upper", "q_lower", "revenue", "r_upper", "r_lower")]))
 
 
-#: Last day of the period that a day belongs to, by frequency.
-PERIOD_END = {"D": F.col, "W": closing_monday, "M": month_end}
-
-
 def forecast_window(qr: DataFrame, hierarchy: DataFrame, as_of: dt.date = AS_OF, back: int = 6,
                     ahead: int = 5, measure: str = "quantity", frequency: str = "M",
                     facets: dict[str, str] | None = None) -> DataFrame:
     """Forecast and its parts from ``back`` months before to ``ahead`` after ``as_of``.
 
     Summed per day, week or month ('D', 'W', 'M') over the planner's choice of
-    facets: region and warehouse_code of the forecast, and any column of the
-    product hierarchy (level_1 to level_5, channel).  Bounds are floored at 0;
+    facets (see ``with_facets``).  Bounds are floored at 0;
     weekly and yearly are units, the seasonal shares times the trend.
     """
     p = "q" if measure == "quantity" else "r"
     rows = qr.where((F.col("ds") >= F.add_months(F.lit(as_of), -back))
                     & (F.col("ds") <= F.add_months(F.lit(as_of), ahead)))
-    chosen = {k: v for k, v in (facets or {}).items() if v}
-    for facet in chosen.keys() & {"region", "warehouse_code"}:
-        rows = rows.where(F.col(facet) == chosen.pop(facet))
-    if chosen:
-        for facet, value in chosen.items():
-            hierarchy = hierarchy.where(F.col(facet) == value)
-        rows = rows.join(hierarchy.select(F.col("im_sku").alias("sku")), "sku", "left_semi")
+    rows = with_facets(rows, hierarchy, facets)
     return (rows.groupBy(PERIOD_END[frequency]("ds").alias("date"))
             .agg(F.sum(measure).alias("yhat"),
                  F.greatest(F.sum(f"{p}_lower"), F.lit(0.0)).alias("yhat_lower"),

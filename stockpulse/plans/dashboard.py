@@ -64,7 +64,7 @@ def facet_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def resample_sales(spark: SparkSession, base: str) -> DataFrame:
-    return D.resample_weekly_dense(daily_of(Tables(spark, base)), RESEARCH_SKU)
+    return D.resample_dense(daily_of(Tables(spark, base)), RESEARCH_SKU)
 
 
 def price_volume_timeline(spark: SparkSession, base: str) -> DataFrame:
@@ -81,7 +81,7 @@ def holiday_distance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lag_features(spark: SparkSession, base: str) -> DataFrame:
-    return FT.weekly_lag_features(daily_of(Tables(spark, base)), 3)
+    return FT.lag_features(daily_of(Tables(spark, base)), 3)
 
 
 def weather_sales(spark: SparkSession, base: str) -> DataFrame:

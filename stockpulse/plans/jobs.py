@@ -178,25 +178,29 @@ def run_sku_warehouse_info(spark: SparkSession, base: str,
 # -------------------------------------------------------------- features
 
 
-def build_abt(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
-    """Weekly sales per sku with calendar, holiday-distance, lag, weather, rebate features."""
+def build_abt(spark: SparkSession, base: str, database: str | None = None, frequency: str = "W") -> DataFrame:
+    """Sales per sku and day, week or month ('D', 'W', 'M') with their features, written as a table.
+
+    Calendar, holiday distance and weather are those of the period's last day;
+    quantities of the three periods before and the share of rebates come with them.
+    """
     t = Tables(spark, base)
     daily = daily_of(t)
-    weekly = FT.weekly_lag_features(daily, 3)
-    rebates = (daily.groupBy("sku", F.date_add(F.col("date"), 6 - F.weekday("date")).alias("date"))
+    sold = FT.lag_features(daily, 3, frequency)
+    rebates = (daily.groupBy("sku", FT.FEATURE_PERIOD_END[frequency]("date").alias("date"))
                .agg(F.sum(F.coalesce("promotional_rebates", F.lit(0.0))).alias("_rb"),
                     F.sum("revenue").alias("revenue"))
                .withColumn("rebate_pct", F.coalesce(
                    F.try_divide(F.col("_rb"), F.col("revenue") + F.col("_rb")) * 100, F.lit(0.0)))
                .drop("_rb"))
-    cal = FT.calendar_features(weekly.select("date"), t.holidays, "UK")
+    cal = FT.calendar_features(sold.select("date"), t.holidays, "UK")
     dist = FT.holiday_distance(t.holidays, "UK")
     weather = (t.weather.select(F.col("datetime").alias("date"), "temp_max", "temp_min",
                                 "precip_mm")
                .groupBy("date").agg(F.avg("temp_max").alias("temp_max"),
                                     F.avg("temp_min").alias("temp_min"),
                                     F.avg("precip_mm").alias("precip_mm")))
-    abt = (weekly.join(rebates, ["sku", "date"], "left")
+    abt = (sold.join(rebates, ["sku", "date"], "left")
            .join(F.broadcast(cal), "date", "left")
            .join(F.broadcast(dist), "date", "left")
            .join(F.broadcast(weather), "date", "left")

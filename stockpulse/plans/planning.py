@@ -8,6 +8,7 @@ from stockpulse.operators import assortment as A
 from stockpulse.operators import planning as PL
 from stockpulse.operators import pricing as P
 from stockpulse.operators import response as R
+from stockpulse.operators.price_plan import daily_price_plan
 from stockpulse.plans import stock as PS
 from stockpulse.plans.forecasting import qr_of
 from stockpulse.plans.sales import DAILY_SALES_CTE, daily_of
@@ -49,6 +50,13 @@ def run_stock_transfer_plan(spark: SparkSession, base: str, database: str | None
                          database or run_database(spark))
 
 
+def run_daily_price_plan(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
+    """Write a price for each of the next 120 days that makes the most of the stock at hand and arriving."""
+    t = Tables(spark, base)
+    plan = daily_price_plan(PS.stock_status_of(t), t.stock_levels, P.reference_price(t.price_reference), PS.elasticity_of(t))
+    return replace_table(plan, "daily_price_plan", database or run_database(spark))
+
+
 def observed_price_response(spark: SparkSession, base: str) -> DataFrame:
     """How demand really fell with price, per product and warehouse."""
     return R.observed_price_response(daily_of(Tables(spark, base), R.SINCE))
