@@ -60,7 +60,8 @@ def test_no_scrap_of_a_near_copy_stays(spark):
     docs = spark.createDataFrame([(i, "\n".join(text), 0, "x") for i, text in texts.items()],
                                  "doc_id long, text string, n_chars int, _ string")
     left = {r.doc_id: r.text for r in pipeline.drop_lines(spark, docs, "").collect()}
-    assert left == {1: "\n".join(texts[1]), 3: "\n".join(texts[3])}
+    # The line that all three share goes from the third, of which enough is left to stay.
+    assert left == {1: "\n".join(texts[1]), 3: "\n".join(texts[3][1:])}
 
 
 def test_run_packs_what_is_left(spark, folder):
