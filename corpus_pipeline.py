@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm import contamination, line_templates, queries, simhash
+from stockpulse.llm.components import loose
 from stockpulse.session import checkpoint_dir
 
 #: A document must keep one in so many of its characters when recurring lines go.
@@ -58,7 +59,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     documents, found = contamination.overlaps(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     bad = (documents.select("text_key", "n_words").distinct().join(found, "text_key")
            .where(contamination.contaminated(F.col("n_hit"), F.col("n_words"))).select(F.col("text_key").alias("bad_text")))
-    return docs.join(bad, contamination.text_key(F.col("text")) == F.col("bad_text"), "left_anti")
+    return docs.join(loose(bad), contamination.text_key(F.col("text")) == F.col("bad_text"), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
