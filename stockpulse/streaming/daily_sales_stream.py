@@ -11,6 +11,9 @@ files taken in arrival order).  Each micro-batch, in ``foreachBatch``:
 4. recomputes daily sales for exactly the days the batch touched, from the
    stored lines, and overwrites only those partitions of the daily table.
 
+A batch costs the stored rows of its days and a file per day, so a backlog of
+many files is taken in few large batches and not file by file.
+
 Late lines (any lateness) simply touch an older day, which is recomputed.
 A batch replayed after a failure is harmless: its lines are found as stored
 in step 2, and step 4 rebuilds the same days from the stored lines, so a
@@ -48,10 +51,19 @@ ORDER_LINE_SCHEMA = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
+#: Bytes of input that a micro-batch takes at most, if it isn't told a number of files.
+BATCH_BYTES = 2 << 30
+
 DAILY_COLUMNS = ["date", "sku", "region", "channel", "promotional_rebates", "quantity",
                  "revenue", "price"]
 
 
+def read_stream(spark: SparkSession, schema, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files under ``source``, in batches of so many files or else of ``BATCH_BYTES``."""
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(source)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -84,7 +96,7 @@ def upsert_batch(batch: DataFrame, hierarchy: DataFrame, lines_path: str,
 
 
 def run_daily_sales_stream(spark: SparkSession, source: str, hierarchy: DataFrame,
-                           target: str, max_files_per_trigger: int = 1) -> DataFrame:
+                           target: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all order-line files available under ``source`` and return the daily table.
 
     ``target`` holds the stored lines, the daily table and the stream checkpoint;
@@ -92,9 +104,7 @@ def run_daily_sales_stream(spark: SparkSession, source: str, hierarchy: DataFram
     """
     lines_path = os.path.join(target, "lines")
     daily_path = os.path.join(target, "daily")
-    stream = (spark.readStream.schema(ORDER_LINE_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source))
+    stream = read_stream(spark, ORDER_LINE_SCHEMA, source, max_files_per_trigger)
     h = hierarchy.select("marketplace_sku", "im_sku", "marketplace",
                          "marketplace_sales_table").persist()
     query = (stream.writeStream

@@ -135,3 +135,11 @@ def test_stream_recovers_between_storing_lines_and_daily_sales(spark, sf0001, mo
             run_daily_sales_stream(spark, src, hierarchy, target)
     final = run_daily_sales_stream(spark, src, hierarchy, target)
     same_rows(final, duckdb_frame(sf0001, sp.DAILY_SALES_SQL))
+
+
+def test_a_backlog_of_many_files_is_one_batch(spark, sf0001, tmp_path):
+    t, target = Tables(spark, sf0001), f"{tmp_path}/out"
+    t.order_lines.repartition(7).write.parquet(f"{tmp_path}/in")
+    found = run_daily_sales_stream(spark, f"{tmp_path}/in", t.product_hierarchy, target)
+    same_rows(found, duckdb_frame(sf0001, sp.DAILY_SALES_SQL))
+    assert [x for x in os.listdir(f"{target}/checkpoint/commits") if x.isdigit()] == ["0"]
