@@ -29,7 +29,7 @@ from stockpulse.operators.stock import latest_stock, running_stock
 from stockpulse.session import reliable_checkpoint, scratch_root
 from stockpulse.sources import Tables
 from stockpulse.sources.tables import TABLE_SCHEMAS
-from stockpulse.streaming.daily_sales_stream import ORDER_LINE_SCHEMA, _exists
+from stockpulse.streaming.daily_sales_stream import ORDER_LINE_SCHEMA, _exists, read_stream
 
 KEYS = ["sku", "warehouse_code"]
 FIRST, LAST = dt.date(2024, 5, 1), dt.date(2024, 6, 30)
@@ -104,7 +104,7 @@ class StockKeeper:
 
 def run_live_stock_stream(spark: SparkSession, lines: str, arrivals: str, hierarchy: DataFrame, opening: DataFrame,
                           target: str, first: dt.date = FIRST, last: dt.date = LAST,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all files available under ``lines`` and ``arrivals``; return the stock per product and day.
 
     ``target`` holds the stored events, the stock and the stream's checkpoint;
@@ -114,8 +114,8 @@ def run_live_stock_stream(spark: SparkSession, lines: str, arrivals: str, hierar
     keeper = StockKeeper(target, hierarchy, opening, first, last)
     if not _exists(spark, keeper.stock):
         keeper.project(spark, first)
-    read = lambda schema, path: spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
-    both = read(ORDER_LINE_SCHEMA, lines).unionByName(read(TABLE_SCHEMAS["arrivals"], arrivals), allowMissingColumns=True)
+    both = read_stream(spark, ORDER_LINE_SCHEMA, lines, max_files_per_trigger).unionByName(
+        read_stream(spark, TABLE_SCHEMAS["arrivals"], arrivals, max_files_per_trigger), allowMissingColumns=True)
     query = (both.writeStream.foreachBatch(lambda batch, _: keeper.apply(batch))
              .option("checkpointLocation", os.path.join(target, "checkpoint")).trigger(availableNow=True).start())
     query.awaitTermination()

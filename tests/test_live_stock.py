@@ -85,3 +85,13 @@ def test_a_failed_write_leaves_the_old_table(spark):
     spark.range(1).write.saveAsTable("sp_replace_test.plain")
     with pytest.raises(ValueError, match="plain table"):
         replace_table(spark.range(1), "plain", "sp_replace_test")
+
+
+def test_a_backlog_of_many_files_is_one_batch(spark, sf0001, tmp_path):
+    t, target = Tables(spark, sf0001), f"{tmp_path}/out"
+    t.order_lines.repartition(5).write.parquet(f"{tmp_path}/lines")
+    t.arrivals.repartition(3).write.parquet(f"{tmp_path}/arrivals")
+    found = live_stock.run_live_stock_stream(spark, f"{tmp_path}/lines", f"{tmp_path}/arrivals", t.product_hierarchy,
+                                             latest_stock(t.stock_levels), target)
+    same(found.collect(), by_recursion(spark, sf0001))
+    assert [x for x in os.listdir(f"{target}/checkpoint/commits") if x.isdigit()] == ["0"]
