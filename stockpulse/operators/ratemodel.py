@@ -16,12 +16,13 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.config import RateModelConfig
 from stockpulse.functions import clip, utc_midnight
+from stockpulse.operators.boosting import SparseBoostedTrees
 from stockpulse.operators.ranking import global_rank
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have this package
@@ -91,14 +92,19 @@ def _with_categories(rows: DataFrame, columns) -> DataFrame:
 
 def feature_pipeline(columns) -> Pipeline:
     """previous_week_rate plus one indicator per category value (alphabetical order)."""
-    idx = [StringIndexer(inputCol=f"{c}__v", outputCol=f"{c}__i", stringOrderType="alphabetAsc",
-                         handleInvalid="keep") for c in columns]
+    idx = StringIndexer(inputCols=[f"{c}__v" for c in columns], outputCols=[f"{c}__i" for c in columns],
+                        stringOrderType="alphabetAsc", handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}__i" for c in columns],
                         outputCols=[f"{c}__o" for c in columns], dropLast=False,
                         handleInvalid="keep")
     asm = VectorAssembler(inputCols=["previous_week_rate"] + [f"{c}__o" for c in columns],
                           outputCol="features")
-    return Pipeline(stages=[*idx, enc, asm])
+    return Pipeline(stages=[idx, enc, asm])
+
+
+def _plain_features():
+    """The features without the names of all category values, which would go with every task of a fit."""
+    return F.col("features").alias("features", metadata={"ml_attr": {"names": "left out"}})
 
 
 def baseline_regression(rows_split: DataFrame, columns) -> DataFrame:
@@ -126,7 +132,7 @@ def default_regressors() -> dict:
     return {
         "linear": LinearRegression(labelCol="click_rate", regParam=0.0, standardization=False),
         "ridge": LinearRegression(labelCol="click_rate", regParam=1e-4, elasticNetParam=0.0, standardization=False),
-        "boosted_trees": GBTRegressor(labelCol="click_rate", maxIter=20, maxDepth=4, seed=7),
+        "boosted_trees": SparseBoostedTrees(labelCol="click_rate", maxIter=20, maxDepth=4),
     }
 
 
@@ -137,7 +143,9 @@ def compare_regressors(rows_split: DataFrame, columns, regressors=None) -> DataF
     """
     data = _with_categories(rows_split, columns)
     train = data.where(F.col("split") == "train")
-    feats = feature_pipeline(columns).fit(train).transform(data).persist()
+    # Fitting goes over the rows many times, so they are dealt out to all cores once.
+    feats = (feature_pipeline(columns).fit(train).transform(data.repartition(data.sparkSession.sparkContext.defaultParallelism))
+             .select(_plain_features(), "split", "click_rate", "previous_week_rate").persist())
     known = feats.where(F.col("split") == "train")
     mean = known.select(F.avg("click_rate")).first()[0]
     is_test, reports = F.col("split") == "test", []
