@@ -174,15 +174,20 @@ def fit_rate_change(train: DataFrame, validation: DataFrame, columns, penalties=
     The penalty with the least error on ``validation`` is taken.
     """
     label = F.col("click_rate") - F.col("previous_week_rate")
-    known, held = (_with_categories(rows, columns).withColumn("change", label) for rows in (train, validation))
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    features = feature_pipeline(columns).fit(_with_categories(train, columns))
+    # Every penalty is fitted to the same features, made once and dealt out to all cores.
+    known, held = (features.transform(_with_categories(rows, columns).repartition(cores))
+                   .select(_plain_features(), label.alias("change")).persist() for rows in (train, validation))
     best, least = None, None
     for penalty in penalties:
-        regressor = LinearRegression(labelCol="change", regParam=penalty, elasticNetParam=0.0, standardization=False)
-        model = Pipeline(stages=[*feature_pipeline(columns).getStages(), regressor]).fit(known)
+        model = LinearRegression(labelCol="change", regParam=penalty, elasticNetParam=0.0, standardization=False).fit(known)
         error = model.transform(held).select(F.avg(F.pow(F.col("prediction") - F.col("change"), 2))).first()[0]
         if best is None or (error is not None and error < least):
             best, least = model, error
-    return best
+    known.unpersist()
+    held.unpersist()
+    return PipelineModel([*features.stages, best])
 
 
 def predicted_rates(model, rows: DataFrame, columns) -> DataFrame:

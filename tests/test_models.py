@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from stockpulse.operators import ratemodel
 from stockpulse.operators.ratemodel import network_output, squared_error_slopes
 from stockpulse.plans import forecasting as pf
 from stockpulse.plans import jobs
@@ -126,3 +127,11 @@ def test_regressors_are_ranked_by_test_error(spark, sf001):
     assert [r.mse_test for r in rows] == sorted(r.mse_test for r in rows)
     split = rm.train_test_split(spark, sf001).groupBy("split").count().collect()
     assert {(r.rows_train, r.rows_test) for r in rows} == {tuple(dict(split)[k] for k in ("train", "test"))}
+
+
+def test_penalties_share_one_set_of_features(spark, sf0001, monkeypatch):
+    rows, made, make = rm.training_window(spark, sf0001), [], ratemodel.feature_pipeline
+    monkeypatch.setattr(ratemodel, "feature_pipeline", lambda columns: made.append(columns) or make(columns))
+    model = ratemodel.fit_rate_change(rows, rows, ["campaign"])
+    assert made == [["campaign"]]
+    assert ratemodel.predicted_rates(model, rows, ["campaign"]).where("predicted between 0 and 1").count() == rows.count()
