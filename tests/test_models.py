@@ -137,7 +137,7 @@ def test_penalties_share_one_set_of_features(spark, sf0001, monkeypatch):
     assert ratemodel.predicted_rates(model, rows, ["campaign"]).where("predicted between 0 and 1").count() == rows.count()
 
 
-@pytest.mark.parametrize("query", [pf.forecast_quantity_revenue], ids=["forecast"])
+@pytest.mark.parametrize("query", [pf.forecast_quantity_revenue, pf.sales_and_forecast], ids=["forecast", "with sales"])
 def test_forecasts_read_order_lines_once(spark, sf0001, query):
     # They are read to store the daily sales; what follows reads only those.
     assert not [x for x in query(spark, sf0001).inputFiles() if "order_lines" in x]
