@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockpulse.operators import ratemodel
 from stockpulse.operators.ratemodel import network_output, squared_error_slopes
 from stockpulse.plans import forecasting as pf
-from stockpulse.plans import jobs
+from stockpulse.plans import jobs, planning
 from stockpulse.plans import ratemodel as rm
 from stockpulse.plans import stock as st
 from stockpulse.sources import Tables
@@ -141,3 +141,8 @@ def test_penalties_share_one_set_of_features(spark, sf0001, monkeypatch):
 def test_forecasts_read_order_lines_once(spark, sf0001, query):
     # They are read to store the daily sales; what follows reads only those.
     assert not [x for x in query(spark, sf0001).inputFiles() if "order_lines" in x]
+
+
+def test_demand_plan_reads_order_lines_once(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(planning, "replace_table", lambda plan, *_: plan)
+    assert not [x for x in planning.run_category_demand_plan(spark, sf0001).inputFiles() if "order_lines" in x]
