@@ -8,14 +8,12 @@ words that agree so far and those with one error so far.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpulse.llm.columns import ascii_lower
 from stockpulse.llm.components import loose
 from stockpulse.session import reliable_checkpoint
 
@@ -24,6 +22,8 @@ LETTERS = "A-Za-zÀ-ÿ"
 TILE, USUAL_LENGTH = 8192, 32
 #: Words that are looked up at a time.
 STRIP = 256
+#: What a look-up returns.
+FOUND = pa.schema({"word": pa.string(), "n_near": pa.int64(), "best_n": pa.int64(), "best": pa.string()})
 
 #: Letters are told apart by where they stand in the alphabet: up to e, up to n, and all others.
 GROUPS = ("a-e", "f-n")
@@ -32,25 +32,11 @@ STEPS = [(0, 0, 0), (0, 1, 0), (0, -1, 0), (0, 0, 1), (0, 0, -1), (0, 1, -1), (0
          (1, 0, 0), (1, 1, 0), (1, 0, 1), (-1, 0, 0), (-1, -1, 0), (-1, 0, -1)]
 
 
-def lowered(text: str | None) -> str:
-    """``text`` with A-Z in lower case and every other character as it is; null as empty."""
-    return (text or "").encode().lower().decode()
-
-
 def word_counts(docs: DataFrame, least_letters: int, least_count: int) -> DataFrame:
     """(word, n): how often each run of letters (a to z, and U+00C0 to U+00FF) occurs in ``docs`` (text)."""
-    run = re.compile(f"[{LETTERS}]+")
-
-    def count(batches):
-        for batch in batches:
-            seen = Counter()
-            for text in batch["text"]:
-                seen.update(run.findall(lowered(text)))
-            kept = [(word, n) for word, n in seen.items() if len(word) >= least_letters]
-            yield pd.DataFrame(kept, columns=["word", "n"])
-
-    return (docs.select("text").mapInPandas(count, "word string, n long").groupBy("word")
-            .agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
+    runs = F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{{max(1, least_letters)},}}"), F.lit(0))
+    return (docs.select(F.explode(runs).alias("run")).groupBy(ascii_lower(F.col("run")).alias("word"))
+            .agg(F.count("*").alias("n")).where(F.col("n") >= least_count))
 
 
 def position_index(words: np.ndarray, letters: np.ndarray) -> np.ndarray:
@@ -90,7 +76,7 @@ def _code_points(words: list[str]) -> np.ndarray:
     return np.array(words).view(np.uint32).reshape(len(words), -1)
 
 
-def _looked_up(asked: list[str], words: list[str], counts: list[int]) -> pd.DataFrame:
+def _looked_up(asked: list[str], words: list[str], counts: list[int]) -> pa.RecordBatch:
     """How many of ``words`` are near each of ``asked``, and the most frequent of them."""
     order = sorted(range(len(words)), key=lambda i: (-counts[i], words[i]))  # so the first bit set is the best
     letters, numbers = np.unique(_code_points(asked), return_inverse=True)
@@ -108,7 +94,8 @@ def _looked_up(asked: list[str], words: list[str], counts: list[int]) -> pd.Data
         for i, n, best in zip(some.tolist(), np.bitwise_count(near).sum(axis=1, dtype=np.int64).tolist(),
                               first.tolist(), strict=True):
             rows.append((asked[at + i], n, counts[order[best]], words[order[best]]))
-    return pd.DataFrame(rows, columns=["word", "n_near", "best_n", "best"])
+    columns = zip(*rows, strict=True) if rows else [()] * len(FOUND)
+    return pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, FOUND.types, strict=True)], FOUND)
 
 
 def near_words(vocabulary: DataFrame, tile_size: int = TILE) -> DataFrame:
@@ -143,13 +130,14 @@ def near_words(vocabulary: DataFrame, tile_size: int = TILE) -> DataFrame:
     parts = int(vocabulary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def look_up(batches):
+        # A batch can hold thousands of tiles, so only one pair at a time is turned into Python's strings.
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                yield _looked_up(list(row.asked), list(row.words), list(row.counts))
+            for pair in zip(*batch.columns, strict=True):
+                yield _looked_up(*[column.as_py() for column in pair])
 
     found = (loose(pairs).join(asked, "asked_tile").join(held, "tile").repartition(parts, "asked_tile", "tile")
              .select("asked", "words", "counts")
-             .mapInPandas(look_up, "word string, n_near long, best_n long, best string"))
+             .mapInArrow(look_up, "word string, n_near long, best_n long, best string"))
     best = F.min(F.struct((-F.col("best_n")).alias("rank"), F.col("best").alias("word")))
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("first")).select(
         "word", "n_near", (-F.col("first.rank")).alias("best_n"), F.col("first.word").alias("best"))

@@ -69,6 +69,17 @@ def test_chains_of_forms_lead_to_the_last(spark):
     assert {root for _, root, *_ in found.values()} == {"akjihg"}
 
 
+def test_words_are_counted_without_holding_many_texts(spark, capsys):
+    docs = spark.createDataFrame([("Émile émile EMILE emile",), ("ab-abc1abcd_ABCDE÷fghij",), (None,), ("語abc語",)], "text string")
+    counts = spelling.word_counts(docs, 3, 1)
+    assert {r.word: r.n for r in counts.collect()} == {
+        "Émile": 1, "émile": 1, "emile": 2, "abc": 2, "abcd": 1, "abcde÷fghij": 1}
+    counts.explain()
+    plan = capsys.readouterr().out
+    # A Python worker would get thousands of texts at once.
+    assert "Aggregate" in plan and "Python" not in plan and "MapIn" not in plan
+
+
 def test_odd_texts_and_tables(spark):
     docs = spark.createDataFrame([(None,), ("",), ("123 ąąąąą",), ("Hello hello HELLO",)], "text string")
     assert rows_of(spelling.spelling_variants(docs)) == {"hello": (None, "hello", 3, 0, None)}
