@@ -143,6 +143,16 @@ def test_without_stockouts_removes_flagged_cells(spark, sf001):
     assert removed == in_daily
 
 
+def test_daily_sales_stay_where_they_are_while_stockouts_are_few(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        plan = st.daily_sales_without_stockouts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_matrix_has_a_column_for_each_chosen_key(spark):
     days = [dt.date(2024, 1, k) for k in (1, 2, 3)]
     rows = [("a", "US", days[0], 0.5), ("a", "DE", days[0], 2.0), ("a", "US", days[1], None), ("b", "US", days[2], 1.0)]
