@@ -46,3 +46,19 @@ def test_category_plan_has_equal_totals_at_each_frequency(spark):
     week = [r for r in rows if (r.kind, r.frequency, r.region) == ("actual", "W-MON", "US")]
     assert [(r.date, r.warehouse_code, r.level_1, r.level_2, r.quantity, r.revenue) for r in week] == [
         (dt.date(2024, 7, 1), "US", "Home", "Lamps", 4.0, 11.0)]
+
+
+def test_category_plan_makes_weeks_and_months_where_the_days_are(spark):
+    day = dt.date(2024, 6, 28)
+    daily = spark.createDataFrame(
+        [(day, "bare", "US", 1, 1.0), (day, "unlisted", "US", 2, None), (day, None, "USA", None, 4.0), (day, "bare", "US", 8, 8.0)],
+        "date date, sku string, region string, quantity long, revenue double")
+    forecast = daily.select(F.col("date").alias("ds"), "sku", "region", F.col("quantity").cast("double"), "revenue")
+    levels = "level_1 string, level_2 string, level_3 string, level_4 string"
+    hierarchy = spark.createDataFrame([("bare", None, None, None, None), (None, "Home", None, None, None)], f"im_sku string, {levels}")
+    plan = PL.category_demand_plan(daily, forecast, hierarchy)
+    # Products without a category are one group, whether the hierarchy lists them or not.
+    assert sorted((r.frequency, r.date, r.level_1, r.quantity, r.revenue) for r in plan.collect()) == [
+        ("D", day, None, 11.0, 13.0), ("M", dt.date(2024, 6, 30), None, 11.0, 13.0), ("W-MON", dt.date(2024, 7, 1), None, 11.0, 13.0)]
+    after_days, generate, _ = plan._jdf.queryExecution().executedPlan().toString().partition("Generate explode")
+    assert generate and "Exchange" not in after_days
