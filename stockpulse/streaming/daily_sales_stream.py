@@ -7,16 +7,17 @@ files taken in arrival order).  Each micro-batch, in ``foreachBatch``:
    > 0, fan-out over matching hierarchy rows, non-null event time);
 2. drops line ids already stored: duplicates of a line carry the same event
    time, so only the stored partitions of the batch's days are read;
-3. appends the new lines to the stored line table (partitioned by day);
-4. recomputes daily sales for exactly the days the batch touched, from the
-   stored lines, and overwrites only those partitions of the daily table.
+3. recomputes daily sales for exactly the days the batch touched, from their
+   stored lines and the new ones, and overwrites only those partitions of the
+   daily table;
+4. appends the new lines to the stored line table (partitioned by day).
 
 A batch costs the stored rows of its days and a file per day, so a backlog of
 many files is taken in few large batches and not file by file.
 
 Late lines (any lateness) simply touch an older day, which is recomputed.
-A batch replayed after a failure is harmless: its lines are found as stored
-in step 2, and step 4 rebuilds the same days from the stored lines, so a
+A batch replayed after a failure is harmless: lines that it had stored are
+found in step 2, and step 3 rebuilds the same days from the same lines, so a
 restart neither loses nor double-counts lines.  The stream's checkpoint
 records which files were consumed.
 """
@@ -75,24 +76,28 @@ def upsert_batch(batch: DataFrame, hierarchy: DataFrame, lines_path: str,
                  daily_path: str) -> None:
     """Apply one micro-batch of raw order lines to the stored lines and daily table."""
     spark = batch.sparkSession
-    arrived = (normalise_lines(batch, hierarchy).where(F.col("date").isNotNull())
-               .withColumn("day", utc_date("date")).persist())
+    first = not _exists(spark, lines_path)
+    arrived = normalise_lines(batch, hierarchy).where(F.col("date").isNotNull()).withColumn("day", utc_date("date"))
+    arrived = (arrived.repartition("day") if first else arrived).persist()
+    new = touched = arrived
     try:
         # The days a batch touches: at most one entry per day of the calendar.
         days = [r["day"] for r in arrived.select("day").distinct().collect()]
         if not days:
             return
-        new = arrived
-        if _exists(spark, lines_path):
+        if not first:
             stored = spark.read.parquet(lines_path).where(F.col("day").isin(days))
-            new = arrived.join(stored.select("line_id").distinct(), "line_id", "left_anti")
-        new.repartition("day").write.mode("append").partitionBy("day").parquet(lines_path)
+            new = (arrived.join(stored.select("line_id").distinct(), "line_id", "left_anti")
+                   .repartition("day").persist())
+            touched = stored.unionByName(new)
+        (daily_sales(touched.drop("day")).withColumn("day", F.col("date")).repartition("day")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(daily_path))
+        # Last, because it changes what counts as stored, and so what is new.
+        new.write.mode("append").partitionBy("day").parquet(lines_path)
     finally:
+        new.unpersist()
         arrived.unpersist()
-    touched = spark.read.parquet(lines_path).where(F.col("day").isin(days)).drop("day")
-    (daily_sales(touched).withColumn("day", F.col("date")).repartition("day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(daily_path))
 
 
 def run_daily_sales_stream(spark: SparkSession, source: str, hierarchy: DataFrame,

@@ -10,8 +10,10 @@ import tempfile
 import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from stockpulse.operators.sales import daily_sales
 from stockpulse.plans import jobs
 from stockpulse.plans import sales as sp
 from stockpulse.sources.reports import read_report_lines
@@ -137,9 +139,49 @@ def test_stream_recovers_between_storing_lines_and_daily_sales(spark, sf0001, mo
     same_rows(final, duckdb_frame(sf0001, sp.DAILY_SALES_SQL))
 
 
+def test_stream_recovers_between_daily_sales_and_storing_lines(spark, sf0001, tmp_path, monkeypatch):
+    t, source, target, write = Tables(spark, sf0001), f"{tmp_path}/in/part*", f"{tmp_path}/out", DataFrameWriter.parquet
+    t.order_lines.where("line_id % 2 = 0").coalesce(1).write.parquet(f"{tmp_path}/in/part0")
+    run_daily_sales_stream(spark, source, t.product_hierarchy, target)
+    t.order_lines.coalesce(1).write.parquet(f"{tmp_path}/in/part1")
+
+    def lost(writer, path, *args, **options):
+        if path.endswith("/lines"):
+            raise RuntimeError("lost on purpose")
+        write(writer, path, *args, **options)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(DataFrameWriter, "parquet", lost)
+        with pytest.raises(StreamingQueryException):
+            run_daily_sales_stream(spark, source, t.product_hierarchy, target)
+    same_rows(run_daily_sales_stream(spark, source, t.product_hierarchy, target), duckdb_frame(sf0001, sp.DAILY_SALES_SQL))
+
+
 def test_a_backlog_of_many_files_is_one_batch(spark, sf0001, tmp_path):
     t, target = Tables(spark, sf0001), f"{tmp_path}/out"
     t.order_lines.repartition(7).write.parquet(f"{tmp_path}/in")
     found = run_daily_sales_stream(spark, f"{tmp_path}/in", t.product_hierarchy, target)
     same_rows(found, duckdb_frame(sf0001, sp.DAILY_SALES_SQL))
     assert [x for x in os.listdir(f"{target}/checkpoint/commits") if x.isdigit()] == ["0"]
+
+
+def test_new_lines_are_not_read_back_from_the_stored_ones(spark, sf0001, tmp_path, monkeypatch):
+    t, target, read = Tables(spark, sf0001), f"{tmp_path}/out", []
+    lines = t.order_lines.persist()
+
+    def sums(touched):
+        read.append([x for x in touched.inputFiles() if "/lines/" in x])
+        return daily_sales(touched)
+
+    monkeypatch.setattr(daily_sales_stream, "daily_sales", sums)
+    lines.where("line_id % 2 = 0").coalesce(1).write.parquet(f"{tmp_path}/in/part0")
+    run_daily_sales_stream(spark, f"{tmp_path}/in/part*", t.product_hierarchy, target)
+    assert read == [[]]
+    stored = {str(x.relative_to(tmp_path)) for x in tmp_path.glob("out/lines/*/*.parquet")}
+    # The second delivery repeats every line of the first and brings an empty file.
+    lines.coalesce(1).write.parquet(f"{tmp_path}/in/part1")
+    lines.where("false").write.parquet(f"{tmp_path}/in/part2")
+    found = run_daily_sales_stream(spark, f"{tmp_path}/in/part*", t.product_hierarchy, target)
+    assert {x[x.index("out/lines/"):].replace("%3D", "=") for x in read[1]} == stored
+    same_rows(found, duckdb_frame(sf0001, sp.DAILY_SALES_SQL))
+    lines.unpersist()
